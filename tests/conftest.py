@@ -63,3 +63,44 @@ def duckdb_rows(sql: str, data_dir: str, tables):
     cols = [d[0] for d in rel.description]
     rows = sorted((normalize(tuple(r)) for r in rel.fetchall()), key=repr)
     return cols, rows
+
+
+def _close(a, b, rel):
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        if a == "nan" or b == "nan":
+            return a == b
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def _coarse(value):
+    """Sort key that ignores float noise."""
+    if isinstance(value, float):
+        return round(value, 4)
+    if isinstance(value, tuple):
+        return tuple(_coarse(v) for v in value)
+    return value
+
+
+def assert_same_rows(got_df, expected_rows, rel=1e-9):
+    got = sorted((normalize(tuple(r), 17) for r in got_df.collect()), key=lambda r: repr(_coarse(r)))
+    exp = sorted(expected_rows, key=lambda r: repr(_coarse(r)))
+    assert len(got) == len(exp)
+    for g, e in zip(got, exp):
+        assert _close(g, e, rel), (g, e)
+
+
+def duckdb_raw_rows(sql: str, data_dir: str, tables):
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in tables:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    rel = con.execute(sql)
+    cols = [d[0] for d in rel.description]
+    return cols, [normalize(tuple(r), 17) for r in rel.fetchall()]
