@@ -99,7 +99,7 @@ def _log_density(x: Column, p: Column) -> Column:
         F.sequence(F.lit(0), d * d - 1),
         F.lit(0.0),
         lambda acc, t: acc
-        + dx.getItem(F.floor(t / d).cast("int")) * p["prec"].getItem(t) * dx.getItem(t % d),
+        + dx[F.floor(t / d).cast("int")] * p["prec"][t] * dx[t % d],
     )
     return p["logw"] - F.lit(0.5) * (d * F.lit(_LOG_2PI) + p["logdet"] + quad)
 
