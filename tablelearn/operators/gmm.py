@@ -11,7 +11,7 @@ DataFrame passes over all groups together:
 * M-step: responsibility-weighted sums per (group, component) of x and of x x', taken around the
   previous mean to avoid cancellation, combined map-side.
 
-Only the per-component matrix inverse runs in pandas, on a table of k rows per group. A group
+Precision matrices come from a Gauss-Jordan inverse written as array expressions. A group
 stops when its log-likelihood gains less than `tol` (the parameters of that round are kept); a
 component whose responsibilities vanish is dropped. Reported covariances are the M-step's
 (unregularized), symmetrized and clipped at zero eigenvalues against rounding; densities use a
@@ -54,42 +54,78 @@ def _diag_variance(points: DataFrame, group_cols: list[str]) -> DataFrame:
     ).select(*group_cols, F.col("_v.v").alias("var"))
 
 
-def _prepare(params: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Per group, one row holding every component's log-weight, mean, precision and
-    log-determinant, computed in pandas on k rows per group."""
-    key_fields = [f for f in params.schema.fields if f.name in group_cols]
-    keys = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in key_fields)
-    schema = f"{keys}, c int, logw double, mean array<double>, prec array<double>, logdet double"
+def _spd_inverse(cov: Column, d: Column, ridge: Column) -> Column:
+    """struct(inv, logdet) of cov + ridge * I for a flattened d x d symmetric matrix.
 
-    def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for _, r in pdf.iterrows():
-            mean = np.asarray(r["mean"], dtype=float)
-            d = mean.size
-            cov = np.asarray(r["cov"], dtype=float).reshape(d, d)
-            cov = (cov + cov.T) / 2.0
-            ridge = RIDGE * max(float(r["scale"]), 1e-300) + 1e-300
-            vals, vecs = np.linalg.eigh(cov + ridge * np.eye(d))
-            vals = np.maximum(vals, ridge)
-            prec = (vecs / vals) @ vecs.T
-            out.append(
-                {
-                    **{c: r[c] for c in group_cols},
-                    "c": int(r["c"]),
-                    "logw": float(np.log(r["weight"])),
-                    "mean": mean.tolist(),
-                    "prec": prec.reshape(-1).tolist(),
-                    "logdet": float(np.log(vals).sum()),
-                }
-            )
-        return pd.DataFrame(out, columns=[*group_cols, "c", "logw", "mean", "prec", "logdet"])
+    Gauss-Jordan elimination on [A | I] as array arithmetic on the JVM. A is symmetric positive
+    definite, so the diagonal pivots are positive and no row exchange is needed; their logs sum
+    to the log-determinant.
+    """
+    w = d * 2
+    size = d * w
+
+    def row(t: Column) -> Column:
+        return F.floor(t / w).cast("int")
+
+    def col(t: Column) -> Column:
+        return (t % w).cast("int")
+
+    start = F.transform(
+        F.sequence(F.lit(0), size - 1),
+        lambda t: F.when(
+            col(t) < d,
+            cov[row(t) * d + col(t)] + F.when(row(t) == col(t), ridge).otherwise(F.lit(0.0)),
+        ).otherwise(F.when(col(t) - d == row(t), F.lit(1.0)).otherwise(F.lit(0.0))),
+    )
 
-    prepared = params.select(*group_cols, "c", "weight", "mean", "cov", "scale").groupBy(
-        *group_cols
-    ).applyInPandas(per_group, schema)
-    return prepared.groupBy(*group_cols).agg(
-        F.collect_list(F.struct("c", "logw", "mean", "prec", "logdet")).alias("comps")
+    def eliminate(acc: Column, p: Column) -> Column:
+        m = acc["m"]
+        pivot = m[p * w + p]
+        step = F.transform(
+            F.sequence(F.lit(0), size - 1),
+            lambda t: F.when(row(t) == p, m[t] / pivot).otherwise(
+                m[t] - m[row(t) * w + p] * m[p * w + col(t)] / pivot
+            ),
+        )
+        return F.struct(step.alias("m"), (acc["logdet"] + F.log(pivot)).alias("logdet"))
+
+    done = F.aggregate(
+        F.sequence(F.lit(0), d - 1),
+        F.struct(start.alias("m"), F.lit(0.0).alias("logdet")),
+        eliminate,
+    )
+    inv = F.transform(
+        F.sequence(F.lit(0), d * d - 1),
+        lambda t: done["m"][F.floor(t / d).cast("int") * w + d + (t % d).cast("int")],
+    )
+    return F.struct(inv.alias("prec"), done["logdet"].alias("logdet"))
+
+
+def _prepare(params: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Per group, one row holding every component's log-weight, mean, precision matrix and
+    log-determinant; k rows per group are folded into one."""
+    d = F.size("mean")
+    ridge = F.lit(RIDGE) * F.greatest(F.col("scale"), F.lit(1e-300)) + F.lit(1e-300)
+    symmetric = F.transform(
+        F.sequence(F.lit(0), d * d - 1),
+        lambda t: (
+            F.col("cov")[t]
+            + F.col("cov")[(t % d).cast("int") * d + F.floor(t / d).cast("int")]
+        )
+        / F.lit(2.0),
+    )
+    inv = _spd_inverse(symmetric, d, ridge)
+    comps = params.select(
+        *group_cols,
+        F.struct(
+            F.col("c").alias("c"),
+            F.log("weight").alias("logw"),
+            F.col("mean").alias("mean"),
+            inv["prec"].alias("prec"),
+            inv["logdet"].alias("logdet"),
+        ).alias("comp"),
     )
+    return comps.groupBy(*group_cols).agg(F.collect_list("comp").alias("comps"))
 
 
 def _log_density(x: Column, p: Column) -> Column:
@@ -99,16 +135,17 @@ def _log_density(x: Column, p: Column) -> Column:
         F.sequence(F.lit(0), d * d - 1),
         F.lit(0.0),
         lambda acc, t: acc
-        + dx[F.floor(t / d).cast("int")] * p["prec"][t] * dx[t % d],
+        + dx[F.floor(t / d).cast("int")] * p["prec"][t] * dx[(t % d).cast("int")],
     )
     return p["logw"] - F.lit(0.5) * (d * F.lit(_LOG_2PI) + p["logdet"] + quad)
 
 
-def _em_round(points: DataFrame, params: DataFrame, group_cols: list[str]) -> DataFrame:
+def _em_round(points: DataFrame, params: DataFrame, group_cols: list[str], shape) -> DataFrame:
     """One E-step and M-step for the given (active) groups; returns new component rows with
     the log-likelihood of the parameters the round started from."""
     prepared = _prepare(params, group_cols)
-    e = points.join(prepared, group_cols).select(
+    w = shape.width
+    e = shape.attach(points, prepared, group_cols, 2 * w * w + w + 3).select(
         *group_cols,
         "features",
         "comps",
@@ -145,8 +182,8 @@ def _em_round(points: DataFrame, params: DataFrame, group_cols: list[str]) -> Da
     m1 = F.transform("s1", lambda v: v / F.col("w"))
     cov = F.transform(
         F.sequence(F.lit(0), d * d - 1),
-        lambda t: F.col("s2").getItem(t) / F.col("w")
-        - F.col("m1").getItem(F.floor(t / d).cast("int")) * F.col("m1").getItem(t % d),
+        lambda t: F.col("s2")[t] / F.col("w")
+        - F.col("m1")[F.floor(t / d).cast("int")] * F.col("m1")[(t % d).cast("int")],
     )
     group = Window.partitionBy(*group_cols)
     return (
@@ -188,13 +225,14 @@ def fit(
         sizes = cut_lineage(
             sizes.withColumn("k_eff", F.least(F.col("k").cast("long"), F.col("n_distinct")))
         )
-        means = kmeans.seed_centers(points, sizes, group_cols, id_col, seed)
+        shape = kmeans.Shape(sizes)
+        means = kmeans.seed_centers(points, sizes, group_cols, id_col, seed, shape)
         var = _diag_variance(points, group_cols)
         d_cov = F.transform(
             F.sequence(F.lit(0), F.size("var") * F.size("var") - 1),
             lambda t: F.when(
                 t % F.size("var") == F.floor(t / F.size("var")),
-                F.col("var").getItem(F.floor(t / F.size("var")).cast("int")),
+                F.col("var")[F.floor(t / F.size("var")).cast("int")],
             ).otherwise(F.lit(0.0)),
         )
         scale = F.aggregate("var", F.lit(0.0), lambda a, b: a + b) / F.size("var")
@@ -215,7 +253,7 @@ def fit(
             active = params.where(~F.col("done"))
             scales = active.groupBy(*group_cols).agg(F.first("scale").alias("scale"))
             prev = active.groupBy(*group_cols).agg(F.first("llh").alias("prev"))
-            new = _em_round(points, active, group_cols).join(scales, group_cols).join(prev, group_cols)
+            new = _em_round(points, active, group_cols, shape).join(scales, group_cols).join(prev, group_cols)
             gained = F.abs(F.col("llh") - F.col("prev")) <= F.lit(tol)
             new = new.select(
                 *group_cols, "c", "weight", "mean", "cov", "scale", "llh",

@@ -67,7 +67,7 @@ class TopicModel:
             *self.group_cols,
             "topic",
             "term",
-            (F.col("mass") / F.col("_n").getItem(F.col("topic"))).alias("weight"),
+            (F.col("mass") / F.col("_n")[F.col("topic")]).alias("weight"),
         )
 
 
@@ -75,8 +75,12 @@ def _sum_topics(df: DataFrame, keys: list[str], k: int, prefix: str = "g") -> Da
     return df.groupBy(*keys).agg(*[F.sum(f"{prefix}{c}").alias(f"t{c}") for c in range(k)])
 
 
+def _round_dir(state_dir: str, r: int) -> str:
+    return f"{state_dir.rstrip('/')}/round={r:04d}"
+
+
 def _round_path(state_dir: str, r: int, part: str) -> str:
-    return f"{state_dir.rstrip('/')}/round={r:04d}/{part}"
+    return f"{_round_dir(state_dir, r)}/kind={part}"
 
 
 def _completed_rounds(spark: SparkSession, state_dir: str) -> int:
@@ -93,11 +97,7 @@ def _completed_rounds(spark: SparkSession, state_dir: str) -> int:
         if not name.startswith("round="):
             continue
         r = int(name.split("=", 1)[1])
-        done = all(
-            fs.exists(jvm.org.apache.hadoop.fs.Path(_round_path(state_dir, r, part) + "/_SUCCESS"))
-            for part in ("docs", "terms")
-        )
-        if done:
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(_round_dir(state_dir, r) + "/_SUCCESS")):
             best = max(best, r)
     return best
 
@@ -145,8 +145,8 @@ def fit_em(
             docs = _sum_topics(init, [*group_cols, "doc"], k)
             terms = _sum_topics(init, [*group_cols, "term"], k)
         else:
-            docs = spark.read.parquet(_round_path(state_dir, start, "docs"))
-            terms = spark.read.parquet(_round_path(state_dir, start, "terms"))
+            docs = spark.read.parquet(_round_path(state_dir, start, "docs")).withColumnRenamed("key", "doc")
+            terms = spark.read.parquet(_round_path(state_dir, start, "terms")).withColumnRenamed("key", "term")
         for r in range(start + 1, max_iter + 1):
             totals = _sum_topics(terms.select(*group_cols, *[F.col(f"t{c}").alias(f"g{c}") for c in range(k)]), group_cols, k)
             totals = totals.join(consts, group_cols).select(
@@ -163,17 +163,25 @@ def fit_em(
             ]
             norm = sum(raw[1:], raw[0])
             scaled = e.select(
-                *group_cols, "doc", "term", *[(F.col("n") * g / norm).alias(f"g{c}") for c, g in enumerate(raw)]
-            ).persist(StorageLevel.MEMORY_AND_DISK)
-            docs_path = _round_path(state_dir, r, "docs")
-            terms_path = _round_path(state_dir, r, "terms")
-            try:
-                _sum_topics(scaled, [*group_cols, "doc"], k).write.parquet(docs_path)
-                _sum_topics(scaled, [*group_cols, "term"], k).write.parquet(terms_path)
-            finally:
-                scaled.unpersist()
-            docs = spark.read.parquet(docs_path)
-            terms = spark.read.parquet(terms_path)
+                *group_cols,
+                F.explode(
+                    F.array(
+                        F.struct(F.lit("docs").alias("kind"), F.col("doc").alias("key")),
+                        F.struct(F.lit("terms").alias("kind"), F.col("term").alias("key")),
+                    )
+                ).alias("kv"),
+                *[(F.col("n") * g / norm).alias(f"g{c}") for c, g in enumerate(raw)],
+            )
+            # Document and term counts in one grouped pass: each edge adds to its document's row
+            # and to its term's row.
+            both = _sum_topics(
+                scaled.select(*group_cols, "kv.kind", "kv.key", *[f"g{c}" for c in range(k)]),
+                [*group_cols, "kind", "key"],
+                k,
+            )
+            both.write.partitionBy("kind").parquet(_round_dir(state_dir, r))
+            docs = spark.read.parquet(_round_path(state_dir, r, "docs")).withColumnRenamed("key", "doc")
+            terms = spark.read.parquet(_round_path(state_dir, r, "terms")).withColumnRenamed("key", "term")
         totals = _sum_topics(
             terms.select(*group_cols, *[F.col(f"t{c}").alias(f"g{c}") for c in range(k)]), group_cols, k
         )

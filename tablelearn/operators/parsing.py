@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelearn.functions.numbers import DIGITS, finite_double
+from tablelearn.functions.numbers import finite_double
 from tablelearn.functions.text import strip_control
 from tablelearn.operators.numbering import number_within_groups
 from tablelearn.operators.text import distinct_lines
@@ -43,13 +43,14 @@ class Parsed:
     profile: DataFrame
 
 
-def _field_values(fields: Column) -> Column:
-    """Each field trimmed of characters <= U+0020 and read as a finite double (null if not)."""
-    return F.transform(fields, lambda f: finite_double(strip_control(f)))
+# One field of a space-separated line: a decimal number, optionally wrapped in control characters
+# (which trimming removes). Spaces cannot occur inside a field, since they separate fields.
+_FIELD = "[\\x00-\\x1f]*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[\\x00-\\x1f]*"
 
 
-def _has_null(values: Column) -> Column:
-    return F.exists(values, lambda v: v.isNull())
+def _finite(values: Column) -> Column:
+    """No field overflowed to infinity (the shape check already excludes NaN spellings)."""
+    return ~F.array_contains(values, float("inf")) & ~F.array_contains(values, float("-inf"))
 
 
 def _with_width(classified: DataFrame) -> DataFrame:
@@ -87,16 +88,21 @@ def parse_point_lines(lines: DataFrame, line_col: str = "line") -> Parsed:
     """Dense points: trim the line, split on each single space, every field a finite decimal.
 
     Empty fields (blank line, doubled space), tabs between numbers, NaN, Infinity, overflow,
-    decimal commas and non-ASCII minus signs reject the line.
+    decimal commas and non-ASCII minus signs reject the line. A valid line is recognised by one
+    regular expression and its fields are cast as one array; only rejected lines are looked at
+    field by field to name the reason.
     """
     src = distinct_lines(lines.select("path", "line_no", F.col(line_col).alias("line")))
-    fields = F.split(strip_control(F.col("line")), " ", -1)
-    values = _field_values(fields)
+    trimmed = strip_control(F.col("line"))
+    fields = F.split(trimmed, " ", -1)
+    values = fields.try_cast("array<double>")
+    shaped = trimmed.rlike(f"^{_FIELD}( {_FIELD})*$") & _finite(values)
     empty = F.exists(fields, lambda f: strip_control(f) == F.lit(""))
     reason = (
         F.when(F.col("line").isNull(), F.lit(NULL_LINE))
+        .when(shaped, F.lit(None).cast("string"))
         .when(empty, F.lit(EMPTY_FIELD))
-        .when(_has_null(values), F.lit(NOT_A_NUMBER))
+        .otherwise(F.lit(NOT_A_NUMBER))
     )
     classified = src.select(
         "path",
@@ -111,27 +117,26 @@ def parse_point_lines(lines: DataFrame, line_col: str = "line") -> Parsed:
 def parse_count_lines(lines: DataFrame, line_col: str = "line") -> Parsed:
     """Count-matrix rows: trim, split at every character outside [A-Za-z0-9_], drop empty
     pieces at the end only; every piece must be ASCII digits. An inner empty piece (doubled
-    separator, leading minus, blank line) rejects the line. Valid rows get doc_id 0.. in
-    line_no order within their file."""
+    separator, leading minus, blank line) rejects the line. See `number_documents` for ids."""
     src = distinct_lines(lines.select("path", "line_no", F.col(line_col).alias("line")))
     body = F.regexp_replace(strip_control(F.col("line")), "[^A-Za-z0-9_]+$", "")
     pieces = F.split(body, "[^A-Za-z0-9_]", -1)
+    shaped = body.rlike("^[0-9]+([^A-Za-z0-9_][0-9]+)*$")
     empty = F.exists(pieces, lambda p: p == F.lit(""))
-    not_digits = F.exists(pieces, lambda p: ~p.rlike(DIGITS))
     reason = (
         F.when(F.col("line").isNull(), F.lit(NULL_LINE))
+        .when(shaped, F.lit(None).cast("string"))
         .when(empty, F.lit(EMPTY_FIELD))
-        .when(not_digits, F.lit(NOT_DIGITS))
+        .otherwise(F.lit(NOT_DIGITS))
     )
     classified = src.select(
         "path",
         "line_no",
-        F.transform(pieces, lambda p: p.try_cast("double")).alias("counts"),
+        pieces.try_cast("array<double>").alias("counts"),
         F.size(pieces).alias("n_fields"),
         reason.alias("reason"),
     )
     parsed = _split_result(_with_width(classified), ["counts"], [NULL_LINE, EMPTY_FIELD, NOT_DIGITS])
-    numbered = number_within_groups(parsed.valid, ["path"], ["line_no"], "doc_id")
     profile = parsed.profile.select(
         "path",
         "n_lines",
@@ -139,7 +144,13 @@ def parse_count_lines(lines: DataFrame, line_col: str = "line") -> Parsed:
         (F.col("n_bad") + F.col("n_ragged")).alias("n_rejected"),
         "width",
     )
-    return Parsed(numbered.select("path", "line_no", "doc_id", "counts"), parsed.rejected, profile)
+    return Parsed(parsed.valid, parsed.rejected, profile)
+
+
+def number_documents(count_rows: DataFrame) -> DataFrame:
+    """(path, line_no, doc_id, counts): each file's valid rows numbered 0.. in line order."""
+    numbered = number_within_groups(count_rows, ["path"], ["line_no"], "doc_id")
+    return numbered.select("path", "line_no", "doc_id", "counts")
 
 
 def parse_labeled_lines(lines: DataFrame, line_col: str = "line", zero_last: bool = False) -> Parsed:
@@ -158,14 +169,16 @@ def parse_labeled_lines(lines: DataFrame, line_col: str = "line", zero_last: boo
     fields = F.when(feature_text == F.lit(""), F.array().cast("array<string>")).otherwise(
         F.split(feature_text, " ", -1)
     )
-    values = _field_values(fields)
+    values = fields.try_cast("array<double>")
+    shaped = feature_text.rlike(f"^{_FIELD}( {_FIELD})*$") & _finite(values)
     empty = F.exists(fields, lambda f: strip_control(f) == F.lit(""))
     reason = (
         F.when(F.col("line").isNull(), F.lit(NULL_LINE))
         .when((F.size(pieces) < 2) | (F.size(fields) == 0), F.lit(MISSING_PIECE))
         .when(label.isNull(), F.lit(BAD_LABEL))
+        .when(shaped, F.lit(None).cast("string"))
         .when(empty, F.lit(EMPTY_FIELD))
-        .when(_has_null(values), F.lit(NOT_A_NUMBER))
+        .otherwise(F.lit(NOT_A_NUMBER))
     )
     features = values
     if zero_last:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablelearn.operators.parsing import (
     Parsed,
+    number_documents,
     parse_count_lines,
     parse_labeled_lines,
     parse_point_lines,
@@ -47,7 +48,7 @@ def point_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """(path, line_no, doc_id, counts) for every valid count-matrix line."""
-    return parsed_counts(spark, data_dir).valid
+    return number_documents(parsed_counts(spark, data_dir).valid)
 
 
 def count_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.operators import lda
 from tablelearn.operators.numbering import number_within_groups
-from tablelearn.operators.parsing import parse_count_lines
+from tablelearn.operators.parsing import number_documents, parse_count_lines
 from tablelearn.plans import prose
 from tablelearn.session import read_table
 
@@ -67,7 +67,7 @@ def text_topic_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _count_model(spark: SparkSession, data_dir: str) -> tuple[lda.TopicModel, DataFrame]:
-    parsed = parse_count_lines(read_table(spark, data_dir, "count_lines")).valid
+    parsed = number_documents(parse_count_lines(read_table(spark, data_dir, "count_lines")).valid)
     edges = parsed.select(
         "path", F.col("doc_id").alias("doc"), F.posexplode("counts").alias("term", "n")
     ).where(F.col("n") > 0)
