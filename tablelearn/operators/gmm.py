@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from tablelearn.operators import kmeans
+from tablelearn.operators.kmeans import balanced
 from tablelearn.session import cut_lineage
 
 MAX_ITER = 10  # EM rounds of the original job
@@ -54,15 +55,18 @@ def _diag_variance(points: DataFrame, group_cols: list[str]) -> DataFrame:
     ).select(*group_cols, F.col("_v.v").alias("var"))
 
 
-def _spd_inverse(cov: Column, d: Column, ridge: Column) -> Column:
-    """struct(inv, logdet) of cov + ridge * I for a flattened d x d symmetric matrix.
+def _spd_inverse(rows: DataFrame, cov: str, ridge: Column, keep: list[str]) -> DataFrame:
+    """Add `prec` and `logdet` of cov + ridge * I (cov a flattened d x d symmetric matrix).
 
     Gauss-Jordan elimination on [A | I] as array arithmetic on the JVM. A is symmetric positive
     definite, so the diagonal pivots are positive and no row exchange is needed; their logs sum
-    to the log-determinant.
+    to the log-determinant. Each intermediate array is its own column, so lambdas index a value
+    instead of recomputing an expression per element.
     """
-    w = d * 2
-    size = d * w
+    staged = rows.select(*keep, F.col(cov).alias("_a"), ridge.alias("_ridge"))
+    staged = staged.withColumn("_d", F.round(F.sqrt(F.size("_a"))).cast("int"))
+    w = F.col("_d") * 2
+    size = F.col("_d") * w
 
     def row(t: Column) -> Column:
         return F.floor(t / w).cast("int")
@@ -73,32 +77,38 @@ def _spd_inverse(cov: Column, d: Column, ridge: Column) -> Column:
     start = F.transform(
         F.sequence(F.lit(0), size - 1),
         lambda t: F.when(
-            col(t) < d,
-            cov[row(t) * d + col(t)] + F.when(row(t) == col(t), ridge).otherwise(F.lit(0.0)),
-        ).otherwise(F.when(col(t) - d == row(t), F.lit(1.0)).otherwise(F.lit(0.0))),
+            col(t) < F.col("_d"),
+            F.col("_a")[row(t) * F.col("_d") + col(t)]
+            + F.when(row(t) == col(t), F.col("_ridge")).otherwise(F.lit(0.0)),
+        ).otherwise(F.when(col(t) - F.col("_d") == row(t), F.lit(1.0)).otherwise(F.lit(0.0))),
     )
 
     def eliminate(acc: Column, p: Column) -> Column:
         m = acc["m"]
-        pivot = m[p * w + p]
         step = F.transform(
             F.sequence(F.lit(0), size - 1),
-            lambda t: F.when(row(t) == p, m[t] / pivot).otherwise(
-                m[t] - m[row(t) * w + p] * m[p * w + col(t)] / pivot
+            lambda t: F.when(row(t) == p, m[t] / m[p * w + p]).otherwise(
+                m[t] - m[row(t) * w + p] * m[p * w + col(t)] / m[p * w + p]
             ),
         )
-        return F.struct(step.alias("m"), (acc["logdet"] + F.log(pivot)).alias("logdet"))
-
-    done = F.aggregate(
-        F.sequence(F.lit(0), d - 1),
-        F.struct(start.alias("m"), F.lit(0.0).alias("logdet")),
-        eliminate,
-    )
+        return F.struct(step.alias("m"), (acc["logdet"] + F.log(m[p * w + p])).alias("logdet"))
+
+    staged = staged.withColumn("_start", start)
+    done = staged.withColumn(
+        "_done",
+        F.aggregate(
+            F.sequence(F.lit(0), F.col("_d") - 1),
+            F.struct(F.col("_start").alias("m"), F.lit(0.0).alias("logdet")),
+            eliminate,
+        ),
+    ).select(*keep, "_d", F.col("_done.m").alias("_m"), F.col("_done.logdet").alias("logdet"))
     inv = F.transform(
-        F.sequence(F.lit(0), d * d - 1),
-        lambda t: done["m"][F.floor(t / d).cast("int") * w + d + (t % d).cast("int")],
+        F.sequence(F.lit(0), F.col("_d") * F.col("_d") - 1),
+        lambda t: F.col("_m")[
+            F.floor(t / F.col("_d")).cast("int") * F.col("_d") * 2 + F.col("_d") + (t % F.col("_d")).cast("int")
+        ],
     )
-    return F.struct(inv.alias("prec"), done["logdet"].alias("logdet"))
+    return done.select(*keep, inv.alias("prec"), "logdet")
 
 
 def _prepare(params: DataFrame, group_cols: list[str]) -> DataFrame:
@@ -114,23 +124,27 @@ def _prepare(params: DataFrame, group_cols: list[str]) -> DataFrame:
         )
         / F.lit(2.0),
     )
-    inv = _spd_inverse(symmetric, d, ridge)
-    comps = params.select(
+    keep = [*group_cols, "c", "weight", "mean", "scale"]
+    sym = params.select(*keep, symmetric.alias("sym"))
+    inv = _spd_inverse(sym, "sym", ridge, keep)
+    comps = inv.select(
         *group_cols,
         F.struct(
             F.col("c").alias("c"),
             F.log("weight").alias("logw"),
             F.col("mean").alias("mean"),
-            inv["prec"].alias("prec"),
-            inv["logdet"].alias("logdet"),
+            F.col("prec").alias("prec"),
+            F.col("logdet").alias("logdet"),
         ).alias("comp"),
     )
     return comps.groupBy(*group_cols).agg(F.collect_list("comp").alias("comps"))
 
 
-def _log_density(x: Column, p: Column) -> Column:
-    d = F.size(x)
-    dx = F.zip_with(x, p["mean"], lambda a, b: a - b)
+def _log_density(z: Column) -> Column:
+    """Log of weight * density for one component; `z` holds the component `p` and the point's
+    offset `dx` from its mean, both lambda values, so indexing them is cheap."""
+    p, dx = z["p"], z["dx"]
+    d = F.size(dx)
     quad = F.aggregate(
         F.sequence(F.lit(0), d * d - 1),
         F.lit(0.0),
@@ -149,19 +163,28 @@ def _em_round(points: DataFrame, params: DataFrame, group_cols: list[str], shape
         *group_cols,
         "features",
         "comps",
-        F.transform("comps", lambda p: _log_density(F.col("features"), p)).alias("lp"),
+        F.transform("comps", lambda p: F.zip_with(F.col("features"), p["mean"], lambda a, b: a - b)).alias("dxs"),
     )
-    top = F.array_max("lp")
-    lse = top + F.log(
-        F.aggregate(F.transform("lp", lambda l: F.exp(l - top)), F.lit(0.0), lambda a, b: a + b)
+    e = e.select(
+        *group_cols,
+        "comps",
+        "dxs",
+        F.transform(F.arrays_zip(F.col("comps").alias("p"), F.col("dxs").alias("dx")), _log_density).alias("lp"),
     )
-    e = e.withColumn("lse", lse).select(
+    e = e.withColumn("_top", F.array_max("lp"))
+    e = e.withColumn(
+        "lse",
+        F.col("_top")
+        + F.log(F.aggregate("lp", F.lit(0.0), lambda acc, l: acc + F.exp(l - F.col("_top")))),
+    )
+    e = e.select(
         *group_cols,
-        "features",
         "lse",
-        F.posexplode(F.arrays_zip(F.col("comps.c").alias("c"), F.col("comps.mean").alias("m"), "lp")).alias(
-            "_i", "z"
-        ),
+        F.posexplode(
+            F.arrays_zip(
+                F.col("comps.c").alias("c"), F.col("comps.mean").alias("m"), "lp", F.col("dxs").alias("dx")
+            )
+        ).alias("_i", "z"),
     )
     e = e.select(
         *group_cols,
@@ -169,7 +192,7 @@ def _em_round(points: DataFrame, params: DataFrame, group_cols: list[str], shape
         F.col("z.c").alias("c"),
         F.col("z.m").alias("shift"),
         F.exp(F.col("z.lp") - F.col("lse")).alias("r"),
-        F.zip_with("features", "z.m", lambda a, b: a - b).alias("dx"),
+        F.col("z.dx").alias("dx"),
     ).where(F.col("r") > 0)
     sums = e.groupBy(*group_cols, "c").agg(
         F.sum("r").alias("w"),
@@ -186,8 +209,9 @@ def _em_round(points: DataFrame, params: DataFrame, group_cols: list[str], shape
         - F.col("m1")[F.floor(t / d).cast("int")] * F.col("m1")[(t % d).cast("int")],
     )
     group = Window.partitionBy(*group_cols)
+    staged = sums.select(*group_cols, "c", "w", "llh_part", "shift", "s2", m1.alias("m1"))
     return (
-        sums.withColumn("m1", m1)
+        staged
         .select(
             *group_cols,
             "c",
@@ -215,7 +239,7 @@ def fit(
     DataFrame (group..., k). A group gets at most min(k, distinct points) components;
     components are numbered in ascending order of their means.
     """
-    points = points.select(*group_cols, id_col, "features").persist(StorageLevel.MEMORY_AND_DISK)
+    points = balanced(points.select(*group_cols, id_col, "features"))
     try:
         sizes = kmeans.distinct_counts(points, group_cols)
         if isinstance(k, DataFrame):
