@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from tablelearn.functions.vectors import unit_random
-from tablelearn.session import new_work_dir
+from tablelearn.operators.joins import BROADCAST_MAX_BYTES, join_small
+from tablelearn.session import cut_lineage, new_work_dir
 
 MAX_ITER = 20  # EM rounds of the original topic jobs
 TOPIC_CONCENTRATION = 1.1  # eta, the prior on topic-term distributions
@@ -125,28 +126,34 @@ def fit_em(
     if state_dir is None:
         state_dir = new_work_dir(spark, "lda")
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = (
-        edges.select(*group_cols, "doc", "term", F.col("n").cast("double"))
-        .repartition(n_parts, *group_cols, "doc")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    consts = vocab_sizes.select(*group_cols, F.col("W").cast("double").alias("W"))
+    # Per-document and per-term rows carry k doubles and their keys.
+    row_bytes = 48 + 8 * k
+    edges = edges.select(*group_cols, "doc", "term", F.col("n").cast("double"))
+    consts = cut_lineage(vocab_sizes.select(*group_cols, F.col("W").cast("double").alias("W")))
+    n_groups = consts.count()
+    start = _completed_rounds(spark, state_dir)
+    if start == 0:
+        shares = [
+            unit_random(*[F.col(c) for c in group_cols], F.col("doc"), F.col("term"), F.lit(c), seed=seed)
+            for c in range(k)
+        ]
+        total = sum(shares[1:], shares[0])
+        init = edges.select(
+            *group_cols, "doc", "term", *[(F.col("n") * s / total).alias(f"g{c}") for c, s in enumerate(shares)]
+        )
+        docs = cut_lineage(_sum_topics(init, [*group_cols, "doc"], k))
+        terms = cut_lineage(_sum_topics(init, [*group_cols, "term"], k))
+    else:
+        docs = spark.read.parquet(_round_path(state_dir, start, "docs")).withColumnRenamed("key", "doc")
+        terms = spark.read.parquet(_round_path(state_dir, start, "terms")).withColumnRenamed("key", "term")
+    n_docs, n_terms = docs.count(), terms.count()
+    docs_small = n_docs * row_bytes <= BROADCAST_MAX_BYTES
+    # With the document table broadcast every round, edges are spread evenly (a document with
+    # a huge vocabulary cannot make one task hot); otherwise they are laid out by document so the
+    # per-round join with the document table shuffles only that table.
+    edges = edges.repartition(n_parts) if docs_small else edges.repartition(n_parts, *group_cols, "doc")
+    edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        start = _completed_rounds(spark, state_dir)
-        if start == 0:
-            shares = [
-                unit_random(*[F.col(c) for c in group_cols], F.col("doc"), F.col("term"), F.lit(c), seed=seed)
-                for c in range(k)
-            ]
-            total = sum(shares[1:], shares[0])
-            init = edges.select(
-                *group_cols, "doc", "term", *[(F.col("n") * s / total).alias(f"g{c}") for c, s in enumerate(shares)]
-            )
-            docs = _sum_topics(init, [*group_cols, "doc"], k)
-            terms = _sum_topics(init, [*group_cols, "term"], k)
-        else:
-            docs = spark.read.parquet(_round_path(state_dir, start, "docs")).withColumnRenamed("key", "doc")
-            terms = spark.read.parquet(_round_path(state_dir, start, "terms")).withColumnRenamed("key", "term")
         for r in range(start + 1, max_iter + 1):
             totals = _sum_topics(terms.select(*group_cols, *[F.col(f"t{c}").alias(f"g{c}") for c in range(k)]), group_cols, k)
             totals = totals.join(consts, group_cols).select(
@@ -154,7 +161,9 @@ def fit_em(
             )
             d = docs.select(*group_cols, "doc", *[F.col(f"t{c}").alias(f"d{c}") for c in range(k)])
             t = terms.select(*group_cols, "term", *[F.col(f"t{c}").alias(f"w{c}") for c in range(k)])
-            e = edges.join(d, [*group_cols, "doc"]).join(t, [*group_cols, "term"]).join(totals, group_cols)
+            e = join_small(edges, d, [*group_cols, "doc"], rows=n_docs, row_bytes=row_bytes)
+            e = join_small(e, t, [*group_cols, "term"], rows=n_terms, row_bytes=row_bytes)
+            e = join_small(e, totals, group_cols, rows=n_groups, row_bytes=row_bytes + 8)
             raw = [
                 (F.col(f"w{c}") + F.lit(eta - 1.0))
                 * (F.col(f"d{c}") + F.lit(alpha - 1.0))

@@ -53,13 +53,15 @@ def _finite(values: Column) -> Column:
     return ~F.array_contains(values, float("inf")) & ~F.array_contains(values, float("-inf"))
 
 
-def _with_width(classified: DataFrame) -> DataFrame:
+def _with_width(classified: DataFrame, shapes: DataFrame) -> DataFrame:
     """Attach each file's width and mark lines of another width as ragged.
 
-    `classified` has path, line_no, n_fields and reason (null when the line parsed). The width
-    table has one row per file; it is built from a partial aggregate per (file, field count).
+    `classified` has path, line_no, n_fields and reason (null when the line parsed). `shapes`
+    holds only those key and shape columns, classified before deduplication (copies of a line
+    classify alike), so counting widths shuffles a few bytes per line rather than its text. The
+    width table has one row per file, built from a partial aggregate per (file, field count).
     """
-    parsed = classified.where(F.col("reason").isNull())
+    parsed = shapes.where(F.col("reason").isNull())
     per_width = parsed.groupBy("path", "n_fields").agg(F.count(F.lit(1)).alias("_lines"))
     widths = per_width.groupBy("path").agg(
         F.max_by("n_fields", F.struct(F.col("_lines"), -F.col("n_fields"))).alias("width")
@@ -92,7 +94,7 @@ def parse_point_lines(lines: DataFrame, line_col: str = "line") -> Parsed:
     regular expression and its fields are cast as one array; only rejected lines are looked at
     field by field to name the reason.
     """
-    src = distinct_lines(lines.select("path", "line_no", F.col(line_col).alias("line")))
+    raw = lines.select("path", "line_no", F.col(line_col).alias("line"))
     trimmed = strip_control(F.col("line"))
     fields = F.split(trimmed, " ", -1)
     values = fields.try_cast("array<double>")
@@ -104,21 +106,23 @@ def parse_point_lines(lines: DataFrame, line_col: str = "line") -> Parsed:
         .when(empty, F.lit(EMPTY_FIELD))
         .otherwise(F.lit(NOT_A_NUMBER))
     )
-    classified = src.select(
+    columns = [
         "path",
         "line_no",
         values.alias("features"),
         F.size(fields).alias("n_fields"),
         reason.alias("reason"),
-    )
-    return _split_result(_with_width(classified), ["features"], [NULL_LINE, EMPTY_FIELD, NOT_A_NUMBER])
+    ]
+    classified = distinct_lines(raw).select(*columns)
+    shapes = distinct_lines(raw.select(*columns).select("path", "line_no", "n_fields", "reason"))
+    return _split_result(_with_width(classified, shapes), ["features"], [NULL_LINE, EMPTY_FIELD, NOT_A_NUMBER])
 
 
 def parse_count_lines(lines: DataFrame, line_col: str = "line") -> Parsed:
     """Count-matrix rows: trim, split at every character outside [A-Za-z0-9_], drop empty
     pieces at the end only; every piece must be ASCII digits. An inner empty piece (doubled
     separator, leading minus, blank line) rejects the line. See `number_documents` for ids."""
-    src = distinct_lines(lines.select("path", "line_no", F.col(line_col).alias("line")))
+    raw = lines.select("path", "line_no", F.col(line_col).alias("line"))
     body = F.regexp_replace(strip_control(F.col("line")), "[^A-Za-z0-9_]+$", "")
     pieces = F.split(body, "[^A-Za-z0-9_]", -1)
     shaped = body.rlike("^[0-9]+([^A-Za-z0-9_][0-9]+)*$")
@@ -129,14 +133,16 @@ def parse_count_lines(lines: DataFrame, line_col: str = "line") -> Parsed:
         .when(empty, F.lit(EMPTY_FIELD))
         .otherwise(F.lit(NOT_DIGITS))
     )
-    classified = src.select(
+    columns = [
         "path",
         "line_no",
         pieces.try_cast("array<double>").alias("counts"),
         F.size(pieces).alias("n_fields"),
         reason.alias("reason"),
-    )
-    parsed = _split_result(_with_width(classified), ["counts"], [NULL_LINE, EMPTY_FIELD, NOT_DIGITS])
+    ]
+    classified = distinct_lines(raw).select(*columns)
+    shapes = distinct_lines(raw.select(*columns).select("path", "line_no", "n_fields", "reason"))
+    parsed = _split_result(_with_width(classified, shapes), ["counts"], [NULL_LINE, EMPTY_FIELD, NOT_DIGITS])
     profile = parsed.profile.select(
         "path",
         "n_lines",
@@ -162,7 +168,7 @@ def parse_labeled_lines(lines: DataFrame, line_col: str = "line", zero_last: boo
     dropped. `zero_last=True` keeps the width but sets the last feature to 0.0, as the original
     regression job parsed them; the last field is still checked.
     """
-    src = distinct_lines(lines.select("path", "line_no", F.col(line_col).alias("line")))
+    raw = lines.select("path", "line_no", F.col(line_col).alias("line"))
     pieces = F.split(F.regexp_replace(F.col("line"), ",+$", ""), ",", -1)
     label = finite_double(strip_control(F.get(pieces, 0)))
     feature_text = F.regexp_replace(F.coalesce(F.get(pieces, 1), F.lit("")), " +$", "")
@@ -184,16 +190,18 @@ def parse_labeled_lines(lines: DataFrame, line_col: str = "line", zero_last: boo
     if zero_last:
         zeroed = F.concat(F.slice(values, 1, F.size(values) - 1), F.array(F.lit(0.0)))
         features = F.when(F.size(values) > 0, zeroed)
-    classified = src.select(
+    columns = [
         "path",
         "line_no",
         label.alias("label"),
         features.alias("features"),
         F.size(fields).alias("n_fields"),
         reason.alias("reason"),
-    )
+    ]
+    classified = distinct_lines(raw).select(*columns)
+    shapes = distinct_lines(raw.select(*columns).select("path", "line_no", "n_fields", "reason"))
     return _split_result(
-        _with_width(classified),
+        _with_width(classified, shapes),
         ["label", "features"],
         [NULL_LINE, MISSING_PIECE, BAD_LABEL, EMPTY_FIELD, NOT_A_NUMBER],
     )
