@@ -127,31 +127,33 @@ def _prepare(params: DataFrame, group_cols: list[str]) -> DataFrame:
     keep = [*group_cols, "c", "weight", "mean", "scale"]
     sym = params.select(*keep, symmetric.alias("sym"))
     inv = _spd_inverse(sym, "sym", ridge, keep)
+    rows = F.transform(
+        F.sequence(F.lit(0), F.size("mean") - 1),
+        lambda i: F.slice("prec", i * F.size("mean") + 1, F.size("mean")),
+    )
     comps = inv.select(
         *group_cols,
         F.struct(
             F.col("c").alias("c"),
             F.log("weight").alias("logw"),
             F.col("mean").alias("mean"),
-            F.col("prec").alias("prec"),
+            rows.alias("prec_rows"),
             F.col("logdet").alias("logdet"),
         ).alias("comp"),
     )
     return comps.groupBy(*group_cols).agg(F.collect_list("comp").alias("comps"))
 
 
+def _dot(a: Column, b: Column) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
+
+
 def _log_density(z: Column) -> Column:
-    """Log of weight * density for one component; `z` holds the component `p` and the point's
-    offset `dx` from its mean, both lambda values, so indexing them is cheap."""
+    """Log of weight * density for one component; `z` holds the component `p` (precision as an
+    array of rows) and the point's offset `dx` from its mean, both lambda values."""
     p, dx = z["p"], z["dx"]
-    d = F.size(dx)
-    quad = F.aggregate(
-        F.sequence(F.lit(0), d * d - 1),
-        F.lit(0.0),
-        lambda acc, t: acc
-        + dx[F.floor(t / d).cast("int")] * p["prec"][t] * dx[(t % d).cast("int")],
-    )
-    return p["logw"] - F.lit(0.5) * (d * F.lit(_LOG_2PI) + p["logdet"] + quad)
+    quad = _dot(dx, F.transform(p["prec_rows"], lambda row: _dot(row, dx)))
+    return p["logw"] - F.lit(0.5) * (F.size(dx) * F.lit(_LOG_2PI) + p["logdet"] + quad)
 
 
 def _em_round(points: DataFrame, params: DataFrame, group_cols: list[str], shape) -> DataFrame:

@@ -48,12 +48,14 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize `df` into the shared checkpoint folder and return a DataFrame reading it.
+    """Materialize `df` as a Parquet table in the shared checkpoint folder and read it back.
 
     Used where an iterative job would otherwise grow its plan with every round, and where a
-    result must not change if a lost task is recomputed (sampled range boundaries, random
-    numbering). The files live in the reliable checkpoint folder, so a lost executor does not
-    lose them.
+    result must not change if a lost task is recomputed (sampled range boundaries, hashed
+    numbering). The table lives in the reliable checkpoint folder, so a lost executor does not
+    lose it, and writing it computes `df` once (an eager RDD checkpoint computes it twice).
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
