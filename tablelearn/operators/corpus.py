@@ -58,7 +58,7 @@ def decode_terms(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
 def doc_term_counts(encoded: DataFrame, skip_first: bool = False) -> DataFrame:
     """(doc_id, term_id, n): occurrences of each term in each document.
 
-    `skip_first=True` reproduces the original topic job, which stored one less than the true
+    `skip_first=True` gives the legacy counting, one less than the true
     count (a term seen once keeps a row with n = 0).
     """
     counts = encoded.groupBy("doc_id", "term_id").agg(F.count(F.lit(1)).alias("n"))

@@ -34,7 +34,7 @@ from tablelearn.operators import kmeans
 from tablelearn.operators.kmeans import balanced
 from tablelearn.session import cut_lineage
 
-MAX_ITER = 10  # EM rounds of the original job
+MAX_ITER = 10  # EM rounds per fit
 TOLERANCE = 0.01  # stop when the log-likelihood gains less than this
 RIDGE = 1e-9  # relative ridge added to covariances inside the densities only
 

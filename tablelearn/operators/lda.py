@@ -29,7 +29,7 @@ from tablelearn.functions.vectors import unit_random
 from tablelearn.operators.joins import BROADCAST_MAX_BYTES, join_small
 from tablelearn.session import cut_lineage, new_work_dir
 
-MAX_ITER = 20  # EM rounds of the original topic jobs
+MAX_ITER = 20  # EM rounds per fit
 TOPIC_CONCENTRATION = 1.1  # eta, the prior on topic-term distributions
 
 

@@ -165,8 +165,8 @@ def parse_labeled_lines(lines: DataFrame, line_col: str = "line", zero_last: boo
     The line is split at commas with empty pieces at the end dropped; pieces after the second
     are ignored. The label and each space-separated feature, trimmed of characters <= U+0020,
     must be finite decimals; an empty feature field rejects, empty fields at the end are
-    dropped. `zero_last=True` keeps the width but sets the last feature to 0.0, as the original
-    regression job parsed them; the last field is still checked.
+    dropped. `zero_last=True` keeps the width but sets the last feature to 0.0, in the legacy
+    layout; the last field is still checked.
     """
     raw = lines.select("path", "line_no", F.col(line_col).alias("line"))
     pieces = F.split(F.regexp_replace(F.col("line"), ",+$", ""), ",", -1)

@@ -72,7 +72,7 @@ def labeled_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labeled_line_parse_zero_last(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled rows with the last feature set to 0.0, as the original regression job read them."""
+    """Labelled rows with the last feature set to 0.0, in the legacy layout, which zeroes the last feature."""
     return parsed_labeled(spark, data_dir, zero_last=True).valid
 
 

@@ -136,7 +136,7 @@ def prose_doc_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prose_doc_term_counts_skip_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Document-term counts one too low, as the original topic job stored them."""
+    """Document-term counts one too low, in the legacy counting."""
     return _doc_term_counts(spark, data_dir, prose_vocabulary(spark, data_dir), skip_first=True)
 
 

@@ -1,6 +1,6 @@
 """Topic jobs: LDA over the prose corpus (one corpus) and over each count-matrix file.
 
-Both fit by EM with the original jobs' settings: k = 4 topics for prose, k = 3 per count-matrix
+Both fit by EM with fixed settings: k = 4 topics for prose, k = 3 per count-matrix
 file, 20 rounds, document concentration 50/k + 1, topic concentration 1.1.
 """
 
