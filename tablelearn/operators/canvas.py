@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.functions.numbers import parse_int32_any_script
+from tablelearn.operators.vectors import points_from_columns
 
 ALGORITHMS = ("kmeans", "gmm")
 
@@ -42,7 +43,7 @@ def click_points(clicks: DataFrame) -> Split:
 
 def point_vectors(points: DataFrame) -> DataFrame:
     """(click_id, session_id, features = [x, y])."""
-    return points.select("click_id", "session_id", F.array("x", "y").alias("features"))
+    return points_from_columns(points, ["x", "y"]).select("click_id", "session_id", "features")
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
