@@ -285,7 +285,7 @@ def fit(
                 *group_cols, "c", "weight", "mean", "cov", "scale", "llh",
                 F.coalesce(gained, F.lit(False)).alias("done"),
             )
-            params = cut_lineage(params.where("done").unionByName(new))
+            params = cut_lineage(kmeans.compact(params.where("done").unionByName(new)))
             if params.where(~F.col("done")).limit(1).count() == 0:
                 break
         return cut_lineage(_report(params, group_cols))

@@ -128,7 +128,9 @@ def fit_em(
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Per-document and per-term rows carry k doubles and their keys.
     row_bytes = 48 + 8 * k
-    edges = edges.select(*group_cols, "doc", "term", F.col("n").cast("double"))
+    # The corpus is computed once (tokenizing, counting, joining ids) and read from the table by
+    # the start and by every round.
+    edges = cut_lineage(edges.select(*group_cols, "doc", "term", F.col("n").cast("double")))
     consts = cut_lineage(vocab_sizes.select(*group_cols, F.col("W").cast("double").alias("W")))
     n_groups = consts.count()
     start = _completed_rounds(spark, state_dir)
