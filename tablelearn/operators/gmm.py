@@ -14,8 +14,9 @@ DataFrame passes over all groups together:
 Precision matrices come from a Gauss-Jordan inverse written as array expressions. A group
 stops when its log-likelihood gains less than `tol` (the parameters of that round are kept); a
 component whose responsibilities vanish is dropped. Reported covariances are the M-step's
-(unregularized), symmetrized and clipped at zero eigenvalues against rounding; densities use a
-tiny ridge so a component on a single repeated point stays finite.
+(unregularized), symmetrized and clipped at zero eigenvalues against rounding, in one pandas step
+over k rows per group at the end of the fit; densities use a tiny ridge so a component on a
+single repeated point stays finite.
 """
 
 from __future__ import annotations
@@ -28,7 +29,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from tablelearn.operators import kmeans
 from tablelearn.operators.kmeans import balanced

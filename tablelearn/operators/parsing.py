@@ -71,7 +71,7 @@ def _with_width(classified: DataFrame, shapes: DataFrame) -> DataFrame:
     return joined.withColumn("reason", F.when(ragged, F.lit(RAGGED)).otherwise(F.col("reason")))
 
 
-def _split_result(status: DataFrame, value_cols: list[str], bad_reasons: list[str]) -> Parsed:
+def _split_result(status: DataFrame, value_cols: list[str]) -> Parsed:
     valid = status.where(F.col("reason").isNull()).select("path", "line_no", *value_cols)
     rejected = status.where(F.col("reason").isNotNull()).select("path", "line_no", "reason")
     is_valid = F.col("reason").isNull()
@@ -115,7 +115,7 @@ def parse_point_lines(lines: DataFrame, line_col: str = "line") -> Parsed:
     ]
     classified = distinct_lines(raw).select(*columns)
     shapes = distinct_lines(raw.select(*columns).select("path", "line_no", "n_fields", "reason"))
-    return _split_result(_with_width(classified, shapes), ["features"], [NULL_LINE, EMPTY_FIELD, NOT_A_NUMBER])
+    return _split_result(_with_width(classified, shapes), ["features"])
 
 
 def parse_count_lines(lines: DataFrame, line_col: str = "line") -> Parsed:
@@ -142,7 +142,7 @@ def parse_count_lines(lines: DataFrame, line_col: str = "line") -> Parsed:
     ]
     classified = distinct_lines(raw).select(*columns)
     shapes = distinct_lines(raw.select(*columns).select("path", "line_no", "n_fields", "reason"))
-    parsed = _split_result(_with_width(classified, shapes), ["counts"], [NULL_LINE, EMPTY_FIELD, NOT_DIGITS])
+    parsed = _split_result(_with_width(classified, shapes), ["counts"])
     profile = parsed.profile.select(
         "path",
         "n_lines",
@@ -200,8 +200,4 @@ def parse_labeled_lines(lines: DataFrame, line_col: str = "line", zero_last: boo
     ]
     classified = distinct_lines(raw).select(*columns)
     shapes = distinct_lines(raw.select(*columns).select("path", "line_no", "n_fields", "reason"))
-    return _split_result(
-        _with_width(classified, shapes),
-        ["label", "features"],
-        [NULL_LINE, MISSING_PIECE, BAD_LABEL, EMPTY_FIELD, NOT_A_NUMBER],
-    )
+    return _split_result(_with_width(classified, shapes), ["label", "features"])

@@ -9,7 +9,7 @@ from tablelearn.plans import prose, streams
 from tablelearn.plans.reference_sql import reference_sql
 from tablelearn.streaming import relay, word_count
 
-from .conftest import assert_same_rows, duckdb_raw_rows, sf_dir
+from .conftest import duckdb_raw_rows, sf_dir
 
 
 def _split_table(spark, src, table, dest, parts, order_col):
