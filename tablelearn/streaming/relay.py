@@ -3,10 +3,10 @@ them to a table, and keep streaming k-means centres that classify the test messa
 
 Payloads are comma-separated base-10 integers (white space around fields ignored, 64-bit range):
 `x1,x2,x3` on the training channel and `label,x1,x2,x3` on the test channel. Anything else is
-quarantined with msg_id and reason. Resent copies share the message id and payload; the copy that
-arrived first is kept. Every micro-batch writes its rows under its own batch folder, and keys
-already written by earlier batches are skipped, so a restart from the checkpoint neither loses
-nor duplicates messages.
+quarantined with msg_id and reason. Resent copies share the message id and payload; the copy with
+the earliest received_at is kept. The ingest keeps each id's earliest copy in streaming state and
+appends an id in the micro-batch that first sees it; every micro-batch writes under its own batch
+folder, so a restart from the checkpoint neither loses nor duplicates messages.
 """
 
 from __future__ import annotations
@@ -93,30 +93,48 @@ def _earlier_keys(spark: SparkSession, table_dir: str, batch_id: int) -> DataFra
     return spark.read.parquet(*earlier).select("msg_id")
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Parse one micro-batch, quarantine rejects and append new messages."""
-    spark = batch.sparkSession
-    parsed = parse_messages(batch)
-    rejected = parsed.where(F.col("reason").isNotNull())
-    write_batch(
-        rejected.select("msg_id", "channel", "payload", "received_at", "reason"),
-        f"{out_dir}/rejects",
-        batch_id,
-    )
-    fresh = _first_copies(parsed.where(F.col("reason").isNull()))
-    seen = _earlier_keys(spark, f"{out_dir}/messages", batch_id)
-    if seen is not None:
-        fresh = fresh.join(seen, "msg_id", "left_anti")
-    write_batch(fresh, f"{out_dir}/messages", batch_id)
+MESSAGE_COLS = ["msg_id", "channel", "label", "x1", "x2", "x3", "sent_at", "received_at"]
+
+
+def _append_first_seen(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Append the messages whose id first arrived in this micro-batch.
+
+    The streaming aggregation hands over every id touched by the batch with its earliest copy
+    and the timestamp of the batch that first saw it; ids seen by earlier batches (resent copies)
+    are skipped. The batch timestamp is kept in the offset log, so a replayed batch writes the
+    same rows again.
+    """
+    now = batch.agg(F.max("first_seen")).first()[0]
+    fresh = batch.where(F.col("first_seen") == F.lit(now)).select("m.*") if now is not None else batch.select("m.*")
+    write_batch(fresh.select(*MESSAGE_COLS), f"{out_dir}/messages", batch_id)
 
 
 def start_ingest(
     spark: SparkSession, source_dir: str, out_dir: str, *, table: str = "relay_messages", max_files: int | None = None
 ) -> None:
-    """Ingest every message available in `source_dir` and return; call again to resume."""
-    stream = table_stream(spark, source_dir, table, _parse_datatype_string(RELAY_SCHEMA), max_files)
+    """Ingest every message available in `source_dir` and return; call again to resume.
+
+    Two streaming queries read the feed: one quarantines rejected messages, the other keeps, in
+    its state, each message id's earliest copy and appends ids when they are first seen. Lookups
+    touch only the ids of the current batch, however long the feed has run.
+    """
+    schema = _parse_datatype_string(RELAY_SCHEMA)
+    parsed = parse_messages(table_stream(spark, source_dir, table, schema, max_files))
+    rejected = parsed.where(F.col("reason").isNotNull()).select(
+        "msg_id", "channel", "payload", "received_at", "reason"
+    )
+    run_to_end(
+        rejected.writeStream.foreachBatch(lambda df, i: write_batch(df, f"{out_dir}/rejects", i)),
+        f"{out_dir}/_checkpoint_rejects",
+    )
+    # current_timestamp() is the micro-batch's timestamp, fixed per batch in the offset log.
+    stamped = parsed.where(F.col("reason").isNull()).withColumn("_batch_ts", F.current_timestamp())
+    first = stamped.groupBy("msg_id").agg(
+        F.min_by(F.struct(*MESSAGE_COLS), F.struct("received_at", "sent_at")).alias("m"),
+        F.min("_batch_ts").alias("first_seen"),
+    )
     run_to_end(
-        stream.writeStream.foreachBatch(lambda df, i: ingest_batch(df, i, out_dir)),
+        first.writeStream.outputMode("update").foreachBatch(lambda df, i: _append_first_seen(df, i, out_dir)),
         f"{out_dir}/_checkpoint",
     )
 

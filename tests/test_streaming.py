@@ -70,7 +70,16 @@ def test_relay_ingest_restart_no_loss_no_duplicates(spark, tmp_path):
     src = str(tmp_path / "src")
     out = str(tmp_path / "out")
     _split_table(spark, sf_dir("odd"), "relay_messages", src, 5, "received_at")
+    # The first run sees three of five files; the second resumes and sees the rest, so resent
+    # copies of a message fall on both sides of the restart.
+    names = sorted(n for n in os.listdir(src) if n.endswith(".parquet"))
+    hidden = str(tmp_path / "hidden")
+    os.makedirs(hidden)
+    for name in names[3:]:
+        shutil.move(f"{src}/{name}", f"{hidden}/{name}")
     relay.start_ingest(spark, src, out, max_files=2)
+    for name in names[3:]:
+        shutil.move(f"{hidden}/{name}", f"{src}/{name}")
     relay.start_ingest(spark, src, out, max_files=2)
     got = relay.ingested(spark, out)
     assert got.count() == got.select("msg_id").distinct().count()
