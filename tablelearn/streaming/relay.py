@@ -66,47 +66,35 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def _first_copies(valid: DataFrame) -> DataFrame:
-    """One row per msg_id: the copy with the earliest received_at."""
-    cols = ["msg_id", "channel", "label", "x1", "x2", "x3", "sent_at", "received_at"]
-    first = valid.groupBy("msg_id").agg(
-        F.min_by(F.struct(*cols), F.struct("received_at", "sent_at")).alias("m")
-    )
-    return first.select("m.*")
+MESSAGE_COLS = ["msg_id", "channel", "label", "x1", "x2", "x3", "sent_at", "received_at"]
 
 
-def _earlier_keys(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame | None:
-    """msg_id of rows written by batches before `batch_id`, or None when there are none."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    earlier = [
-        s.getPath().toString()
-        for s in fs.listStatus(root)
-        if s.getPath().getName().startswith("batch=")
-        and int(s.getPath().getName().split("=", 1)[1]) < batch_id
-    ]
-    if not earlier:
-        return None
-    return spark.read.parquet(*earlier).select("msg_id")
+def _first_seen(parsed: DataFrame) -> DataFrame:
+    """Streaming state per message id: its earliest copy and the batch that first saw it.
 
-
-MESSAGE_COLS = ["msg_id", "channel", "label", "x1", "x2", "x3", "sent_at", "received_at"]
+    current_timestamp() is the micro-batch's timestamp, fixed per batch in the offset log.
+    """
+    stamped = parsed.where(F.col("reason").isNull()).withColumn("_batch_ts", F.current_timestamp())
+    return stamped.groupBy("msg_id").agg(
+        F.min_by(F.struct(*MESSAGE_COLS), F.struct("received_at", "sent_at")).alias("m"),
+        F.min("_batch_ts").alias("first_seen"),
+    )
 
 
-def _append_first_seen(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Append the messages whose id first arrived in this micro-batch.
+def new_messages(batch: DataFrame) -> DataFrame:
+    """The messages whose id first arrived in this micro-batch.
 
-    The streaming aggregation hands over every id touched by the batch with its earliest copy
-    and the timestamp of the batch that first saw it; ids seen by earlier batches (resent copies)
-    are skipped. The batch timestamp is kept in the offset log, so a replayed batch writes the
-    same rows again.
+    In update mode the state hands over every id the batch touched; ids first seen by earlier
+    batches (resent copies) are dropped here. A replayed batch keeps its timestamp, so it selects
+    the same rows again.
     """
     now = batch.agg(F.max("first_seen")).first()[0]
-    fresh = batch.where(F.col("first_seen") == F.lit(now)).select("m.*") if now is not None else batch.select("m.*")
-    write_batch(fresh.select(*MESSAGE_COLS), f"{out_dir}/messages", batch_id)
+    fresh = batch.where(F.col("first_seen") == F.lit(now)) if now is not None else batch
+    return fresh.select("m.*").select(*MESSAGE_COLS)
+
+
+def _append_first_seen(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    write_batch(new_messages(batch), f"{out_dir}/messages", batch_id)
 
 
 def start_ingest(
@@ -127,14 +115,8 @@ def start_ingest(
         rejected.writeStream.foreachBatch(lambda df, i: write_batch(df, f"{out_dir}/rejects", i)),
         f"{out_dir}/_checkpoint_rejects",
     )
-    # current_timestamp() is the micro-batch's timestamp, fixed per batch in the offset log.
-    stamped = parsed.where(F.col("reason").isNull()).withColumn("_batch_ts", F.current_timestamp())
-    first = stamped.groupBy("msg_id").agg(
-        F.min_by(F.struct(*MESSAGE_COLS), F.struct("received_at", "sent_at")).alias("m"),
-        F.min("_batch_ts").alias("first_seen"),
-    )
     run_to_end(
-        first.writeStream.outputMode("update").foreachBatch(lambda df, i: _append_first_seen(df, i, out_dir)),
+        _first_seen(parsed).writeStream.outputMode("update").foreachBatch(lambda df, i: _append_first_seen(df, i, out_dir)),
         f"{out_dir}/_checkpoint",
     )
 
@@ -164,23 +146,18 @@ def _latest_centers(spark: SparkSession, centers_dir: str, batch_id: int) -> Dat
 
 
 def kmeans_batch(batch: DataFrame, batch_id: int, out_dir: str, k: int = STREAM_K, seed: int = 42) -> None:
-    """Update the centres with one micro-batch of training points, then classify its test
-    messages by the updated centres.
+    """Update the centres with one micro-batch of new training points, then classify its new
+    test messages by the updated centres. `batch` is the first-seen state of `_first_seen`.
 
     The update is the running mean (streaming k-means without forgetting): each centre moves to
     the weighted mean of its previous position (weight = points absorbed so far) and the batch's
     points nearest to it. The first batch with training points starts the centres with k-means.
     """
     spark = batch.sparkSession
-    parsed = parse_messages(batch).where(F.col("reason").isNull())
-    fresh = _first_copies(parsed)
-    seen = _earlier_keys(spark, f"{out_dir}/assignments_seen", batch_id)
-    if seen is not None:
-        fresh = fresh.join(seen, "msg_id", "left_anti")
+    fresh = new_messages(batch)
     fresh = fresh.withColumn("features", F.array(*[F.col(c).cast("double") for c in ("x1", "x2", "x3")]))
     fresh = fresh.withColumn("_g", F.lit(0)).persist()
     try:
-        write_batch(fresh.select("msg_id"), f"{out_dir}/assignments_seen", batch_id)
         train = fresh.where(F.col("channel") == "training")
         old = _latest_centers(spark, f"{out_dir}/centers", batch_id)
         if old is None:
@@ -232,8 +209,9 @@ def start_stream_kmeans(
 ) -> None:
     """Run the streaming k-means over every message available now; call again to resume."""
     stream = table_stream(spark, source_dir, table, _parse_datatype_string(RELAY_SCHEMA), max_files)
+    first = _first_seen(parse_messages(stream))
     run_to_end(
-        stream.writeStream.foreachBatch(lambda df, i: kmeans_batch(df, i, out_dir)),
+        first.writeStream.outputMode("update").foreachBatch(lambda df, i: kmeans_batch(df, i, out_dir)),
         f"{out_dir}/_checkpoint",
     )
 
