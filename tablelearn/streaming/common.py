@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 
 def table_stream(
-    spark: SparkSession, folder: str, table: str, schema: StructType, max_files: int | None = None
+    spark: SparkSession, folder: str, table: str, schema: str, max_files: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files `<table>.parquet` (or `<table>*.parquet` parts) of a folder.
+    """Stream the Parquet files `<table>.parquet` (or `<table>*.parquet` parts) of a folder;
+    `schema` is a DDL string.
 
     New files landing in the folder are picked up by later batches.
     """

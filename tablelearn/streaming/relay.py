@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import _parse_datatype_string
 
 from tablelearn.functions.numbers import parse_int64
 from tablelearn.functions.vectors import nearest
@@ -106,7 +105,7 @@ def start_ingest(
     its state, each message id's earliest copy and appends ids when they are first seen. Lookups
     touch only the ids of the current batch, however long the feed has run.
     """
-    schema = _parse_datatype_string(RELAY_SCHEMA)
+    schema = RELAY_SCHEMA
     parsed = parse_messages(table_stream(spark, source_dir, table, schema, max_files))
     rejected = parsed.where(F.col("reason").isNotNull()).select(
         "msg_id", "channel", "payload", "received_at", "reason"
@@ -208,7 +207,7 @@ def start_stream_kmeans(
     spark: SparkSession, source_dir: str, out_dir: str, *, table: str = "relay_messages", max_files: int | None = None
 ) -> None:
     """Run the streaming k-means over every message available now; call again to resume."""
-    stream = table_stream(spark, source_dir, table, _parse_datatype_string(RELAY_SCHEMA), max_files)
+    stream = table_stream(spark, source_dir, table, RELAY_SCHEMA, max_files)
     first = _first_seen(parse_messages(stream))
     run_to_end(
         first.writeStream.outputMode("update").foreachBatch(lambda df, i: kmeans_batch(df, i, out_dir)),

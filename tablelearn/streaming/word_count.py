@@ -29,9 +29,7 @@ def start_word_count(
     min_len: int = WORD_COUNT_MIN_LEN,
 ) -> None:
     """Process every line available in `source_dir` and return; call again to resume."""
-    from pyspark.sql.types import _parse_datatype_string
-
-    lines = table_stream(spark, source_dir, table, _parse_datatype_string(PROSE_SCHEMA), max_files)
+    lines = table_stream(spark, source_dir, table, PROSE_SCHEMA, max_files)
     distinct = lines.dropDuplicates(["path", "line_no"])
     terms = distinct.select(F.explode(kept_word_pieces(F.col("text"), min_len)).alias("term"))
 
