@@ -23,6 +23,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.storagelevel import StorageLevel
 
 from tablelearn.functions.vectors import unit_random
@@ -191,8 +192,11 @@ def fit_em(
                 k,
             )
             both.write.partitionBy("kind").parquet(_round_dir(state_dir, r))
-            docs = spark.read.parquet(_round_path(state_dir, r, "docs")).withColumnRenamed("key", "doc")
-            terms = spark.read.parquet(_round_path(state_dir, r, "terms")).withColumnRenamed("key", "term")
+            part = StructType([f for f in both.schema.fields if f.name != "kind"])
+            docs = spark.read.schema(part).parquet(_round_path(state_dir, r, "docs"))
+            terms = spark.read.schema(part).parquet(_round_path(state_dir, r, "terms"))
+            docs = docs.withColumnRenamed("key", "doc")
+            terms = terms.withColumnRenamed("key", "term")
         totals = _sum_topics(
             terms.select(*group_cols, *[F.col(f"t{c}").alias(f"g{c}") for c in range(k)]), group_cols, k
         )

@@ -58,4 +58,5 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = new_work_dir(spark, "stage")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    # The schema is known, so reading back skips inferring it from the file footers.
+    return spark.read.schema(df.schema).parquet(path)
