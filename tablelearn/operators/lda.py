@@ -157,9 +157,11 @@ def fit_em(
     edges = edges.repartition(n_parts) if docs_small else edges.repartition(n_parts, *group_cols, "doc")
     edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        sums = _sum_topics(
+            terms.select(*group_cols, *[F.col(f"t{c}").alias(f"g{c}") for c in range(k)]), group_cols, k
+        )
         for r in range(start + 1, max_iter + 1):
-            totals = _sum_topics(terms.select(*group_cols, *[F.col(f"t{c}").alias(f"g{c}") for c in range(k)]), group_cols, k)
-            totals = totals.join(consts, group_cols).select(
+            totals = sums.join(consts, group_cols).select(
                 *group_cols, "W", *[F.col(f"t{c}").alias(f"N{c}") for c in range(k)]
             )
             d = docs.select(*group_cols, "doc", *[F.col(f"t{c}").alias(f"d{c}") for c in range(k)])
@@ -180,12 +182,13 @@ def fit_em(
                     F.array(
                         F.struct(F.lit("docs").alias("kind"), F.col("doc").alias("key")),
                         F.struct(F.lit("terms").alias("kind"), F.col("term").alias("key")),
+                        F.struct(F.lit("totals").alias("kind"), F.lit(0).alias("key")),
                     )
                 ).alias("kv"),
                 *[(F.col("n") * g / norm).alias(f"g{c}") for c, g in enumerate(raw)],
             )
-            # Document and term counts in one grouped pass: each edge adds to its document's row
-            # and to its term's row.
+            # Document counts, term counts and each group's topic totals in one grouped pass: each
+            # edge adds to its document's row, its term's row and its group's row.
             both = _sum_topics(
                 scaled.select(*group_cols, "kv.kind", "kv.key", *[f"g{c}" for c in range(k)]),
                 [*group_cols, "kind", "key"],
@@ -197,9 +200,7 @@ def fit_em(
             terms = spark.read.schema(part).parquet(_round_path(state_dir, r, "terms"))
             docs = docs.withColumnRenamed("key", "doc")
             terms = terms.withColumnRenamed("key", "term")
-        totals = _sum_topics(
-            terms.select(*group_cols, *[F.col(f"t{c}").alias(f"g{c}") for c in range(k)]), group_cols, k
-        )
-        return TopicModel(k, group_cols, terms, docs, totals)
+            sums = spark.read.schema(part).parquet(_round_path(state_dir, r, "totals")).drop("key")
+        return TopicModel(k, group_cols, terms, docs, sums)
     finally:
         edges.unpersist()
