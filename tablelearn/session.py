@@ -47,6 +47,28 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/tablelearn/{purpose}-{uuid.uuid4().hex}"
 
 
+# Stage tables written by this process; only these may be deleted again.
+_stages: set[str] = set()
+
+
+def write_stage(df: DataFrame, purpose: str = "stage") -> tuple[DataFrame, str]:
+    """Write `df` to a new stage table and return it read back, with the table's folder."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    _stages.add(path)
+    # The schema is known, so reading back skips inferring it from the file footers.
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def delete_stage(spark: SparkSession, path: str) -> None:
+    """Delete a stage table that `write_stage` made in this process, once nothing reads it."""
+    if path not in _stages:
+        raise ValueError(f"not a stage table of this session: {path}")
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+    _stages.discard(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize `df` as a Parquet table in the shared checkpoint folder and read it back.
 
@@ -55,8 +77,4 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     numbering). The table lives in the reliable checkpoint folder, so a lost executor does not
     lose it, and writing it computes `df` once (an eager RDD checkpoint computes it twice).
     """
-    spark = df.sparkSession
-    path = new_work_dir(spark, "stage")
-    df.write.parquet(path)
-    # The schema is known, so reading back skips inferring it from the file footers.
-    return spark.read.schema(df.schema).parquet(path)
+    return write_stage(df)[0]
