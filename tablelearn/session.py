@@ -51,11 +51,18 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 _stages: set[str] = set()
 
 
-def write_stage(df: DataFrame, purpose: str = "stage") -> tuple[DataFrame, str]:
-    """Write `df` to a new stage table and return it read back, with the table's folder."""
-    path = new_work_dir(df.sparkSession, purpose)
+def write_stage_at(df: DataFrame, prefix: str) -> str:
+    """Write `df` to a new folder whose name starts with `prefix`; returns the folder."""
+    path = f"{prefix}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     _stages.add(path)
+    return path
+
+
+def write_stage(df: DataFrame, purpose: str = "stage") -> tuple[DataFrame, str]:
+    """Write `df` to a new stage table and return it read back, with the table's folder."""
+    root = checkpoint_root(df.sparkSession)
+    path = write_stage_at(df, f"{root.rstrip('/')}/tablelearn/{purpose}")
     # The schema is known, so reading back skips inferring it from the file footers.
     return df.sparkSession.read.schema(df.schema).parquet(path), path
 
