@@ -12,13 +12,13 @@ from tablelearn.functions.text import strip_control
 
 # A finite decimal number: optional sign, digits with an optional fraction (or a bare fraction),
 # optional exponent. ASCII digits only; no hex, no type suffix, no NaN or Infinity spellings.
-DECIMAL_NUMBER = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\\z"
 
 # A base-10 integer of ASCII digits with an optional minus sign.
-SIGNED_INTEGER = "^-?[0-9]+$"
+SIGNED_INTEGER = "^-?[0-9]+\\z"
 
 # ASCII digits only: one count of a count-matrix line.
-DIGITS = "^[0-9]+$"
+DIGITS = "^[0-9]+\\z"
 
 
 def parse_finite_double(field: Column) -> Column:
@@ -60,7 +60,7 @@ def parse_int32_any_script(text: Column) -> Column:
     No white space is allowed; leading zeros are. Out-of-range values and anything else give
     null.
     """
-    ok = text.rlike("^[+-]?\\p{Nd}+$")
+    ok = text.rlike("^[+-]?\\p{Nd}+\\z")
     ascii_text = F.translate(text, _NON_ASCII_DIGITS, _ASCII_VALUES)
     sign = F.when(ascii_text.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
     digits = F.regexp_replace(ascii_text, "^[+-]", "")
@@ -74,5 +74,5 @@ def parse_int32_any_script(text: Column) -> Column:
 def parse_int64(field: Column) -> Column:
     """A base-10 integer with optional minus, white space around it ignored; null if it does
     not fit 64 bits or is not an integer."""
-    s = F.regexp_replace(field, "^\\s+|\\s+$", "")
+    s = F.regexp_replace(field, "^\\s+|\\s+\\z", "")
     return F.when(s.rlike(SIGNED_INTEGER), s.try_cast("long"))

@@ -5,10 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in estimated bytes, that is shipped to every executor. Above it the join is left
-# to a shuffle join, where adaptive execution splits skewed keys.
+# Largest side, in estimated bytes, that is shipped to every executor.
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
+# Parts into which each key's rows are dealt when the small side is too large to ship.
+SALTS = 16
+
+
+def join_skewed(big: DataFrame, small: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join a table whose keys may be very uneven with one that has few rows per key.
+
+    Rows of `big` are dealt over SALTS parts of their key by a hash of their content, and `small`
+    is repeated for each part. A group-by on the key that follows then adds up partial results
+    from all parts, so no task ever holds a whole hot key. For inner, left, left_semi and
+    left_anti joins.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    dealt = big.withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(SALTS)))
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long")))
+    return dealt.join(small.withColumn("_salt", parts), [*keys, "_salt"], how).drop("_salt")
+
 
 def join_small(
     big: DataFrame,
@@ -24,9 +40,9 @@ def join_small(
 
     `rows` is the known row count of `small`; when not given it is counted, so pass a
     materialized table. The small side is broadcast only when rows * row_bytes fits
-    `max_bytes`; otherwise Spark plans a shuffle join.
+    `max_bytes`; otherwise both sides are shuffled, with hot keys split (`join_skewed`).
     """
     n = small.count() if rows is None else rows
     if n * row_bytes <= max_bytes:
-        small = F.broadcast(small)
-    return big.join(small, on, how)
+        return big.join(F.broadcast(small), on, how)
+    return join_skewed(big, small, on, how)

@@ -19,6 +19,7 @@ also cut the plan's lineage every round.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ from pyspark.storagelevel import StorageLevel
 
 from tablelearn.functions.vectors import unit_random
 from tablelearn.operators.joins import BROADCAST_MAX_BYTES, join_small
-from tablelearn.session import cut_lineage, new_work_dir
+from tablelearn.session import checkpoint_root, cut_lineage, delete_stage, write_stage_at
 
 MAX_ITER = 20  # EM rounds per fit
 TOPIC_CONCENTRATION = 1.1  # eta, the prior on topic-term distributions
@@ -77,31 +78,26 @@ def _sum_topics(df: DataFrame, keys: list[str], k: int, prefix: str = "g") -> Da
     return df.groupBy(*keys).agg(*[F.sum(f"{prefix}{c}").alias(f"t{c}") for c in range(k)])
 
 
-def _round_dir(state_dir: str, r: int) -> str:
-    return f"{state_dir.rstrip('/')}/round={r:04d}"
+def _last_round(spark: SparkSession, state_dir: str, limit: int) -> tuple[int, str | None]:
+    """The highest round up to `limit` that was written in full, and its folder."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(state_dir)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    done = []
+    for entry in fs.listStatus(root) if fs.exists(root) else []:
+        name = entry.getPath().getName()
+        if name.startswith("round-") and fs.exists(hadoop.Path(entry.getPath(), "_SUCCESS")):
+            done.append((int(name.split("-")[1]), entry.getPath().toString()))
+    return max((d for d in done if d[0] <= limit), default=(0, None))
 
 
-def _round_path(state_dir: str, r: int, part: str) -> str:
-    return f"{_round_dir(state_dir, r)}/kind={part}"
+def _input_mark(edges: DataFrame, sizes: DataFrame, *settings) -> str:
+    """A name for the input and settings of a fit, equal whenever both are."""
+    def content(df: DataFrame) -> str:
+        row = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+        return f"{row[0]}:{row[1]}"
 
-
-def _completed_rounds(spark: SparkSession, state_dir: str) -> int:
-    """Highest round whose document and term tables were both fully written, or 0."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(state_dir)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return 0
-    best = 0
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not name.startswith("round="):
-            continue
-        r = int(name.split("=", 1)[1])
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(_round_dir(state_dir, r) + "/_SUCCESS")):
-            best = max(best, r)
-    return best
+    return hashlib.sha256(repr((content(edges), content(sizes), *settings)).encode()).hexdigest()[:32]
 
 
 def fit_em(
@@ -120,12 +116,15 @@ def fit_em(
 
     `edges`: (group..., doc, term, n) with n > 0, one row per (group, doc, term).
     `vocab_sizes`: (group..., W), the vocabulary size of each group.
+
+    Each round's tables are written below `state_dir` (by default in the session's checkpoint
+    folder), in a folder named for the input and settings. A stopped fit of the same input resumes
+    after its last complete round; a half-written round is ignored, and other input starts anew.
+    A round is deleted once the next one is complete.
     """
     spark = edges.sparkSession
     alpha = doc_concentration if doc_concentration is not None else default_doc_concentration(k)
     eta = topic_concentration
-    if state_dir is None:
-        state_dir = new_work_dir(spark, "lda")
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Per-document and per-term rows carry k doubles and their keys.
     row_bytes = 48 + 8 * k
@@ -134,7 +133,9 @@ def fit_em(
     edges = cut_lineage(edges.select(*group_cols, "doc", "term", F.col("n").cast("double")))
     consts = cut_lineage(vocab_sizes.select(*group_cols, F.col("W").cast("double").alias("W")))
     n_groups = consts.count()
-    start = _completed_rounds(spark, state_dir)
+    root = state_dir or f"{checkpoint_root(spark).rstrip('/')}/tablelearn/lda"
+    state_dir = f"{root.rstrip('/')}/{_input_mark(edges, consts, k, alpha, eta, seed)}"
+    start, held = _last_round(spark, state_dir, max_iter)
     if start == 0:
         shares = [
             unit_random(*[F.col(c) for c in group_cols], F.col("doc"), F.col("term"), F.lit(c), seed=seed)
@@ -147,8 +148,8 @@ def fit_em(
         docs = cut_lineage(_sum_topics(init, [*group_cols, "doc"], k))
         terms = cut_lineage(_sum_topics(init, [*group_cols, "term"], k))
     else:
-        docs = spark.read.parquet(_round_path(state_dir, start, "docs")).withColumnRenamed("key", "doc")
-        terms = spark.read.parquet(_round_path(state_dir, start, "terms")).withColumnRenamed("key", "term")
+        docs = spark.read.parquet(f"{held}/kind=docs").withColumnRenamed("key", "doc")
+        terms = spark.read.parquet(f"{held}/kind=terms").withColumnRenamed("key", "term")
     n_docs, n_terms = docs.count(), terms.count()
     docs_small = n_docs * row_bytes <= BROADCAST_MAX_BYTES
     # With the document table broadcast every round, edges are spread evenly (a document with
@@ -160,6 +161,7 @@ def fit_em(
         sums = _sum_topics(
             terms.select(*group_cols, *[F.col(f"t{c}").alias(f"g{c}") for c in range(k)]), group_cols, k
         )
+        own = None
         for r in range(start + 1, max_iter + 1):
             totals = sums.join(consts, group_cols).select(
                 *group_cols, "W", *[F.col(f"t{c}").alias(f"N{c}") for c in range(k)]
@@ -194,13 +196,16 @@ def fit_em(
                 [*group_cols, "kind", "key"],
                 k,
             )
-            both.write.partitionBy("kind").parquet(_round_dir(state_dir, r))
+            held = write_stage_at(both, f"{state_dir}/round-{r:04d}", ("kind",))
             part = StructType([f for f in both.schema.fields if f.name != "kind"])
-            docs = spark.read.schema(part).parquet(_round_path(state_dir, r, "docs"))
-            terms = spark.read.schema(part).parquet(_round_path(state_dir, r, "terms"))
+            docs = spark.read.schema(part).parquet(f"{held}/kind=docs")
+            terms = spark.read.schema(part).parquet(f"{held}/kind=terms")
             docs = docs.withColumnRenamed("key", "doc")
             terms = terms.withColumnRenamed("key", "term")
-            sums = spark.read.schema(part).parquet(_round_path(state_dir, r, "totals")).drop("key")
+            sums = spark.read.schema(part).parquet(f"{held}/kind=totals").drop("key")
+            if own:
+                delete_stage(spark, own)
+            own = held
         return TopicModel(k, group_cols, terms, docs, sums)
     finally:
         edges.unpersist()

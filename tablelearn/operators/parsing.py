@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions.numbers import finite_double
 from tablelearn.functions.text import strip_control
+from tablelearn.operators.joins import join_skewed
 from tablelearn.operators.numbering import number_within_groups
 from tablelearn.operators.text import distinct_lines
 
@@ -43,14 +44,18 @@ class Parsed:
     profile: DataFrame
 
 
-# One field of a space-separated line: a decimal number, optionally wrapped in control characters
-# (which trimming removes). Spaces cannot occur inside a field, since they separate fields.
-_FIELD = "[\\x00-\\x1f]*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[\\x00-\\x1f]*"
+# A character that no decimal number has; control characters around a field are trimmed.
+_FOREIGN = "[^0-9+.eE \\x00-\\x1f-]"
 
 
-def _finite(values: Column) -> Column:
-    """No field overflowed to infinity (the shape check already excludes NaN spellings)."""
-    return ~F.array_contains(values, float("inf")) & ~F.array_contains(values, float("-inf"))
+def _all_finite(text: Column, values: Column) -> Column:
+    """Every field of `text` is a finite decimal; `values` holds the fields cast to doubles.
+
+    Without foreign characters only decimals survive the cast: no suffixes, NaN or Infinity. The
+    line is scanned once and its fields are checked one by one, so its width doesn't matter.
+    """
+    bad = F.exists(values, lambda v: v.isNull() | (F.abs(v) == F.lit(float("inf"))))
+    return ~text.rlike(_FOREIGN) & ~bad
 
 
 def _with_width(classified: DataFrame, shapes: DataFrame) -> DataFrame:
@@ -66,7 +71,7 @@ def _with_width(classified: DataFrame, shapes: DataFrame) -> DataFrame:
     widths = per_width.groupBy("path").agg(
         F.max_by("n_fields", F.struct(F.col("_lines"), -F.col("n_fields"))).alias("width")
     )
-    joined = classified.join(widths, "path", "left")
+    joined = join_skewed(classified, widths, "path", "left")
     ragged = F.col("reason").isNull() & (F.col("n_fields") != F.col("width"))
     return joined.withColumn("reason", F.when(ragged, F.lit(RAGGED)).otherwise(F.col("reason")))
 
@@ -90,15 +95,14 @@ def parse_point_lines(lines: DataFrame, line_col: str = "line") -> Parsed:
     """Dense points: trim the line, split on each single space, every field a finite decimal.
 
     Empty fields (blank line, doubled space), tabs between numbers, NaN, Infinity, overflow,
-    decimal commas and non-ASCII minus signs reject the line. A valid line is recognised by one
-    regular expression and its fields are cast as one array; only rejected lines are looked at
-    field by field to name the reason.
+    decimal commas and non-ASCII minus signs reject the line. The fields are cast as one array;
+    only rejected lines are looked at again to name the reason.
     """
     raw = lines.select("path", "line_no", F.col(line_col).alias("line"))
     trimmed = strip_control(F.col("line"))
     fields = F.split(trimmed, " ", -1)
     values = fields.try_cast("array<double>")
-    shaped = trimmed.rlike(f"^{_FIELD}( {_FIELD})*$") & _finite(values)
+    shaped = _all_finite(trimmed, values)
     empty = F.exists(fields, lambda f: strip_control(f) == F.lit(""))
     reason = (
         F.when(F.col("line").isNull(), F.lit(NULL_LINE))
@@ -123,10 +127,10 @@ def parse_count_lines(lines: DataFrame, line_col: str = "line") -> Parsed:
     pieces at the end only; every piece must be ASCII digits. An inner empty piece (doubled
     separator, leading minus, blank line) rejects the line. See `number_documents` for ids."""
     raw = lines.select("path", "line_no", F.col(line_col).alias("line"))
-    body = F.regexp_replace(strip_control(F.col("line")), "[^A-Za-z0-9_]+$", "")
+    body = F.regexp_replace(strip_control(F.col("line")), "[^A-Za-z0-9_]+\\z", "")
     pieces = F.split(body, "[^A-Za-z0-9_]", -1)
-    shaped = body.rlike("^[0-9]+([^A-Za-z0-9_][0-9]+)*$")
-    empty = F.exists(pieces, lambda p: p == F.lit(""))
+    empty = F.array_contains(pieces, "")
+    shaped = ~body.rlike("[A-Za-z_]") & ~empty
     reason = (
         F.when(F.col("line").isNull(), F.lit(NULL_LINE))
         .when(shaped, F.lit(None).cast("string"))
@@ -169,14 +173,14 @@ def parse_labeled_lines(lines: DataFrame, line_col: str = "line", zero_last: boo
     layout; the last field is still checked.
     """
     raw = lines.select("path", "line_no", F.col(line_col).alias("line"))
-    pieces = F.split(F.regexp_replace(F.col("line"), ",+$", ""), ",", -1)
+    pieces = F.split(F.regexp_replace(F.col("line"), ",+\\z", ""), ",", -1)
     label = finite_double(strip_control(F.get(pieces, 0)))
-    feature_text = F.regexp_replace(F.coalesce(F.get(pieces, 1), F.lit("")), " +$", "")
+    feature_text = F.regexp_replace(F.coalesce(F.get(pieces, 1), F.lit("")), " +\\z", "")
     fields = F.when(feature_text == F.lit(""), F.array().cast("array<string>")).otherwise(
         F.split(feature_text, " ", -1)
     )
     values = fields.try_cast("array<double>")
-    shaped = feature_text.rlike(f"^{_FIELD}( {_FIELD})*$") & _finite(values)
+    shaped = _all_finite(feature_text, values)
     empty = F.exists(fields, lambda f: strip_control(f) == F.lit(""))
     reason = (
         F.when(F.col("line").isNull(), F.lit(NULL_LINE))

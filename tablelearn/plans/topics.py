@@ -17,7 +17,6 @@ from tablelearn.session import read_table
 
 TEXT_TOPICS = 4  # topics of the prose topic job
 COUNT_TOPICS = 3  # topics per count-matrix file
-REPORT_TERMS = 10  # words per topic in the printed topic report
 CORPUS = "corpus"  # group column of the single prose corpus
 
 
@@ -62,8 +61,9 @@ def text_topic_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_topic_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(topic, rank, term, weight): the ten heaviest words of each of the 4 prose topics."""
-    return text_topic_words(spark, data_dir).where(F.col("rank") <= REPORT_TERMS)
+    """(topic, rank, term, weight): all words of each of the 4 prose topics, from the raw lines to
+    the printed order: by topic, heaviest word first."""
+    return text_topic_words(spark, data_dir).orderBy("topic", "rank")
 
 
 def _count_model(spark: SparkSession, data_dir: str) -> tuple[lda.TopicModel, DataFrame]:

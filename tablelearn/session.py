@@ -51,10 +51,10 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 _stages: set[str] = set()
 
 
-def write_stage_at(df: DataFrame, prefix: str) -> str:
+def write_stage_at(df: DataFrame, prefix: str, partition_by: tuple[str, ...] = ()) -> str:
     """Write `df` to a new folder whose name starts with `prefix`; returns the folder."""
     path = f"{prefix}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     _stages.add(path)
     return path
 

@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 def table_stream(
     spark: SparkSession, folder: str, table: str, schema: str, max_files: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files `<table>.parquet` (or `<table>*.parquet` parts) of a folder;
-    `schema` is a DDL string.
+    """Stream the table `<table>.parquet` of a folder, be it a file, several files
+    `<table>*.parquet` or a folder of part files; `schema` is a DDL string.
 
     New files landing in the folder are picked up by later batches.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def batch_folder(table_dir: str, batch_id: int) -> str:

@@ -4,9 +4,10 @@ them to a table, and keep streaming k-means centres that classify the test messa
 Payloads are comma-separated base-10 integers (white space around fields ignored, 64-bit range):
 `x1,x2,x3` on the training channel and `label,x1,x2,x3` on the test channel. Anything else is
 quarantined with msg_id and reason. Resent copies share the message id and payload; the copy with
-the earliest received_at is kept. The ingest keeps each id's earliest copy in streaming state and
-appends an id in the micro-batch that first sees it; every micro-batch writes under its own batch
-folder, so a restart from the checkpoint neither loses nor duplicates messages.
+the earliest received_at is kept. The ingest keeps each id's earliest copy in streaming state. A
+message is written by the micro-batch that first sees its id, and once more if an earlier copy
+arrives later; readers take the earliest. Every micro-batch writes under its own batch folder, so a
+restart from the checkpoint neither loses nor duplicates messages.
 """
 
 from __future__ import annotations
@@ -68,32 +69,35 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 MESSAGE_COLS = ["msg_id", "channel", "label", "x1", "x2", "x3", "sent_at", "received_at"]
 
 
-def _first_seen(parsed: DataFrame) -> DataFrame:
-    """Streaming state per message id: its earliest copy and the batch that first saw it.
+def _earliest_copies(parsed: DataFrame) -> DataFrame:
+    """Streaming state per message id: its earliest copy, and the times of the micro-batches that
+    first saw the id, last saw it, and brought the earliest copy.
 
     current_timestamp() is the micro-batch's timestamp, fixed per batch in the offset log.
     """
+    earliest = F.struct("received_at", "sent_at", "_batch_ts")
     stamped = parsed.where(F.col("reason").isNull()).withColumn("_batch_ts", F.current_timestamp())
     return stamped.groupBy("msg_id").agg(
-        F.min_by(F.struct(*MESSAGE_COLS), F.struct("received_at", "sent_at")).alias("m"),
+        F.min_by(F.struct(*MESSAGE_COLS), earliest).alias("m"),
+        F.min_by("_batch_ts", earliest).alias("kept_from"),
         F.min("_batch_ts").alias("first_seen"),
+        F.max("_batch_ts").alias("last_seen"),
     )
 
 
 def new_messages(batch: DataFrame) -> DataFrame:
     """The messages whose id first arrived in this micro-batch.
 
-    In update mode the state hands over every id the batch touched; ids first seen by earlier
-    batches (resent copies) are dropped here. A replayed batch keeps its timestamp, so it selects
-    the same rows again.
+    In update mode the state hands over just the ids that the batch touched, so last_seen is the
+    batch's own time. A replayed batch keeps its time and selects the same rows again.
     """
-    now = batch.agg(F.max("first_seen")).first()[0]
-    fresh = batch.where(F.col("first_seen") == F.lit(now)) if now is not None else batch
-    return fresh.select("m.*").select(*MESSAGE_COLS)
+    return batch.where("first_seen = last_seen").select("m.*")
 
 
-def _append_first_seen(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    write_batch(new_messages(batch), f"{out_dir}/messages", batch_id)
+def _append_messages(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Write the ids whose earliest copy came with this micro-batch: new ones, and ones whose
+    copy so far turned out to be a later one."""
+    write_batch(batch.where("kept_from = last_seen").select("m.*"), f"{out_dir}/messages", batch_id)
 
 
 def start_ingest(
@@ -102,7 +106,7 @@ def start_ingest(
     """Ingest every message available in `source_dir` and return; call again to resume.
 
     Two streaming queries read the feed: one quarantines rejected messages, the other keeps, in
-    its state, each message id's earliest copy and appends ids when they are first seen. Lookups
+    its state, each message id's earliest copy and appends it when it arrives. Lookups
     touch only the ids of the current batch, however long the feed has run.
     """
     schema = RELAY_SCHEMA
@@ -115,16 +119,18 @@ def start_ingest(
         f"{out_dir}/_checkpoint_rejects",
     )
     run_to_end(
-        _first_seen(parsed).writeStream.outputMode("update").foreachBatch(lambda df, i: _append_first_seen(df, i, out_dir)),
+        _earliest_copies(parsed).writeStream.outputMode("update").foreachBatch(lambda df, i: _append_messages(df, i, out_dir)),
         f"{out_dir}/_checkpoint",
     )
 
 
 def ingested(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The appended message table (msg_id, channel, label, x1, x2, x3, sent_at, received_at)."""
-    return spark.read.parquet(f"{out_dir}/messages").select(
-        "msg_id", "channel", "label", "x1", "x2", "x3", "sent_at", "received_at"
+    """The message table (msg_id, channel, label, x1, x2, x3, sent_at, received_at): of each id
+    the copy received first."""
+    copies = spark.read.parquet(f"{out_dir}/messages").groupBy("msg_id").agg(
+        F.min_by(F.struct(*MESSAGE_COLS), F.struct("received_at", "sent_at")).alias("m")
     )
+    return copies.select("m.*")
 
 
 def _latest_centers(spark: SparkSession, centers_dir: str, batch_id: int) -> DataFrame | None:
@@ -146,7 +152,8 @@ def _latest_centers(spark: SparkSession, centers_dir: str, batch_id: int) -> Dat
 
 def kmeans_batch(batch: DataFrame, batch_id: int, out_dir: str, k: int = STREAM_K, seed: int = 42) -> None:
     """Update the centres with one micro-batch of new training points, then classify its new
-    test messages by the updated centres. `batch` is the first-seen state of `_first_seen`.
+    test messages by the updated centres. `batch` is the state of `_earliest_copies`. Test messages
+    that come before any training point wait for the first centres.
 
     The update is the running mean (streaming k-means without forgetting): each centre moves to
     the weighted mean of its previous position (weight = points absorbed so far) and the batch's
@@ -158,10 +165,14 @@ def kmeans_batch(batch: DataFrame, batch_id: int, out_dir: str, k: int = STREAM_
     fresh = fresh.withColumn("_g", F.lit(0)).persist()
     try:
         train = fresh.where(F.col("channel") == "training")
+        fresh_tests = fresh.where(F.col("channel") == "test")
         old = _latest_centers(spark, f"{out_dir}/centers", batch_id)
         if old is None:
+            waiting = f"{out_dir}/waiting"
+            write_batch(fresh.where(F.col("channel") == "test"), waiting, batch_id)
             if train.limit(1).count() == 0:
                 return
+            fresh_tests = spark.read.parquet(waiting).where(F.col("batch") <= batch_id).drop("batch")
             start = kmeans.fit(train, ["_g"], "msg_id", k, seed=seed)
             old = start.select("cluster", "center", F.lit(0).cast("long").alias("weight"))
         per_group = old.groupBy().agg(F.collect_list(F.struct("cluster", "center")).alias("centers"))
@@ -190,7 +201,7 @@ def kmeans_batch(batch: DataFrame, batch_id: int, out_dir: str, k: int = STREAM_
         write_batch(new, f"{out_dir}/centers", batch_id)
         current = spark.read.parquet(batch_folder(f"{out_dir}/centers", batch_id))
         per_group = current.groupBy().agg(F.collect_list(F.struct("cluster", "center")).alias("centers"))
-        test = fresh.where(F.col("channel") == "test").join(
+        test = fresh_tests.join(
             F.broadcast(per_group.withColumn("_g", F.lit(0))), "_g"
         )
         near = nearest(F.col("features"), F.col("centers"))
@@ -208,7 +219,7 @@ def start_stream_kmeans(
 ) -> None:
     """Run the streaming k-means over every message available now; call again to resume."""
     stream = table_stream(spark, source_dir, table, RELAY_SCHEMA, max_files)
-    first = _first_seen(parse_messages(stream))
+    first = _earliest_copies(parse_messages(stream))
     run_to_end(
         first.writeStream.outputMode("update").foreachBatch(lambda df, i: kmeans_batch(df, i, out_dir)),
         f"{out_dir}/_checkpoint",

@@ -2,6 +2,7 @@
 
 import os
 import shutil
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -61,9 +62,9 @@ def test_relay_ingest_matches_sql(spark):
     got = got.withColumn("sent_at", F.col("sent_at").cast("string")).withColumn(
         "received_at", F.col("received_at").cast("string"))
     exp = [tuple(str(v)[:26] if i in (6, 7) else v for i, v in enumerate(r)) for r in expected]
-    got_rows = [tuple(r) for r in got.collect()]
-    assert len(got_rows) == len(exp)
-    assert sorted(r[:6] for r in got_rows) == sorted(r[:6] for r in exp)
+    stamp = lambda v: str(v)[:19]
+    seen = lambda rows: sorted((*r[:6], stamp(r[6]), stamp(r[7])) for r in rows)
+    assert seen(map(tuple, got.collect())) == seen(exp)
 
 
 def test_relay_ingest_restart_no_loss_no_duplicates(spark, tmp_path):
@@ -97,3 +98,40 @@ def test_relay_stream_kmeans_assigns_every_test_message(spark, tmp_path):
     tests = streams.relay_feed_ingest(spark, sf_dir("odd")).where("channel = 'test'")
     assert sorted(r.msg_id for r in got.collect()) == sorted(r.msg_id for r in tests.collect())
     assert set(r.cluster for r in got.collect()) <= {0, 1, 2}
+
+
+def _land(spark, folder, name, rows):
+    """Write made-up relay messages (id, channel, minute received, payload) as one file."""
+    at = lambda minute: datetime(2026, 3, 1, 10, minute)
+    data = [(i, channel, 0, at(0), at(minute), payload) for i, channel, minute, payload in rows]
+    spark.createDataFrame(data, relay.RELAY_SCHEMA).coalesce(1).write.parquet(f"{folder}/relay_messages-{name}.parquet")
+
+
+def test_relay_copies_across_batches(spark, tmp_path):
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    _land(spark, src, "a", [(1, "training", 5, "1,2,3"), (2, "training", 9, "4,5,6")])
+    relay.start_ingest(spark, src, out)
+    _land(spark, src, "b", [(1, "training", 7, "1,2,3")])  # a resent copy alone
+    relay.start_ingest(spark, src, out)
+    _land(spark, src, "c", [(2, "training", 1, "4,5,6")])  # an earlier copy that comes late
+    relay.start_ingest(spark, src, out)
+    got = {r.msg_id: r.received_at.minute for r in relay.ingested(spark, out).collect()}
+    assert got == {1: 5, 2: 1}
+    assert relay.ingested(spark, out).count() == 2
+
+
+def test_early_test_messages_wait_for_centres(spark, tmp_path):
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    _land(spark, src, "a", [(7, "test", 1, "1,0,0,1")])
+    relay.start_stream_kmeans(spark, src, out)
+    _land(spark, src, "b", [(i, "training", 2, f"{i},0,0") for i in (1, 50, 100)])
+    relay.start_stream_kmeans(spark, src, out)
+    rows = relay.assignments(spark, out).collect()
+    assert [(r.msg_id, round(r.distance, 6)) for r in rows] == [(7, round(2**0.5, 6))]
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, tmp_path):
+    spark.read.parquet(f"{sf_dir('odd')}/prose_lines.parquet").repartition(3).write.parquet(f"{tmp_path}/prose_lines.parquet")
+    whole = streams.prose_stream_word_count(spark, sf_dir("odd"))
+    parts = streams.prose_stream_word_count(spark, str(tmp_path))
+    assert sorted(map(tuple, parts.collect())) == sorted(map(tuple, whole.collect()))

@@ -1,5 +1,7 @@
 """EM topic models: planted topics, the mass laws, resuming a stopped fit."""
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -90,3 +92,34 @@ def test_topic_words_are_ranked_distributions(spark):
         assert [r.rank for r in rs] == list(range(1, len(rs) + 1))
         assert sum(r.weight for r in rs) == pytest.approx(1.0, rel=1e-9)
         assert all(a.weight >= b.weight for a, b in zip(rs, rs[1:]))
+
+
+def test_resume_after_a_crash_inside_a_round(spark, tmp_path):
+    edges, sizes = _planted(spark)
+    state = str(tmp_path / "state")
+    lda.fit_em(edges, sizes, 2, ["g"], max_iter=3, state_dir=state)
+    (mark,) = os.listdir(state)
+    # A round that was cut off: some files, but no success marker.
+    os.makedirs(f"{state}/{mark}/round-0004-0123/kind=docs")
+    resumed = lda.fit_em(edges, sizes, 2, ["g"], max_iter=6, state_dir=state)
+    fresh = lda.fit_em(edges, sizes, 2, ["g"], max_iter=6, state_dir=str(tmp_path / "other"))
+    a, b = (sorted(map(tuple, m.terms.collect())) for m in (resumed, fresh))
+    assert a == [pytest.approx(y, rel=1e-12) for y in b]
+    assert len([n for n in os.listdir(f"{tmp_path}/other/{mark}") if n.startswith("round-")]) == 1
+
+
+def test_state_of_other_input_is_not_used(spark, tmp_path):
+    edges, sizes = _planted(spark)
+    state = str(tmp_path / "state")
+    lda.fit_em(edges, sizes, 2, ["g"], max_iter=2, state_dir=state)
+    more = edges.withColumn("n", F.col("n") * 2)
+    model = lda.fit_em(more, sizes, 2, ["g"], max_iter=2, state_dir=state)
+    assert model.term_mass().agg(F.sum("mass")).first()[0] == pytest.approx(2 * 10 * 5 * 60)
+
+
+def test_report_lists_every_word_of_every_topic(spark):
+    d = sf_dir("sf0.001")
+    words = prose.prose_vocabulary(spark, d).count()
+    rows = topics.text_topic_report(spark, d).groupBy("topic").agg(
+        F.countDistinct("term").alias("n"), F.max("rank").alias("last")).collect()
+    assert [(r.n, r.last) for r in rows] == [(words, words)] * topics.TEXT_TOPICS
