@@ -10,7 +10,6 @@ that pass are inflated and returned.
 from __future__ import annotations
 
 import base64
-import hashlib
 import json
 import struct
 import uuid
@@ -46,10 +45,6 @@ _FIXED = struct.Struct("<4sIBBH2sHII")  # gzip header with one 8-byte extra fiel
 _READ = 1 << 16
 
 
-def payload_digest(payload: bytes) -> str:
-    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
-
-
 def _open(path: str) -> tuple[fs.FileSystem, str]:
     if "://" in path or path.startswith("file:"):
         return fs.FileSystem.from_uri("file://" + path[5:] if path.startswith("file:/") and not path.startswith("file://") else path)
@@ -66,13 +61,14 @@ def _member(data: bytes) -> bytes:
 
 
 def _record(row: dict, date: str) -> bytes:
-    """One WARC record; a revisit has the HTTP headers only."""
+    """One WARC record; a revisit has the HTTP headers only. The digest comes as SHA-1 in hex."""
+    digest = base64.b32encode(bytes.fromhex(row["payload_digest"])).decode()
     payload = row["payload"] or b""
     size = len(payload) if row["payload_bytes"] is None else row["payload_bytes"]
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
     block = http + (b"" if row["record_type"] == "revisit" else payload)
     lines = ["WARC/1.1", f"WARC-Type: {row['record_type']}", f"WARC-Record-ID: <{row['record_id']}>", f"WARC-Date: {date}",
-             "Content-Type: application/http; msgtype=response", f"WARC-Payload-Digest: sha1:{row['payload_digest']}"]
+             "Content-Type: application/http; msgtype=response", f"WARC-Payload-Digest: sha1:{digest}"]
     if row["target_uri"] is not None:
         lines.append("WARC-Target-URI: " + "".join(row["target_uri"].splitlines()))
     if row["refers_to"] is not None:
@@ -288,7 +284,7 @@ def register_warc(spark: SparkSession) -> None:
 
 
 def page_records(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
-    """WARC records of (page_id, url, html), each payload stored once.
+    """WARC records of (page_id, url, html) as the writer takes them, each payload stored once.
 
     Of pages with equal payloads of at least `min_bytes`, the one with the largest page_id is a
     response and the others revisit it. Smaller payloads are all stored. A null html is an empty
@@ -305,21 +301,13 @@ def page_records(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
         name(F.col("page_id")).alias("record_id"),
         F.when(again, "revisit").otherwise("response").alias("record_type"),
         F.col("url").alias("target_uri"),
-        base32(F.unhex("sha1")).alias("payload_digest"),
+        F.col("sha1").alias("payload_digest"),
         F.when(again, name(F.col("kept"))).alias("refers_to"),
         F.length("payload").cast("long").alias("payload_bytes"),
         F.when(~again, F.col("payload")).alias("payload"),
     )
 
 
-def base32(data) -> F.Column:
-    """Upper-case base32 of binary values whose length is a multiple of five bytes."""
-    bits = F.concat_ws("", F.transform(F.sequence(F.lit(1), F.length(data)), lambda k: F.lpad(
-        F.bin(F.conv(F.hex(F.substring(data, k, F.lit(1))), 16, 10).cast("long")), 8, "0")))
-    digits = F.transform(F.sequence(F.lit(1), F.length(bits), F.lit(5)), lambda k: F.conv(F.substring(bits, k, F.lit(5)), 2, 32))
-    return F.translate(F.concat_ws("", digits), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
-
-
 def archive_pages(pages: DataFrame, folder: str | None = None) -> DataFrame:
     """Write `pages` to WARC archives in `folder` (by default a new one below the session's
     checkpoint folder) and return the records read back."""
