@@ -7,7 +7,7 @@ their counts is added to the totals.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,19 +20,57 @@ from tablelearn.operators.totals import RunningTotals
 PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
+REMEMBERED_WORDS = 200_000
 KEYS = ["source", "lang", "tokenizer"]
 SCHEMA = "source string, lang string, tokenizer string, documents bigint, tokens bigint"
-_encoders: dict[str, object] = {}
 
 
-def _encoder(data: bytes, name: str):
-    """The tokenizer of a rank file, built once per Python worker."""
-    if name not in _encoders:
+class _OpenEnd(Exception):
+    """A word that ends in white space, which the next space may join."""
+
+
+class WordCounter(dict):
+    """Token counts of texts, from remembered counts of their words.
+
+    The split pattern always breaks before a space that follows a visible character, so a text's
+    tokens are those of its words, each with the space before it. Texts where white space meets a
+    space are encoded whole.
+    """
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: str) -> int:
+        if not word or word[-1].isspace():
+            raise _OpenEnd
+        n = len(self.encode(" " + word))
+        if len(word) <= 64 and len(self) < REMEMBERED_WORDS:
+            self[word] = n
+        return n
+
+    def count(self, text: str) -> int:
+        first, *rest = text.split(" ")
+        if first and not first[-1].isspace():
+            try:
+                return len(self.encode(first)) + sum(map(self.__getitem__, rest))
+            except _OpenEnd:
+                pass
+        return len(self.encode(text))
+
+
+_counters: dict[str, WordCounter] = {}
+
+
+def _counter(data: bytes, name: str) -> WordCounter:
+    """The counter for a rank file, built once per Python worker."""
+    if name not in _counters:
         import tiktoken
 
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, data.splitlines())}
-        _encoders[name] = tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return _encoders[name]
+        encoding = tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        _counters[name] = WordCounter(encoding.encode_ordinary)
+    return _counters[name]
 
 
 def count_tokens(docs: DataFrame, rank_file: str, tokenizer: str, text_col: str = "text") -> DataFrame:
@@ -45,9 +83,9 @@ def count_tokens(docs: DataFrame, rank_file: str, tokenizer: str, text_col: str
         held = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(held.value, tokenizer).encode_ordinary
+        counter = _counter(held.value, tokenizer)
         for batch in batches:
-            counts = [len(encode(t.as_py())) if t.is_valid else 0 for t in batch.column(3)]
+            counts = [counter.count(t.as_py()) if t.is_valid else 0 for t in batch.column(3)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:3], pa.array(counts, pa.int64())], ["doc_id", "source", "lang", "tokens"])
 
