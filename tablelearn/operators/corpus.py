@@ -7,7 +7,7 @@ depend on partitioning or task timing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelearn.operators.numbering import number_rows
@@ -90,3 +90,20 @@ def doc_term_vectors(
         F.coalesce(F.col("cells.term_id").cast("array<int>"), empty_ints).alias("term_ids"),
         F.coalesce(F.col("cells.n").cast("array<double>"), empty_doubles).alias("term_counts"),
     )
+
+
+def distinctive_terms(counts: DataFrame, n_documents: int, how_many: int, key: str = "path") -> DataFrame:
+    """(key, rank, term, n, n_docs, score): the terms that most set each document apart.
+
+    `counts` has (key, term, n), one row per document and term. The score is
+    n * ln((n_documents + 1) / (n_docs + 1)), n_docs being the documents that hold the term, so a
+    term found everywhere scores 0 and is left out. Equal scores rank by term. Spark keeps the best
+    `how_many` rows of each task before the shuffle, so a document with a huge vocabulary is never
+    sorted in one place.
+    """
+    spread = counts.groupBy("term").agg(F.count(F.lit(1)).alias("n_docs"))
+    scored = counts.join(spread, "term").withColumn(
+        "score", F.col("n") * F.log(F.lit(n_documents + 1.0) / (F.col("n_docs") + 1)))
+    best_first = Window.partitionBy(key).orderBy(F.desc("score"), F.asc("term"))
+    ranked = scored.where("score > 0").withColumn("rank", F.row_number().over(best_first))
+    return ranked.where(F.col("rank") <= how_many).select(key, "rank", "term", "n", "n_docs", "score")

@@ -13,7 +13,8 @@ _NAME = re.compile(r"batch-(\d{19})-[0-9a-f]{32}$")
 
 
 class RunningTotals:
-    """A table of sums by key in a folder, one complete version per committed batch.
+    """A table of sums, and of `largest` values, by key in a folder, one complete version per
+    committed batch.
 
     Committing a batch adds its changes to the latest totals and writes the result as a new
     version. A batch number that is already covered is skipped, so replaying a batch after a crash
@@ -21,12 +22,14 @@ class RunningTotals:
     alone, however many batches came before. Batch numbers must rise, with one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: list[str]):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: list[str],
+                 largest: tuple[str, ...] = ()):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.keys = keys
         self.schema = spark.createDataFrame([], schema).schema
-        self.sums = [c for c in self.schema.names if c not in keys]
+        self.largest = largest
+        self.sums = [c for c in self.schema.names if c not in keys and c not in largest]
         self._own: list[str] = []
 
     def _latest(self) -> tuple[int, str | None]:
@@ -54,7 +57,9 @@ class RunningTotals:
         if batch <= last:
             return False
         grouped = self.read().union(changes.select(self.schema.names)).groupBy(*self.keys)
-        totals = grouped.agg(*[F.sum(c).cast(self.schema[c].dataType).alias(c) for c in self.sums])
+        merged = [(F.max if c in self.largest else F.sum)(c).cast(self.schema[c].dataType).alias(c)
+                  for c in self.schema.names if c not in self.keys]
+        totals = grouped.agg(*merged).select(self.schema.names)
         some = F.array(*[F.col(c).cast("double") for c in self.sums])
         totals = totals.where(F.exists(some, lambda x: x != 0))
         self._own.append(write_stage_at(totals, f"{self.folder}/batch-{batch:019d}"))

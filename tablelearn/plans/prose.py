@@ -13,6 +13,7 @@ from tablelearn.operators import corpus, text
 from tablelearn.session import read_table
 from tablelearn.sources.lines import scan_files, scan_lines
 
+KEYWORDS = 10  # keywords listed for each document
 VOCABULARY_CAP = 5000  # the capped vocabulary for topic fits at scale keeps this many terms
 
 
@@ -114,14 +115,25 @@ def prose_term_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("doc_id", "line_no", F.col("pos").cast("int"), "term_id")
 
 
+def _path_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(path, term, n): occurrences of each topic-length word in each file."""
+    words = F.explode(text.kept_word_pieces(F.col("text"), text.TOPIC_MIN_LEN)).alias("term")
+    per_line = _lines(spark, data_dir).select("path", words)
+    return per_line.groupBy("path", "term").agg(F.count(F.lit(1)).alias("n"))
+
+
+def document_keyword_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(path, rank, term, n, n_docs, score): the ten words that most set each file apart from the
+    rest of the corpus. Files whose words all occur everywhere have no rows."""
+    n_documents = read_table(spark, data_dir, "prose_lines").select("path").distinct().count()
+    return corpus.distinctive_terms(_path_term_counts(spark, data_dir), n_documents, KEYWORDS)
+
+
 def _doc_term_counts(
     spark: SparkSession, data_dir: str, vocab: DataFrame, skip_first: bool = False
 ) -> DataFrame:
     """Counts per (path, term) first, then ids attached to that much smaller table."""
-    lines = _lines(spark, data_dir)
-    per_doc = lines.select(
-        "path", F.explode(text.kept_word_pieces(F.col("text"), text.TOPIC_MIN_LEN)).alias("term")
-    ).groupBy("path", "term").agg(F.count(F.lit(1)).alias("n"))
+    per_doc = _path_term_counts(spark, data_dir)
     docs = prose_document_index(spark, data_dir)
     ids = per_doc.join(docs, "path").join(vocab.select("term", "term_id"), "term")
     counts = ids.select("doc_id", "term_id", "n")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelearn.session import new_work_dir
-from tablelearn.streaming import relay, word_count
+from tablelearn.streaming import relay, traffic, word_count
 
 
 def prose_stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +34,10 @@ def relay_stream_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "relay-kmeans")
     relay.start_stream_kmeans(spark, data_dir, out)
     return relay.assignments(spark, out)
+
+
+def relay_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, messages, rejects and delays of the relay feed by hour, channel and client."""
+    out = new_work_dir(spark, "relay-traffic")
+    traffic.start_traffic(spark, data_dir, out)
+    return traffic.traffic(spark, out)

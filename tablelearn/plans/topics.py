@@ -66,6 +66,23 @@ def text_topic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_topic_words(spark, data_dir).orderBy("topic", "rank")
 
 
+def document_topic_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(path, topic, n_tokens, mass, share, is_main): how much of each file belongs to each of the
+    4 prose topics. mass is the expected number of the file's words that come from the topic. A
+    file without topic words keeps its 4 rows, with mass 0 and no share or main topic."""
+    model = _text_model(spark, data_dir, prose.prose_vocabulary(spark, data_dir))
+    masses = F.array(*[F.coalesce(c, F.lit(0.0)) for c in model.topic_cols()])
+    fitted = model.docs.select(F.col("doc").alias("doc_id"), *model.topic_cols())
+    per_doc = prose.prose_document_index(spark, data_dir).join(fitted, "doc_id", "left").select(
+        "path", masses.alias("masses"))
+    total = F.aggregate("masses", F.lit(0.0), lambda a, b: a + b)
+    per_doc = per_doc.withColumn("n_tokens", F.round(total).cast("long")).withColumn(
+        "main", F.array_position("masses", F.array_max("masses")) - 1)  # ties: the lowest topic
+    return per_doc.select("path", "n_tokens", "main", F.posexplode("masses").alias("topic", "mass")).select(
+        "path", "topic", "n_tokens", "mass", F.try_divide("mass", "n_tokens").alias("share"),
+        ((F.col("n_tokens") > 0) & (F.col("topic") == F.col("main"))).alias("is_main"))
+
+
 def _count_model(spark: SparkSession, data_dir: str) -> tuple[lda.TopicModel, DataFrame]:
     parsed = number_documents(parse_count_lines(read_table(spark, data_dir, "count_lines")).valid)
     edges = parsed.select(

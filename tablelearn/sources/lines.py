@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablelearn.operators.joins import join_small
 from tablelearn.operators.text import distinct_lines
+from tablelearn.session import cut_lineage
 
 # Lines of one file are first joined in blocks of this many consecutive line numbers, in
 # parallel; only the block strings of a file are then put together. A file holding a large share
@@ -44,16 +46,23 @@ def scan_files(lines: DataFrame) -> DataFrame:
 
 
 def read_text_files(spark: SparkSession, glob: str) -> DataFrame:
-    """(path, line_no, text) from text files on disk matching `glob`.
+    """(path, line_no, text) from text files on disk matching `glob`, numbered from 1 in each file.
 
-    Each file is read whole (as the topic jobs treat one file as one document), split on line
-    feeds and numbered from 1. A trailing line feed does not make an extra empty line; a
-    zero-byte file gives no rows.
+    A line ends at a line feed, a carriage return, or both together; the last one needs no end.
+    Blank lines are kept and a file without a byte gives no rows. Large files are read in splits by
+    many tasks: each line is numbered within its split, and the lines of the splits before it are
+    added. The lines are written once to the checkpoint folder, so their numbers can't change if
+    the files are split differently when a task runs again.
     """
-    files = spark.read.text(glob, wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value").alias("body")
-    )
-    body = F.regexp_replace("body", "\n$", "")
-    return files.select(
-        "path", F.posexplode(F.split(body, "\n", -1)).alias("line_no", "text")
-    ).withColumn("line_no", F.col("line_no").cast("long") + F.lit(1))
+    lines = cut_lineage(spark.read.text(glob).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),  # rises along the lines of a split
+        F.col("value").alias("text"),
+    ))
+    splits = lines.groupBy("path", "split").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1
+    offsets = cut_lineage(splits.select("path", "split", offset.alias("offset")))
+    return join_small(lines, offsets, ["path", "split"], row_bytes=256).select(
+        "path", (F.col("place") + F.col("offset")).alias("line_no"), "text")

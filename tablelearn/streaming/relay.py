@@ -55,6 +55,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     return messages.select(
         "msg_id",
         "channel",
+        "client_no",
         F.when(is_test, F.get(values, 0)).alias("label"),
         at(0, 1).alias("x1"),
         at(1, 2).alias("x2"),

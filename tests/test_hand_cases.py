@@ -102,3 +102,21 @@ def test_text_files_from_disk(spark, tmp_path):
     got = line_sources.read_text_files(spark, str(tmp_path / "*.txt"))
     rows = sorted((r.path.rsplit("/", 1)[-1], r.line_no, r.text) for r in got.collect())
     assert rows == [("a.txt", 1, "one"), ("a.txt", 2, ""), ("a.txt", 3, "two"), ("b.txt", 1, "three")]
+
+
+def test_large_text_file_is_numbered_across_splits(spark, tmp_path):
+    lines = [f"line {n}" * (n % 7) for n in range(5000)]
+    (tmp_path / "big.txt").write_bytes("\r\n".join(lines).encode())
+    (tmp_path / "ends.txt").write_bytes(b"a\rb\r\n\nc \n")
+    (tmp_path / "none.txt").write_bytes(b"")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        assert spark.read.text(str(tmp_path / "big.txt")).rdd.getNumPartitions() > 5
+        got = line_sources.read_text_files(spark, str(tmp_path / "*.txt")).orderBy("path", "line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    by_file = {}
+    for r in got:
+        by_file.setdefault(r.path.rsplit("/", 1)[-1], []).append((r.line_no, r.text))
+    assert by_file == {"big.txt": list(enumerate(lines, 1)), "ends.txt": list(enumerate(["a", "b", "", "c "], 1))}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.plans import prose, streams
 from tablelearn.plans.reference_sql import reference_sql
-from tablelearn.streaming import relay, word_count
+from tablelearn.streaming import relay, traffic, word_count
 
 from .conftest import duckdb_raw_rows, sf_dir
 
@@ -135,3 +135,21 @@ def test_streams_read_a_table_stored_as_a_folder(spark, tmp_path):
     whole = streams.prose_stream_word_count(spark, sf_dir("odd"))
     parts = streams.prose_stream_word_count(spark, str(tmp_path))
     assert sorted(map(tuple, parts.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_relay_traffic_matches_sql_after_a_restart(spark, tmp_path):
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    _split_table(spark, sf_dir("odd"), "relay_messages", src, 4, "payload")
+    late = sorted(os.listdir(src))[2:]
+    os.makedirs(tmp_path / "late")
+    for name in late:
+        shutil.move(f"{src}/{name}", tmp_path / "late" / name)
+    traffic.start_traffic(spark, src, out, max_files=1)
+    for name in late:
+        shutil.move(tmp_path / "late" / name, f"{src}/{name}")
+    traffic.start_traffic(spark, src, out, max_files=1)
+    got = traffic.traffic(spark, out)
+    cols, expected = duckdb_raw_rows(reference_sql("relay_traffic_report"), sf_dir("odd"), ["relay_messages"])
+    assert got.columns == cols
+    plain = lambda rows: sorted((str(r[0])[:19], *r[1:6], round(r[6], 6), round(r[7], 6)) for r in rows)
+    assert plain(got.collect()) == plain(expected)
