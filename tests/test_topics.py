@@ -123,3 +123,24 @@ def test_report_lists_every_word_of_every_topic(spark):
     rows = topics.text_topic_report(spark, d).groupBy("topic").agg(
         F.countDistinct("term").alias("n"), F.max("rank").alias("last")).collect()
     assert [(r.n, r.last) for r in rows] == [(words, words)] * topics.TEXT_TOPICS
+
+
+def test_document_topics_cover_every_document(spark):
+    d = sf_dir("odd")
+    tokens = {}
+    for r in prose.topic_tokens(spark, d).groupBy("path").count().collect():
+        tokens[r.path] = r["count"]
+    by_path = {}
+    for r in topics.document_topic_report(spark, d).collect():
+        by_path.setdefault(r.path, []).append(r)
+    assert set(by_path) == {r.path for r in prose.prose_document_index(spark, d).collect()}
+    for path, rows in by_path.items():
+        n = tokens.get(path, 0)
+        rows.sort(key=lambda r: r.topic)
+        assert [r.topic for r in rows] == [0, 1, 2, 3] and {r.n_tokens for r in rows} == {n}
+        assert sum(r.mass for r in rows) == pytest.approx(n, rel=1e-6)
+        if n:
+            assert sum(r.share for r in rows) == pytest.approx(1, rel=1e-6)
+            assert [r.topic for r in rows if r.is_main] == [max(rows, key=lambda r: (r.mass, -r.topic)).topic]
+        else:
+            assert all(r.mass == 0 and r.share is None and not r.is_main for r in rows)
