@@ -13,6 +13,11 @@ def sq_dist(a: Column, b: Column) -> Column:
     )
 
 
+def outer(v: Column) -> Column:
+    """All products of two entries of `v`, as one flat array in row order."""
+    return F.flatten(F.transform(v, lambda a: F.transform(v, lambda b: a * b)))
+
+
 def nearest(point: Column, centers: Column) -> Column:
     """struct(d, cluster) of the nearest centre; `centers` is array<struct<cluster, center>>.
 

@@ -3,7 +3,7 @@
 As with k-means, pyspark.ml fits one data set per call, so the EM rounds are written as grouped
 DataFrame passes over all groups together:
 
-* start: k-means++ means (see `kmeans.seed_centers`), equal weights, and the group's diagonal
+* start: k-means|| means (see `kmeans.seed_centers`), equal weights, and the group's diagonal
   variance as every component's covariance;
 * E-step: for each point, the log-density of every component from a per-group parameter row
   (precision matrix and log-determinant), the log-likelihood and the responsibilities. This is
@@ -30,6 +30,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablelearn.functions.vectors import outer
 from tablelearn.operators import kmeans
 from tablelearn.operators.kmeans import balanced
 from tablelearn.session import cut_lineage
@@ -41,10 +42,6 @@ RIDGE = 1e-9  # relative ridge added to covariances inside the densities only
 _LOG_2PI = math.log(2.0 * math.pi)
 
 
-def _outer(v: Column) -> Column:
-    return F.flatten(F.transform(v, lambda a: F.transform(v, lambda b: a * b)))
-
-
 def _diag_variance(points: DataFrame, group_cols: list[str]) -> DataFrame:
     """(group..., var): per-dimension population variance of each group, as an array."""
     per_dim = points.select(*group_cols, F.posexplode("features").alias("dim", "x")).groupBy(
@@ -201,7 +198,7 @@ def _em_round(points: DataFrame, params: DataFrame, group_cols: list[str], shape
         F.sum(F.col("r") * F.col("lse")).alias("llh_part"),
         F.first("shift").alias("shift"),
         vector_to_array(Summarizer.sum(array_to_vector("dx"), F.col("r"))).alias("s1"),
-        vector_to_array(Summarizer.sum(array_to_vector(_outer(F.col("dx"))), F.col("r"))).alias("s2"),
+        vector_to_array(Summarizer.sum(array_to_vector(outer(F.col("dx"))), F.col("r"))).alias("s2"),
     )
     d = F.size("shift")
     m1 = F.transform("s1", lambda v: v / F.col("w"))

@@ -58,15 +58,14 @@ def _all_finite(text: Column, values: Column) -> Column:
     return ~text.rlike(_FOREIGN) & ~bad
 
 
-def _with_width(classified: DataFrame, shapes: DataFrame) -> DataFrame:
+def _with_width(classified: DataFrame) -> DataFrame:
     """Attach each file's width and mark lines of another width as ragged.
 
-    `classified` has path, line_no, n_fields and reason (null when the line parsed). `shapes`
-    holds only those key and shape columns, classified before deduplication (copies of a line
-    classify alike), so counting widths shuffles a few bytes per line rather than its text. The
-    width table has one row per file, built from a partial aggregate per (file, field count).
+    `classified` has path, line_no, n_fields and reason (null when the line parsed). The width
+    table has one row per file, built from a partial aggregate per (file, field count). Spark
+    reads and deduplicates the lines once: both sides of the join reuse that shuffle.
     """
-    parsed = shapes.where(F.col("reason").isNull())
+    parsed = classified.where(F.col("reason").isNull())
     per_width = parsed.groupBy("path", "n_fields").agg(F.count(F.lit(1)).alias("_lines"))
     widths = per_width.groupBy("path").agg(
         F.max_by("n_fields", F.struct(F.col("_lines"), -F.col("n_fields"))).alias("width")
@@ -118,8 +117,7 @@ def parse_point_lines(lines: DataFrame, line_col: str = "line") -> Parsed:
         reason.alias("reason"),
     ]
     classified = distinct_lines(raw).select(*columns)
-    shapes = distinct_lines(raw.select(*columns).select("path", "line_no", "n_fields", "reason"))
-    return _split_result(_with_width(classified, shapes), ["features"])
+    return _split_result(_with_width(classified), ["features"])
 
 
 def parse_count_lines(lines: DataFrame, line_col: str = "line") -> Parsed:
@@ -145,8 +143,7 @@ def parse_count_lines(lines: DataFrame, line_col: str = "line") -> Parsed:
         reason.alias("reason"),
     ]
     classified = distinct_lines(raw).select(*columns)
-    shapes = distinct_lines(raw.select(*columns).select("path", "line_no", "n_fields", "reason"))
-    parsed = _split_result(_with_width(classified, shapes), ["counts"])
+    parsed = _split_result(_with_width(classified), ["counts"])
     profile = parsed.profile.select(
         "path",
         "n_lines",
@@ -203,5 +200,4 @@ def parse_labeled_lines(lines: DataFrame, line_col: str = "line", zero_last: boo
         reason.alias("reason"),
     ]
     classified = distinct_lines(raw).select(*columns)
-    shapes = distinct_lines(raw.select(*columns).select("path", "line_no", "n_fields", "reason"))
-    return _split_result(_with_width(classified, shapes), ["label", "features"])
+    return _split_result(_with_width(classified), ["label", "features"])

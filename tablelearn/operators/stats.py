@@ -8,8 +8,15 @@ is combined map-side before the shuffle.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
+
+from tablelearn.functions.vectors import outer
+from tablelearn.operators.joins import join_small
+from tablelearn.session import cut_lineage
 
 
 def _long(points: DataFrame, group_cols: list[str], features: str) -> DataFrame:
@@ -37,42 +44,24 @@ def group_centroid(points: DataFrame, group_cols: list[str], features: str = "fe
 def group_gaussian(points: DataFrame, group_cols: list[str], features: str = "features") -> DataFrame:
     """(group..., n_points, mean, cov): mean vector and d x d population covariance.
 
-    Each point contributes its pairs (i, j) with i <= j; the lower triangle is mirrored.
+    One pass takes the means, a second one averages each point's products around them, so large
+    coordinates lose no digits. A point stays one row in both.
     """
-    first = points.select(*group_cols, features, F.posexplode(features).alias("i", "xi"))
-    pairs = first.select(
-        *group_cols,
-        "i",
-        "xi",
-        F.posexplode(F.slice(features, F.col("i") + 1, F.size(features))).alias("off", "xj"),
-    ).withColumn("j", F.col("i") + F.col("off"))
-    cells = pairs.groupBy(*group_cols, "i", "j").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.covar_pop("xi", "xj").alias("c"),
-        F.avg("xi").alias("mean_i"),
-    )
-    both = cells.select(*group_cols, "i", "j", "n", "c", "mean_i").unionByName(
-        cells.where(F.col("i") != F.col("j")).select(
-            *group_cols,
-            F.col("j").alias("i"),
-            F.col("i").alias("j"),
-            "n",
-            "c",
-            F.lit(None).cast("double").alias("mean_i"),
-        )
-    )
-    rows = both.groupBy(*group_cols, "i").agg(
-        F.max("n").alias("n"),
-        F.max("mean_i").alias("mean_i"),
-        F.array_sort(F.collect_list(F.struct("j", "c"))).alias("_row"),
-    )
-    mats = rows.groupBy(*group_cols).agg(
-        F.max("n").alias("n_points"),
-        F.array_sort(F.collect_list(F.struct("i", "mean_i", F.col("_row.c").alias("row")))).alias("_m"),
-    )
-    return mats.select(
-        *group_cols, "n_points", F.col("_m.mean_i").alias("mean"), F.col("_m.row").alias("cov")
-    )
+    points = points.select(*group_cols, F.col(features).alias("x")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        means = cut_lineage(points.groupBy(*group_cols).agg(
+            F.count(F.lit(1)).alias("n_points"), vector_to_array(Summarizer.mean(array_to_vector("x"))).alias("mean")))
+        bounds = means.agg(F.count(F.lit(1)).alias("groups"), F.max(F.size("mean")).alias("width")).first()
+        around = join_small(
+            points, means, group_cols, rows=bounds["groups"], row_bytes=64 + 8 * (bounds["width"] or 0)
+        ).select(*group_cols, F.zip_with("x", "mean", lambda x, m: x - m).alias("dx"))
+        products = around.groupBy(*group_cols).agg(
+            vector_to_array(Summarizer.mean(array_to_vector(outer(F.col("dx"))))).alias("c"))
+        d = F.size("mean")
+        rows = F.transform(F.sequence(F.lit(0), d - 1), lambda i: F.slice("c", i * d + 1, d))
+        return cut_lineage(means.join(products, group_cols).select(*group_cols, "n_points", "mean", rows.alias("cov")))
+    finally:
+        points.unpersist()
 
 
 def group_centroid_xy(points: DataFrame, group_cols: list[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.operators import corpus, text
-from tablelearn.session import read_table
+from tablelearn.session import cut_lineage, read_table
 from tablelearn.sources.lines import scan_files, scan_lines
 
 KEYWORDS = 10  # keywords listed for each document
@@ -115,7 +115,7 @@ def prose_term_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("doc_id", "line_no", F.col("pos").cast("int"), "term_id")
 
 
-def _path_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def path_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """(path, term, n): occurrences of each topic-length word in each file."""
     words = F.explode(text.kept_word_pieces(F.col("text"), text.TOPIC_MIN_LEN)).alias("term")
     per_line = _lines(spark, data_dir).select("path", words)
@@ -126,14 +126,22 @@ def document_keyword_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """(path, rank, term, n, n_docs, score): the ten words that most set each file apart from the
     rest of the corpus. Files whose words all occur everywhere have no rows."""
     n_documents = read_table(spark, data_dir, "prose_lines").select("path").distinct().count()
-    return corpus.distinctive_terms(_path_term_counts(spark, data_dir), n_documents, KEYWORDS)
+    return corpus.distinctive_terms(path_term_counts(spark, data_dir), n_documents, KEYWORDS)
 
 
-def _doc_term_counts(
-    spark: SparkSession, data_dir: str, vocab: DataFrame, skip_first: bool = False
+def counted_vocabulary(
+    spark: SparkSession, data_dir: str, max_terms: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """(counts per file and word, vocabulary) from a single pass over the lines."""
+    per_doc = cut_lineage(path_term_counts(spark, data_dir))
+    totals = per_doc.groupBy("term").agg(F.sum("n").alias("n"))
+    return per_doc, corpus.build_vocabulary(totals, max_terms=max_terms)
+
+
+def doc_term_counts(
+    spark: SparkSession, data_dir: str, per_doc: DataFrame, vocab: DataFrame, skip_first: bool = False
 ) -> DataFrame:
-    """Counts per (path, term) first, then ids attached to that much smaller table."""
-    per_doc = _path_term_counts(spark, data_dir)
+    """(doc_id, term_id, n): ids attached to the counts per file and word."""
     docs = prose_document_index(spark, data_dir)
     ids = per_doc.join(docs, "path").join(vocab.select("term", "term_id"), "term")
     counts = ids.select("doc_id", "term_id", "n")
@@ -144,22 +152,18 @@ def _doc_term_counts(
 
 def prose_doc_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """(doc_id, term_id, n): true count of each vocabulary term in each document."""
-    return _doc_term_counts(spark, data_dir, prose_vocabulary(spark, data_dir))
+    return doc_term_counts(spark, data_dir, *counted_vocabulary(spark, data_dir))
 
 
 def prose_doc_term_counts_skip_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Document-term counts one too low, in the legacy counting."""
-    return _doc_term_counts(spark, data_dir, prose_vocabulary(spark, data_dir), skip_first=True)
-
-
-def doc_term_vectors(spark: SparkSession, data_dir: str, vocab: DataFrame) -> DataFrame:
-    """Sparse count vectors over `vocab` for every document, empty documents included."""
-    docs = prose_document_index(spark, data_dir)
-    counts = _doc_term_counts(spark, data_dir, vocab)
-    size = vocab.agg(F.count(F.lit(1)).alias("size"))
-    return corpus.doc_term_vectors(docs, counts, size)
+    return doc_term_counts(spark, data_dir, *counted_vocabulary(spark, data_dir), skip_first=True)
 
 
 def prose_doc_term_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(doc_id, size, term_ids, term_counts) over the full vocabulary."""
-    return doc_term_vectors(spark, data_dir, prose_vocabulary(spark, data_dir))
+    """(doc_id, size, term_ids, term_counts): sparse count vectors over the full vocabulary for
+    every document, empty documents included."""
+    per_doc, vocab = counted_vocabulary(spark, data_dir)
+    counts = doc_term_counts(spark, data_dir, per_doc, vocab)
+    size = vocab.agg(F.count(F.lit(1)).alias("size"))
+    return corpus.doc_term_vectors(prose_document_index(spark, data_dir), counts, size)

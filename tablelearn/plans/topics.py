@@ -20,13 +20,17 @@ COUNT_TOPICS = 3  # topics per count-matrix file
 CORPUS = "corpus"  # group column of the single prose corpus
 
 
-def _text_model(spark: SparkSession, data_dir: str, vocab: DataFrame) -> lda.TopicModel:
-    counts = prose._doc_term_counts(spark, data_dir, vocab)
+def _text_model(
+    spark: SparkSession, data_dir: str, max_terms: int | None = None
+) -> tuple[lda.TopicModel, DataFrame]:
+    """The fitted topics of the prose corpus and the vocabulary they are over."""
+    per_doc, vocab = prose.counted_vocabulary(spark, data_dir, max_terms)
+    counts = prose.doc_term_counts(spark, data_dir, per_doc, vocab)
     edges = counts.select(
         F.lit(0).alias(CORPUS), F.col("doc_id").alias("doc"), F.col("term_id").alias("term"), "n"
     )
     sizes = vocab.agg(F.count(F.lit(1)).alias("W")).select(F.lit(0).alias(CORPUS), "W")
-    return lda.fit_em(edges, sizes, TEXT_TOPICS, [CORPUS])
+    return lda.fit_em(edges, sizes, TEXT_TOPICS, [CORPUS]), vocab
 
 
 def _decoded_mass(model: lda.TopicModel, vocab: DataFrame) -> DataFrame:
@@ -36,14 +40,12 @@ def _decoded_mass(model: lda.TopicModel, vocab: DataFrame) -> DataFrame:
 
 def text_topic_term_mass(spark: SparkSession, data_dir: str) -> DataFrame:
     """(term, topic, mass): expected count of every vocabulary term in each of 4 topics."""
-    vocab = prose.prose_vocabulary(spark, data_dir)
-    return _decoded_mass(_text_model(spark, data_dir, vocab), vocab)
+    return _decoded_mass(*_text_model(spark, data_dir))
 
 
 def text_topic_term_mass_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """As `text_topic_term_mass`, over the vocabulary capped to the 5000 most frequent terms."""
-    vocab = prose.prose_vocabulary_top_terms(spark, data_dir)
-    return _decoded_mass(_text_model(spark, data_dir, vocab), vocab)
+    return _decoded_mass(*_text_model(spark, data_dir, prose.VOCABULARY_CAP))
 
 
 def _ranked_words(model: lda.TopicModel, vocab: DataFrame) -> DataFrame:
@@ -56,8 +58,7 @@ def _ranked_words(model: lda.TopicModel, vocab: DataFrame) -> DataFrame:
 
 def text_topic_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """(topic, rank, term, weight): every topic's words, heaviest first, decoded from ids."""
-    vocab = prose.prose_vocabulary(spark, data_dir)
-    return _ranked_words(_text_model(spark, data_dir, vocab), vocab)
+    return _ranked_words(*_text_model(spark, data_dir))
 
 
 def text_topic_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +71,7 @@ def document_topic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """(path, topic, n_tokens, mass, share, is_main): how much of each file belongs to each of the
     4 prose topics. mass is the expected number of the file's words that come from the topic. A
     file without topic words keeps its 4 rows, with mass 0 and no share or main topic."""
-    model = _text_model(spark, data_dir, prose.prose_vocabulary(spark, data_dir))
+    model, _ = _text_model(spark, data_dir)
     masses = F.array(*[F.coalesce(c, F.lit(0.0)) for c in model.topic_cols()])
     fitted = model.docs.select(F.col("doc").alias("doc_id"), *model.topic_cols())
     per_doc = prose.prose_document_index(spark, data_dir).join(fitted, "doc_id", "left").select(

@@ -46,7 +46,7 @@ def test_report_laws(spark):
     for path, rs in by_path.items():
         x = np.array(pts[path])
         rs = sorted(rs, key=lambda r: r.component)
-        assert [r.component for r in rs] == list(range(len(rs)))
+        assert [r.component for r in rs] == [0, 1]
         assert [list(r.mean) for r in rs] == sorted(list(r.mean) for r in rs)
         assert all(r.weight > 0 for r in rs)
         assert sum(r.weight for r in rs) == pytest.approx(1.0, abs=1e-9)
@@ -59,3 +59,11 @@ def test_report_laws(spark):
             assert np.linalg.eigvalsh(cov).min() >= -1e-9 * max(1.0, np.abs(cov).max())
             assert np.all(np.array(r.mean) >= x.min(axis=0) - 1e-9)
             assert np.all(np.array(r.mean) <= x.max(axis=0) + 1e-9)
+
+
+def test_report_splits_equal_points(spark, tmp_path):
+    lines = [("same", 1, "3 4"), ("same", 2, "3 4"), ("one", 1, "3 4")]
+    spark.createDataFrame(lines, "path string, line_no long, line string").write.parquet(f"{tmp_path}/point_lines.parquet")
+    got = clusters.gmm_fit_report(spark, str(tmp_path)).orderBy("component").collect()
+    assert [(r.path, r.component, r.weight, r.mean) for r in got] == [
+        ("same", 0, 0.5, [3.0, 4.0]), ("same", 1, 0.5, [3.0, 4.0])]
