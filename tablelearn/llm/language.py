@@ -98,8 +98,8 @@ def identify_languages(
     """(id, lang_pred, score, languages) of every document.
 
     `languages` lists (lang, share) of the languages found in the whole text, largest first;
-    `lang_pred` is the first of them and `score` its share. A text that is null, has no letter, is
-    shorter than three bytes, or meets a model without languages is `und` with score 0.
+    `lang_pred` is the first of them and `score` its share. A text that is null, has no letter, or
+    meets a model without languages is `und` with score 0.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     found_type = pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())]))
@@ -110,7 +110,10 @@ def identify_languages(
                 part = batch.slice(a, b - a)
                 found: list[list[dict]] = []
                 for text, has_letter in zip(part.column(1), part.column(2)):
-                    counts = triplet_counts(text.as_py(), BITS) if has_letter.as_py() else np.zeros(1)
+                    data = text.as_py()
+                    if data and len(data) < 3:
+                        data = b" %b " % data  # as a word between spaces, it has a triplet
+                    counts = triplet_counts(data, BITS) if has_letter.as_py() else np.zeros(1)
                     if not model.languages or not counts.any():
                         found.append([])
                         continue

@@ -76,8 +76,8 @@ def test_languages_and_mixtures(spark):
     text = lambda lang, n: " ".join(word[lang]() for _ in range(n))
     known = spark.createDataFrame([(i, text(lang, 60), lang) for i in range(20) for lang in word], "doc_id long, text string, lang string")
     model = language.fit_languages(known.selectExpr("doc_id id", "lang label", "cast(text as binary) text"))
-    rows = [(1, text("aa", 50)), (2, text("bb", 50)), (3, text("aa", 60) + " " + text("bb", 30)), (4, None), (5, "12 ... 34"), (6, "")]
+    rows = [(1, text("aa", 50)), (2, text("bb", 50)), (3, text("aa", 60) + " " + text("bb", 30)), (4, None), (5, "12 ... 34"), (6, ""), (7, "c"), (8, "zy")]
     got = {r.doc_id: r for r in language.identify_languages(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
-    assert [got[i].lang_pred for i in range(1, 7)] == ["aa", "bb", "aa", "und", "und", "und"]
+    assert [got[i].lang_pred for i in range(1, 9)] == ["aa", "bb", "aa", "und", "und", "und", "aa", "bb"]
     assert [len(got[i].languages) for i in range(1, 7)] == [1, 1, 2, 0, 0, 0]
     assert got[3].score == pytest.approx(2 / 3, abs=0.03)
