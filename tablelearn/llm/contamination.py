@@ -1,9 +1,10 @@
 """Benchmark items that leaked into training documents.
 
-Word triples of the test items are seeds. How many documents hold each seed is counted over the
-whole corpus, and every item keeps the rarer half of its seeds. Where a document holds such a seed,
-the words around it are aligned with the item by the Smith-Waterman algorithm, which scores edited
-and paraphrased copies as well as exact ones.
+Documents are aligned with items by the Smith-Waterman algorithm, which scores edited and
+paraphrased copies as well as exact ones. Most pairs needn't be aligned: a copy that scores enough
+must hold a certain number of the item's words close together, so even of its rarest words it holds
+some. How often each word occurs is counted over the whole corpus, and only places with enough of
+an item's rare words are aligned. No copy that scores enough is passed over.
 """
 
 from __future__ import annotations
@@ -16,67 +17,76 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelearn.llm.words import PUNCTUATION, hash_words, row_blocks, shingle_hashes
+from tablelearn.llm.words import PUNCTUATION, hash_words, row_blocks
 
-SEED_WORDS = 3
+MIN_WORDS = 3
 ITEMS_PER_PASS = 20_000  # items held in memory at once; more items take more passes
 MATCH, MISMATCH, GAP = 2, -1, -1
 _FILTER_BITS = 20
+_HITS = 1 << 20  # word hits looked at together
+_CELLS = 1 << 17  # words of text aligned together
 
 
 @dataclass(frozen=True)
 class Seeds:
-    values: np.ndarray  # sorted distinct seed hashes
-    starts: np.ndarray  # postings of each seed, one more than values
+    values: np.ndarray  # sorted distinct word hashes
+    starts: np.ndarray  # postings of each word, one more than values
     items: np.ndarray
-    offsets: np.ndarray  # word position of the seed in the item
     seen: np.ndarray  # flags by the leading bits of a hash, to pass over most words quickly
 
     @staticmethod
-    def build(values: np.ndarray, items: np.ndarray, offsets: np.ndarray) -> Seeds:
-        order = np.lexsort((offsets, items, values))
-        distinct, starts = np.unique(values[order], return_index=True)
+    def build(hashes: np.ndarray, items: np.ndarray) -> Seeds:
+        order = np.lexsort((items, hashes))
+        hashes, items = hashes[order], items[order]
+        new = np.ones(len(order), bool)
+        new[1:] = (hashes[1:] != hashes[:-1]) | (items[1:] != items[:-1])
+        hashes, items = hashes[new], items[new]
+        distinct, starts = np.unique(hashes, return_index=True)
         seen = np.zeros(1 << _FILTER_BITS, bool)
         seen[distinct >> np.uint64(64 - _FILTER_BITS)] = True
-        return Seeds(distinct, np.append(starts, len(order)), items[order], offsets[order], seen)
+        return Seeds(distinct, np.append(starts, len(hashes)), items, seen)
 
     def hits(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(position, seed number) of every seed in a run of word hashes."""
-        grams = shingle_hashes(hashes, SEED_WORDS)
-        at = np.flatnonzero(self.seen[grams >> np.uint64(64 - _FILTER_BITS)])
-        found = np.minimum(np.searchsorted(self.values, grams[at]), max(0, len(self.values) - 1))
-        exact = self.values[found] == grams[at] if len(self.values) else np.zeros(0, bool)
+        at = np.flatnonzero(self.seen[hashes >> np.uint64(64 - _FILTER_BITS)])
+        found = np.minimum(np.searchsorted(self.values, hashes[at]), max(0, len(self.values) - 1))
+        exact = self.values[found] == hashes[at] if len(self.values) else np.zeros(0, bool)
         return at[exact], found[exact]
 
 
-def align(item: np.ndarray, words: np.ndarray) -> tuple[float, int]:
-    """(score, last word) of the best local alignment of an item with a run of words; the score is
-    1 if the whole item occurs unchanged."""
-    steps = np.arange(len(words) + 1) * -GAP
-    row = np.zeros(len(words) + 1)
-    best, end = 0.0, 0
-    for word in item:
+def align(items: list[np.ndarray], runs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """(points, last word) of the best local alignment of each item with its run of words; an item
+    that occurs unchanged has MATCH points a word."""
+    each = np.arange(len(runs))
+    wanted = np.ones((len(items), max(map(len, items))), np.uint64)  # the paddings, 1 and 0, never match
+    words = np.zeros((len(runs), max(map(len, runs))), np.uint64)
+    for k in each:
+        wanted[k, : len(items[k])] = items[k]
+        words[k, : len(runs[k])] = runs[k]
+    steps = np.arange(words.shape[1] + 1, dtype=np.int32) * np.int32(-GAP)
+    row = np.zeros((len(runs), len(steps)), np.int32)
+    best, end = np.zeros(len(runs), np.int32), np.zeros(len(runs), np.int64)
+    for word in wanted.T:
         new = np.zeros_like(row)
-        np.maximum(row[:-1] + np.where(words == word, MATCH, MISMATCH), row[1:] + GAP, out=new[1:])
+        gain = np.where(words == word[:, None], np.int32(MATCH), np.int32(MISMATCH))
+        np.maximum(row[:, :-1] + gain, row[:, 1:] + np.int32(GAP), out=new[:, 1:])
         np.maximum(new, 0, out=new)
-        row = np.maximum.accumulate(new + steps) - steps
-        top = int(row.argmax())
-        if row[top] > best:
-            best, end = float(row[top]), top
-    return best / (MATCH * max(1, len(item))), end - 1
+        row = np.maximum.accumulate(new + steps, axis=1) - steps
+        top = row.argmax(axis=1)
+        better = row[each, top] > best
+        best[better], end[better] = row[each, top][better], top[better]
+    return best, end - 1
 
 
-def _seed_frequencies(texts: DataFrame, seeds: Seeds) -> np.ndarray:
-    """In how many documents each seed occurs."""
+def _word_counts(texts: DataFrame, seeds: Seeds) -> np.ndarray:
+    """How often each seed occurs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros(len(seeds.values), np.int64)
         for batch in batches:
             for a, b in row_blocks(batch.column("text")):
-                hashes, bounds, _, _ = hash_words(batch.column("text").slice(a, b - a).to_pylist(), PUNCTUATION)
-                at, seed = seeds.hits(hashes)
-                row = np.searchsorted(bounds, at, "right") - 1
-                held += np.bincount(np.unique(row * len(held) + seed) % len(held), minlength=len(held))
+                hashes, _, _, _ = hash_words(batch.column("text").slice(a, b - a).to_pylist(), PUNCTUATION)
+                held += np.bincount(seeds.hits(hashes)[1], minlength=len(held))
         some = np.flatnonzero(held)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(held[some])], ["seed", "n"])
 
@@ -86,17 +96,87 @@ def _seed_frequencies(texts: DataFrame, seeds: Seeds) -> np.ndarray:
     return out
 
 
-def _windows(at: np.ndarray, offset: np.ndarray, length: int) -> list[tuple[int, int]]:
-    """Word ranges that would hold the item around each hit, overlapping ones merged."""
-    margin = length // 4 + 2
-    out: list[list[int]] = []
-    for start in np.sort(at - offset - margin).tolist():
-        stop = start + length + 2 * margin
-        if out and start <= out[-1][1]:
-            out[-1][1] = stop
-        else:
-            out.append([start, stop])
-    return [(a, b) for a, b in out]
+@dataclass(frozen=True)
+class Search:
+    """What to look for: a copy of item i with goal[i] points spans at most span[i] words of a text,
+    and at least least[i] of them are seeds of the item."""
+
+    words: list[np.ndarray]
+    seeds: Seeds
+    goal: np.ndarray
+    span: np.ndarray
+    least: np.ndarray
+
+    @staticmethod
+    def plan(texts: DataFrame, hashes: np.ndarray, bounds: np.ndarray, min_score: float) -> Search:
+        size = np.diff(bounds)
+        owner = np.repeat(np.arange(len(size)), size)
+        # Two words in a row are no copy, however short the item.
+        goal = np.maximum(np.ceil(MATCH * min_score * size - 1e-9).astype(np.int64), MATCH * MIN_WORDS - 1)
+        # With m matches and e edits, MATCH * m - e points reach the goal. So m is at least `need`,
+        # at most size - need words of the item are unmatched, and m + e <= (MATCH + 1) * m - goal.
+        need = -(-goal // MATCH)
+        least = np.maximum(1, need // 3)
+        span = (MATCH + 1) * size - goal
+        every = Seeds.build(hashes, owner)
+        common = _word_counts(texts, every)[np.searchsorted(every.values, hashes)] if len(hashes) else hashes
+        rank = np.empty(len(hashes), np.int64)
+        order = np.lexsort((common, owner))
+        rank[order] = np.arange(len(hashes)) - bounds[owner]
+        rare = (rank < (size - need + least)[owner]) & (size >= MIN_WORDS)[owner]
+        words = [hashes[a:b] for a, b in zip(bounds, bounds[1:])]
+        return Search(words, Seeds.build(hashes[rare], owner[rare]), goal, span, least)
+
+    def windows(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """(text, item, start, stop): word ranges that hold every copy, for some texts at a time."""
+        at, seed = self.seeds.hits(hashes)
+        row = np.searchsorted(bounds, at, "right") - 1
+        counts = self.seeds.starts[seed + 1] - self.seeds.starts[seed]
+        total = np.concatenate([[0], np.cumsum(counts)])
+        ends = total[np.searchsorted(row, np.arange(len(bounds) - 1), "right")]  # hits up to each text's end
+        parts = np.flatnonzero(np.diff(ends // _HITS, append=-1)) + 1
+        for low, high in zip(np.searchsorted(row, np.append(0, parts[:-1])), np.searchsorted(row, parts)):
+            n = counts[low:high]
+            posting = np.arange(n.sum()) + np.repeat(self.seeds.starts[seed[low:high]] - (total[low:high] - total[low]), n)
+            item = self.seeds.items[posting]
+            place, text = np.repeat(at[low:high], n), np.repeat(row[low:high], n)
+            order = np.argsort(text * len(self.words) + item, kind="stable")
+            item, place, text = item[order], place[order], text[order]
+            # Enough seeds within the span, from the first to the last of them.
+            last = np.arange(len(item)) + self.least[item] - 1
+            first = np.flatnonzero(last < len(item))
+            last = last[first]
+            near = (item[first] == item[last]) & (text[first] == text[last]) & (place[last] - place[first] < self.span[item[first]])
+            first, last = first[near], last[near]
+            item, text, start, stop = item[first], text[first], place[last], place[first]
+            start, stop = start - self.span[item] + 1, stop + self.span[item]
+            apart = np.ones(len(item), bool)
+            apart[1:] = (item[1:] != item[:-1]) | (text[1:] != text[:-1]) | (start[1:] > stop[:-1])
+            opens = np.flatnonzero(apart)
+            closes = np.append(opens[1:], len(item))[: len(opens)] - 1
+            item, text = item[opens], text[opens]
+            yield text, item, np.maximum(start[opens], bounds[text]), np.minimum(stop[closes], bounds[text + 1])
+
+    def copies(self, hashes: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], tuple[int, int]]:
+        """(points, last word) of the best copy by text and item."""
+        best: dict[tuple[int, int], tuple[int, int]] = {}
+        for text, item, start, stop in self.windows(hashes, bounds):
+            order = np.argsort(stop - start, kind="stable")
+            batch = np.cumsum((stop - start)[order]) // _CELLS
+            for some in np.split(order, np.flatnonzero(np.diff(batch)) + 1):
+                held = []
+                for k in some.tolist():
+                    present = set(hashes[start[k] : stop[k]].tolist())
+                    if MATCH * sum(w in present for w in self.words[item[k]].tolist()) >= self.goal[item[k]]:
+                        held.append(k)
+                if not held:
+                    continue
+                points, end = align([self.words[item[k]] for k in held], [hashes[start[k] : stop[k]] for k in held])
+                for k, value, last in zip(held, points.tolist(), end.tolist()):
+                    if value >= self.goal[item[k]]:
+                        key = int(text[k]), int(item[k])
+                        best[key] = max(best.get(key, (0, 0)), (value, int(start[k]) + last))
+        return best
 
 
 def leaked_items(
@@ -107,7 +187,8 @@ def leaked_items(
     *,
     min_score: float = 0.5,
 ) -> DataFrame:
-    """(id, item_id, score, excerpt): documents that hold at least half of a benchmark item.
+    """(id, item_id, score, excerpt): documents that hold at least half of a benchmark item, and more
+    than two of its words.
 
     `benchmark` has item_id and text. One row per document and item, with the best alignment score
     (1: the whole item, unchanged) and the last words of the match. Items of fewer than three
@@ -128,22 +209,7 @@ def leaked_items(
 
 def _search(texts: DataFrame, items: pa.Table, min_score: float) -> DataFrame:
     hashes, bounds, _, _ = hash_words(items.column("text").to_pylist(), PUNCTUATION)
-    words = [hashes[a:b] for a, b in zip(bounds, bounds[1:])]
-    grams = [shingle_hashes(w, SEED_WORDS) for w in words]
-    owner = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
-    offset = np.concatenate([np.arange(len(g)) for g in grams] or [np.empty(0, np.int64)])
-    values = np.concatenate(grams or [np.empty(0, np.uint64)])
-    every = Seeds.build(values, owner, offset)
-    if len(values):
-        common = _seed_frequencies(texts, every)[np.searchsorted(every.values, values)]
-        order = np.lexsort((offset, common, owner))
-        rank = np.empty(len(values), np.int64)
-        rank[order] = np.arange(len(values)) - np.searchsorted(owner, owner[order])
-        size = np.bincount(owner, minlength=len(grams))[owner]
-        rare = rank < (size + 1) // 2
-        seeds = Seeds.build(values[rare], owner[rare], offset[rare])
-    else:
-        seeds = every
+    search = Search.plan(texts, hashes, bounds, min_score)
     ids = items.column("item_id")
     schema = pa.schema([("id", pa.int64()), ("item_id", ids.type), ("score", pa.float64()), ("excerpt", pa.string())])
 
@@ -153,32 +219,14 @@ def _search(texts: DataFrame, items: pa.Table, min_score: float) -> DataFrame:
                 part = batch.slice(a, b - a)
                 data = part.column("text").to_pylist()
                 hashes, bounds, starts, ends = hash_words(data, PUNCTUATION)
-                at, seed = seeds.hits(hashes)
-                # A seed across two texts is no seed; each hit counts for every item that has it.
-                row = np.searchsorted(bounds, at, "right") - 1
-                inside = at + SEED_WORDS <= bounds[row + 1]
-                at, seed, row = at[inside], seed[inside], row[inside]
-                counts = seeds.starts[seed + 1] - seeds.starts[seed]
-                posting = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts - seeds.starts[seed], counts)
-                at, row = np.repeat(at, counts), np.repeat(row, counts)
-                item, place = seeds.items[posting], seeds.offsets[posting]
-                order = np.lexsort((at, item, row))
-                at, row, item, place = at[order], row[order], item[order], place[order]
-                cut = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(item, prepend=-1) != 0))
+                copies = search.copies(hashes, bounds)
+                joined = b"\n".join(t or b"" for t in data) if copies else b""
                 out = []
-                joined = b"\n".join(t or b"" for t in data) if len(cut) else b""
-                for i, j in zip(cut, [*cut[1:], len(at)]):
-                    low, high, wanted = bounds[row[i]], bounds[row[i] + 1], words[item[i]]
-                    best = (0.0, 0)
-                    for start, stop in _windows(at[i:j], place[i:j], len(wanted)):
-                        start, stop = max(low, start), min(high, stop)
-                        score, end = align(wanted, hashes[start:stop])
-                        best = max(best, (score, start + end))
-                    if best[0] >= min_score:
-                        first = max(low, best[1] - len(wanted) + 1)
-                        excerpt = joined[starts[first] : ends[best[1]]].decode()
-                        out.append({"id": part.column("id")[int(row[i])].as_py(), "item_id": ids[int(item[i])].as_py(),
-                                    "score": best[0], "excerpt": excerpt})
+                for (row, item), (points, last) in copies.items():
+                    size = len(search.words[item])
+                    first = max(bounds[row], last - size + 1)
+                    out.append({"id": part.column("id")[row].as_py(), "item_id": ids[item].as_py(),
+                                "score": points / (MATCH * size), "excerpt": joined[starts[first] : ends[last]].decode()})
                 if out:
                     yield pa.RecordBatch.from_pylist(out, schema)
 
