@@ -1,11 +1,13 @@
 """Passages that repeat across documents.
 
-Texts are cut into short paragraphs at places the words themselves determine: a paragraph begins
-where the hash of a word pair is the smallest within six words on either side. A passage that
-occurs in two documents is thus cut alike in both, wherever it stands. Paragraphs with equal words
-share a key. Others are compared by MinHash: paragraphs that collide in a band of hash minima are
+Equal passages are found by anchors: of every few neighbouring word sequences, the one with the
+smallest hash. Passages of enough words that occur in two documents have an anchor in common,
+wherever they stand. Anchors that an earlier document has too are joined into runs, and the words
+before and after a run are compared with those of the earlier document, up to the true ends.
+
+Similar paragraphs (lines) are found by MinHash: those that collide in a band of hash minima are
 verified by the exact Jaccard similarity of their five-word shingles. Connected paragraphs form a
-class; its first occurrence stays, and runs of later occurrences are repeated passages.
+class, of which the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -23,10 +25,8 @@ from tablelearn.llm.words import PUNCTUATION, hash_words, mix, row_blocks, shing
 from tablelearn.operators.joins import join_small
 from tablelearn.session import delete_stage, write_stage
 
-RADIUS = 6
 SHINGLE_WORDS = 5
 CELL = 2048  # paragraphs compared in one place; larger buckets are split into pairs of blocks
-_MOST = np.uint64((1 << 64) - 1)
 
 
 def tune_bands(similarity: float, recall: float, max_bands: int = 4) -> tuple[int, int]:
@@ -43,22 +43,80 @@ def tune_bands(similarity: float, recall: float, max_bands: int = 4) -> tuple[in
     return best
 
 
-def _cuts(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Index of the first word of every paragraph."""
-    n, texts = len(hashes), len(bounds) - 1
-    following = np.append(hashes[1:], np.uint64(0))
-    filled = bounds[1:][bounds[1:] > bounds[:-1]]
-    following[filled - 1] = 0
-    pair = mix(hashes + following * np.uint64(3))
-    place = np.arange(n) + (np.repeat(np.arange(texts), np.diff(bounds)) + 1) * RADIUS
-    line = np.full(n + (texts + 2) * RADIUS, _MOST)
-    line[place] = pair
-    two = np.minimum(line[:-1], line[1:])
-    four = np.minimum(two[:-2], two[2:])
-    window = np.minimum(four[:-2], four[2:])  # smallest of RADIUS values from here on
-    lowest = (pair < window[place - RADIUS]) & (pair <= window[place + 1])
-    lowest[bounds[:-1][bounds[1:] > bounds[:-1]]] = True
-    return np.flatnonzero(lowest)
+def _anchors(docs: DataFrame, size: int) -> DataFrame:
+    """(id, at, key): word position and hash of the smallest of every `size` neighbouring sequences
+    of `size` words. Equal passages of 2 * size - 1 words share one, and no word between two
+    neighbouring anchors of a text is outside both."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in row_blocks(batch.column(1)):
+                hashes, bounds, _, _ = hash_words(batch.column(1).slice(a, b - a).to_pylist(), PUNCTUATION)
+                grams = shingle_hashes(hashes, size)
+                if len(grams) < size:
+                    continue
+                lowest = np.lib.stride_tricks.sliding_window_view(grams, size).argmin(axis=1)
+                first = np.arange(len(lowest))
+                row = np.searchsorted(bounds, first, "right") - 1
+                inside = first + 2 * size - 1 <= bounds[row + 1]
+                at = (first + lowest)[inside]
+                new = np.diff(at, prepend=-1) != 0
+                at, row = at[new], row[inside][new]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(a, b - a).take(pa.array(row)), pa.array((at - bounds[row]).astype(np.int32)),
+                     pa.array(grams[at].view(np.int64))], ["id", "at", "key"])
+
+    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, at int, key bigint")
+
+
+def _equal_runs(docs: DataFrame, size: int) -> DataFrame:
+    """(id, low, high, source, shift, before, after): words low to high of a text are those of an
+    earlier place, `shift` words further on there; before and after are the words around that place."""
+    anchors, path = write_stage(_anchors(docs, size))
+    # Most anchors occur once: only their keys are dealt out to count them.
+    repeated = anchors.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    members, member_path = write_stage(anchors.join(repeated, "key"))
+    delete_stage(docs.sparkSession, path)
+    first = members.groupBy("key").agg(F.min(F.struct("id", "at")).alias("first"))
+    later = members.join(first, "key").where(F.struct("id", "at") > F.col("first"))
+    later = later.select("id", "at", F.col("first.id").alias("source"), (F.col("first.at") - F.col("at")).alias("shift"))
+    by_place = Window.partitionBy("id").orderBy("at")
+    joins = ((F.lag("source").over(by_place) == F.col("source")) & (F.lag("shift").over(by_place) == F.col("shift"))
+             & (F.col("at") - F.lag("at").over(by_place) <= size))
+    opens = later.withColumn("opens", (~F.coalesce(joins, F.lit(False))).cast("int"))
+    runs = opens.withColumn("run", F.sum("opens").over(by_place)).groupBy("id", "run").agg(
+        F.min("at").alias("low"), (F.max("at") + size).alias("high"), F.first("source").alias("source"), F.first("shift").alias("shift"))
+    runs, run_path = write_stage(runs.drop("run").withColumns({"from": F.expr("low + shift"), "to": F.expr("high + shift")}))
+    delete_stage(docs.sparkSession, member_path)
+    around, around_path = write_stage(_surroundings(docs, runs.select("source", "from", "to").distinct(), 2 * size))
+    found, _ = write_stage(runs.join(around, ["source", "from", "to"]).drop("from", "to"))
+    for done in (run_path, around_path):
+        delete_stage(docs.sparkSession, done)
+    return found
+
+
+def _with_texts(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """(id, text, spans). There is one row an id on either side, so none is hot; spans may be long,
+    so they aren't broadcast by their number."""
+    return docs.join(spans, "id").select("id", "text", "spans")
+
+
+def _surroundings(docs: DataFrame, places: DataFrame, reach: int) -> DataFrame:
+    """(source, from, to, before, after): hashes of the words on either side, nearest first."""
+    spans, _ = write_stage(places.groupBy(F.col("source").alias("id")).agg(F.collect_list(F.struct("from", "to")).alias("spans")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text, spans in zip(batch.column(0), batch.column(1), batch.column(2)):
+                words = hash_words([text.as_py()], PUNCTUATION)[0].astype(np.uint32)
+                at = [(s["from"], s["to"]) for s in spans.as_py()]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([doc_id.as_py()] * len(at), batch.schema.field(0).type), *(pa.array([x[k] for x in at], pa.int32()) for k in (0, 1)),
+                     pa.array([words[max(0, a - reach) : a][::-1].tobytes() for a, _ in at], pa.binary()),
+                     pa.array([words[b : b + reach].tobytes() for _, b in at], pa.binary())], ["source", "from", "to", "before", "after"])
+
+    kind = docs.schema["id"].dataType.simpleString()
+    return _with_texts(docs, spans).mapInArrow(run, f"source {kind}, `from` int, `to` int, before binary, after binary")
 
 
 def _shingles(hashes: np.ndarray, first: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -87,7 +145,8 @@ def _paragraphs(docs: DataFrame, bands: int, rows: int) -> DataFrame:
                 hashes, bounds, starts, _ = hash_words(texts, PUNCTUATION)
                 if not len(hashes):
                     continue
-                first = _cuts(hashes, bounds)
+                breaks = np.flatnonzero(np.frombuffer(b"\n".join(t or b"" for t in texts), np.uint8) == 10)
+                first = np.flatnonzero(np.diff(np.searchsorted(breaks, starts), prepend=-1))
                 stop = np.append(first[1:], len(hashes))
                 row = np.searchsorted(bounds, first, "right") - 1
                 offsets = np.concatenate([[0], np.cumsum([len(t or b"") + 1 for t in texts])])
@@ -199,6 +258,34 @@ def _near_classes(docs: DataFrame, units: DataFrame, bands: int, similarity: flo
     return connected_components(links).toDF("content", "class")
 
 
+def _similar_lines(docs: DataFrame, similarity: float, recall: float) -> DataFrame:
+    """(id, low, high, source): byte ranges of paragraphs that are similar to an earlier one."""
+    bands, rows = tune_bands(similarity, recall)
+    units, path = write_stage(_paragraphs(docs, bands, rows))
+    near, _ = write_stage(_near_classes(docs, units, bands, similarity))
+    placed = join_small(units.select("id", "start", "stop", "content"), near, "content", row_bytes=48)
+    placed, placed_path = write_stage(placed.drop("content"))
+    first, _ = write_stage(placed.groupBy("class").agg(F.min(F.struct("id", "start")).alias("first")))
+    later = join_small(placed, first, "class", row_bytes=48).where(F.struct("id", "start") > F.col("first"))
+    found, _ = write_stage(later.select("id", F.col("start").alias("low"), F.col("stop").alias("high"), F.col("first.id").alias("source")))
+    for done in (path, placed_path):
+        delete_stage(docs.sparkSession, done)
+    return found
+
+
+def _extent(words: np.ndarray, starts: np.ndarray, span: dict) -> tuple[int, int]:
+    """First and last word (exclusive) of a similar line, or of an equal run up to its true ends."""
+    low, high = span["low"], span["high"]
+    if span["before"] is None:
+        return int(np.searchsorted(starts, low)), int(np.searchsorted(starts, high))
+    ends = []
+    for theirs, own in ((span["before"], words[:low][::-1]), (span["after"], words[high:])):
+        theirs = np.frombuffer(theirs, np.uint32)
+        n = min(len(theirs), len(own))
+        ends.append(int(np.append(theirs[:n] != own[:n], True).argmax()))
+    return low - ends[0], high + ends[1]
+
+
 def repeated_passages(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -210,30 +297,48 @@ def repeated_passages(
 ) -> DataFrame:
     """(id, start, stop, words, kept_in): passages that an earlier document already has.
 
+    These are all runs of at least `min_words` words that occur earlier, and paragraphs (lines) with
+    at least this Jaccard similarity to an earlier one, found with a chance of `recall` or more. Equal
+    runs of one source with few other words between them, by `similarity`, are one passage.
+
     start and stop are byte offsets in the UTF-8 text; `kept_in` is the document with the first
     occurrence (smallest id, then position). Runs of fewer than `min_words` repeated words are left
     alone, such as stock phrases. A document that repeats itself is reported too. Null, empty and
     wordless texts have no passages. Equal ids are told apart by position only, so ids should be
     unique.
     """
-    spark = docs.sparkSession
-    bands, rows = tune_bands(similarity, recall)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    units, path = write_stage(_paragraphs(texts, bands, rows))
-    near, _ = write_stage(_near_classes(texts, units, bands, similarity))
-    placed = join_small(units.select("id", "start", "stop", "words", "content"), near, "content", "left", row_bytes=48)
-    placed = placed.withColumn("class", F.coalesce("class", "content")).drop("content")
-    first = placed.groupBy("class").agg(F.min(F.struct("id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
-    later = placed.join(first.where("n > 1"), "class").where(F.struct("id", "start") > F.col("first"))
-    # Paragraphs of a run touch: one ends where the next begins.
-    by_place = Window.partitionBy("id").orderBy("start")
-    opens = F.coalesce(F.lag("stop").over(by_place) != F.col("start"), F.lit(True)).cast("int")
-    runs = later.withColumn("opens", opens).withColumn("run", F.sum("opens").over(by_place))
-    found = runs.groupBy("id", "run").agg(
-        F.min("start").alias("start"), F.max("stop").alias("stop"), F.sum("words").alias("words"),
-        F.min_by("first.id", "start").alias("kept_in"))
-    found, _ = write_stage(found.where(F.col("words") >= min_words).drop("run"))
-    delete_stage(spark, path)
+    equal = _equal_runs(texts, max(1, (min_words + 1) // 2))
+    spans = equal.unionByName(_similar_lines(texts, similarity, recall), allowMissingColumns=True)
+    spans, path = write_stage(spans.groupBy("id").agg(
+        F.collect_list(F.struct("low", "high", "source", "shift", "before", "after")).alias("spans")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for doc_id, text, spans in zip(batch.column(0), batch.column(1), batch.column(2)):
+                doc_id, text = doc_id.as_py(), text.as_py()
+                hashes, _, starts, _ = hash_words([text], PUNCTUATION)
+                words, starts = hashes.astype(np.uint32), np.append(starts, len(text))
+                merged: list[list] = []
+                for low, high, span in sorted(((*_extent(words, starts, s), s) for s in spans.as_py()), key=lambda x: x[:2]):
+                    if merged:
+                        last = merged[-1]
+                        few = (1 - similarity) * min(last[1] - last[0], high - low)
+                        moved = abs((span["shift"] or 0) - (last[3] or 0))
+                        if low <= last[1] or (span["source"] == last[2] and low - last[1] <= few and moved <= few):
+                            if high > last[1]:
+                                last[1:] = high, last[2], span["shift"]
+                            continue
+                    merged.append([low, high, span["source"], span["shift"]])
+                out += [(doc_id, int(starts[a]), int(starts[b]), b - a, source) for a, b, source, _ in merged if b - a >= min_words]
+            kinds = [batch.schema.field(0).type, pa.int64(), pa.int64(), pa.int64(), batch.schema.field(0).type]
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in out], kind) for k, kind in enumerate(kinds)], names)
+
+    names = ["id", "start", "stop", "words", "kept_in"]
+    kind = texts.schema["id"].dataType.simpleString()
+    found, _ = write_stage(_with_texts(texts, spans).mapInArrow(run, f"id {kind}, start bigint, stop bigint, words bigint, kept_in {kind}"))
+    delete_stage(docs.sparkSession, path)
     return found.withColumnRenamed("id", id_col)
 
 
