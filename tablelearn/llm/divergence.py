@@ -24,13 +24,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelearn.session import delete_stage, write_stage
+from tablelearn.session import write_stage
 
 SCALE = 1_000_000_000  # rates are in parts per billion
 PRIOR = 5  # added to every count
 MIN_DOCUMENTS = 30  # documents of a language that must hold a term
 TOP_TERMS = 50
-BLOCK_COUNTS = 500_000  # counts of a block of the index
+BLOCK_COUNTS = 50_000  # counts of a block of the index
 HELD_TERMS = 500_000  # different terms that a task counts before it hands them on
 
 # Terms are runs of ASCII letters and characters beyond ASCII; A-Z read as a-z.
@@ -40,7 +40,10 @@ _TERM_BYTES = bytes(
 
 def term_counts(docs: DataFrame) -> DataFrame:
     """(lang, source, term, n, documents): occurrences of each term in the texts of each group and the
-    number of texts that hold it. Every group has a row with an empty term, also without any term."""
+    number of texts that hold it. Every group has a row with an empty term, also without any term.
+
+    Tasks count first; their counts are added up where all of a term's counts in the language meet.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[tuple, tuple[Counter, Counter]] = {}
@@ -71,7 +74,7 @@ def term_counts(docs: DataFrame) -> DataFrame:
 
     rows = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")], F.col("text").cast("binary").alias("text"))
     schema = "lang string, source string, term string, n bigint, documents bigint"
-    return rows.mapInArrow(run, schema).groupBy("lang", "source", "term").agg(
+    return rows.mapInArrow(run, schema).repartition("lang", "term").groupBy("lang", "source", "term").agg(
         F.sum("n").alias("n"), F.sum("documents").alias("documents"))
 
 
@@ -156,11 +159,11 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_t
     gathered anywhere. A block of the index holds about BLOCK_COUNTS counts and the array one number per
     source of the language.
     """
-    spark = docs.sparkSession
-    counted, counted_path = write_stage(term_counts(docs))
-    kept = counted.where("term != ''").groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("n").alias("lang_n"))
-    kept = kept.where(F.col("documents") >= min_documents).drop("documents")
-    matrix, _ = write_stage(counted.where("term != ''").join(kept, ["lang", "term"]).select("lang", "source", "term", "n", "lang_n"))
+    of_term = Window.partitionBy("lang", "term")
+    counted = term_counts(docs).select(
+        "lang", "source", "term", "n", F.sum("n").over(of_term).alias("lang_n"), F.sum("documents").over(of_term).alias("documents"))
+    counted, _ = write_stage(counted.where((F.col("documents") >= min_documents) | (F.col("term") == "")).drop("documents"))
+    matrix = counted.where("term != ''")
     langs = matrix.groupBy("lang").agg(
         F.sum("n").alias("lang_total"), F.count_distinct("term").alias("terms"), F.ceil(F.count("*") / BLOCK_COUNTS).alias("blocks"))
     totals = matrix.groupBy("lang", "source").agg(F.sum("n").alias("total"))
@@ -168,7 +171,6 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_t
     known = known.select("lang", "source", *[
         F.coalesce(c, F.lit(least).cast("long")).alias(c) for c, least in (("total", 0), ("lang_total", 0), ("terms", 0), ("blocks", 1))])
     groups, _ = write_stage(known.withColumn("absent", _rate(F.lit(0), F.col("total"), F.col("terms"))))
-    delete_stage(spark, counted_path)
 
     rates = matrix.join(groups, ["lang", "source"]).withColumn("rate", _rate(F.col("n"), F.col("total"), F.col("terms")))
     excess = F.col("rate") - _rate(F.col("lang_n"), F.col("lang_total"), F.col("terms"))
