@@ -1,10 +1,8 @@
 """Latent Dirichlet allocation fitted by expectation-maximisation, for many corpora at once.
 
-This is the EM scheme of Asuncion et al. (2009) that Spark's EM optimizer uses, written over
-DataFrames so that one plan fits a single large corpus or thousands of small ones (one per
-count-matrix file) together. The corpus is a table of edges (group, doc, term, n) with n > 0.
-State is one row per document and per term holding k topic counts as k double columns, so every
-update is plain, code-generated column arithmetic:
+This is the EM scheme of Asuncion et al. (2009) that Spark's EM optimizer uses, written so that one
+plan fits a single large corpus or thousands of small ones (one per count-matrix file) together. The
+corpus is a table of edges (group, doc, term, n) with n > 0. Every round gives each edge topic shares
 
     gamma_c  ~  (N_term,c + eta - 1) * (N_doc,c + alpha - 1) / (N_c + W (eta - 1))
 
@@ -12,27 +10,42 @@ normalized over the k topics and scaled by n; new document and term counts are t
 scaled gammas over each document's and each term's edges. The start gives every edge uniform
 random topic shares (from a hash, so it does not depend on partitioning).
 
-Each round's document and term tables are written under `state_dir/round=NNNN`. A fit started
-again with the same state_dir and input resumes after the last completed round, and the files
-also cut the plan's lineage every round.
+Edges are the large table, so they stay where they are. They are laid out once as a grid of blocks,
+each with the edges between some of the documents and some of the terms, and kept for all rounds. A
+round sends every block the counts of its documents and terms, computes all of its shares in one go,
+and adds up the partial sums of all blocks. A document with a huge vocabulary and a term found
+everywhere are both spread over many blocks. The grid has more columns of terms the more terms there
+are for each document, which keeps the counts that are sent few.
+
+Each round's counts are written under `state_dir/round-NNNN`. A fit started again with the same
+state_dir and input resumes after the last completed round, and the files also cut the plan's lineage
+every round. Every run works on its own copy: it deletes no round of another and needs none once it
+has started, so several may fit the same input at the same time.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from pyspark.storagelevel import StorageLevel
 
 from tablelearn.functions.vectors import unit_random
-from tablelearn.operators.joins import BROADCAST_MAX_BYTES, join_small
+from tablelearn.operators.joins import join_small
+from tablelearn.operators.numbering import number_rows
 from tablelearn.session import checkpoint_root, cut_lineage, delete_stage, write_stage_at
 
 MAX_ITER = 20  # EM rounds per fit
 TOPIC_CONCENTRATION = 1.1  # eta, the prior on topic-term distributions
+BLOCK_EDGES = 500_000  # edges of a block, about
+ID_BITS = 40  # a document's or term's key is its group's number, then its id in so many bits
 
 
 def default_doc_concentration(k: int) -> float:
@@ -74,10 +87,6 @@ class TopicModel:
         )
 
 
-def _sum_topics(df: DataFrame, keys: list[str], k: int, prefix: str = "g") -> DataFrame:
-    return df.groupBy(*keys).agg(*[F.sum(f"{prefix}{c}").alias(f"t{c}") for c in range(k)])
-
-
 def _last_round(spark: SparkSession, state_dir: str, limit: int) -> tuple[int, str | None]:
     """The highest round up to `limit` that was written in full, and its folder."""
     hadoop = spark._jvm.org.apache.hadoop.fs
@@ -100,6 +109,81 @@ def _input_mark(edges: DataFrame, sizes: DataFrame, *settings) -> str:
     return hashlib.sha256(repr((content(edges), content(sizes), *settings)).encode()).hexdigest()[:32]
 
 
+def _key(group: Column, item: str) -> Column:
+    return F.shiftleft(group, ID_BITS) + F.col(item)
+
+
+def _block(key: str, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
+
+
+def _grid(edges: int, docs: int, terms: int, partitions: int) -> tuple[int, int]:
+    """(rows of documents, columns of terms) of the grid. Each document's counts are sent once per column
+    and each term's once per row; with a given number of blocks, this shape sends the fewest."""
+    blocks = max(4 * partitions, math.ceil(edges / BLOCK_EDGES))
+    columns = min(blocks, max(1, round(math.sqrt(blocks * terms / max(docs, 1)))))
+    return math.ceil(blocks / columns), columns
+
+
+def lay_out(edges: DataFrame, grid: tuple[int, int]) -> DataFrame:
+    """Edges (doc, term, n) with keys as ids, placed by block of the grid."""
+    n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = edges.select(_block("doc", grid[0]).alias("row"), _block("term", grid[1]).alias("column"), "doc", "term", "n")
+    return placed.repartition(n, "row", "column").sortWithinPartitions("row", "column")
+
+
+def _share_out(edges: pa.Table, counts: pa.Table) -> pa.Table:
+    """New partial counts of a block's documents, terms and groups."""
+    topics = [c for c in counts.column_names if c.startswith("t")]
+    if not edges.num_rows:
+        return counts.select(["kind", "key", *topics]).slice(0, 0)
+    of_docs = counts["kind"].to_numpy() == "docs"
+    keys = counts["key"].to_numpy()
+    weights = np.stack([counts[c].to_numpy() for c in topics], axis=1)
+
+    def side(column: str, mine: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        known, held = np.unique(edges[column].to_numpy(), return_inverse=True)
+        order = np.argsort(keys[mine])
+        return known, held, weights[mine][order][np.searchsorted(keys[mine][order], known)]
+
+    docs, doc, doc_weights = side("doc", of_docs)
+    terms, term, term_weights = side("term", ~of_docs)
+    shares = doc_weights[doc] * term_weights[term]
+    shares *= (edges["n"].to_numpy() / shares.sum(axis=1))[:, None]
+    groups, group = np.unique(terms >> ID_BITS, return_inverse=True)
+    parts = (("docs", docs, doc), ("terms", terms, term), ("totals", groups, group[term]))
+    sums = [np.concatenate([np.bincount(at, column, len(known)) for _, known, at in parts]) for column in shares.T]
+    kinds = np.repeat([kind for kind, _, _ in parts], [len(known) for _, known, _ in parts])
+    return pa.table([pa.array(kinds, pa.string()), pa.array(np.concatenate([k for _, k, _ in parts])), *map(pa.array, sums)], ["kind", "key", *topics])
+
+
+def next_counts(placed: DataFrame, grid: tuple[int, int], docs: DataFrame, terms: DataFrame, k: int) -> DataFrame:
+    """(kind, key, t0..): the counts that follow from the weights `docs` and `terms` (key, t0..)."""
+    rows, columns = (F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in grid)
+    topics = [f"t{c}" for c in range(k)]
+    sent = docs.select(_block("key", grid[0]).alias("row"), columns.alias("column"), F.lit("docs").alias("kind"), "key", *topics).unionByName(
+        terms.select(rows.alias("row"), _block("key", grid[1]).alias("column"), F.lit("terms").alias("kind"), "key", *topics))
+    block = ["row", "column"]
+    parts = placed.groupBy(*block).cogroup(sent.groupBy(*block)).applyInArrow(
+        _share_out, f"kind string, key bigint, {', '.join(f'{t} double' for t in topics)}")
+    return parts.groupBy("kind", "key").agg(*[F.sum(t).alias(t) for t in topics])
+
+
+def _adopt(spark: SparkSession, state_dir: str, limit: int) -> tuple[int, str | None]:
+    """The last complete round and a copy of it that belongs to this run."""
+    for _ in range(5):
+        done, found = _last_round(spark, state_dir, limit)
+        if found is None:
+            break
+        try:
+            return done, write_stage_at(spark.read.parquet(found), f"{state_dir}/round-{done:04d}", ("kind",))
+        except (AnalysisException, Py4JJavaError):
+            # Its run may have finished another round since and deleted this one.
+            if _last_round(spark, state_dir, limit)[1] == found:
+                raise
+    return 0, None
+
+
 def fit_em(
     edges: DataFrame,
     vocab_sizes: DataFrame,
@@ -117,95 +201,59 @@ def fit_em(
     `edges`: (group..., doc, term, n) with n > 0, one row per (group, doc, term).
     `vocab_sizes`: (group..., W), the vocabulary size of each group.
 
-    Each round's tables are written below `state_dir` (by default in the session's checkpoint
-    folder), in a folder named for the input and settings. A stopped fit of the same input resumes
-    after its last complete round; a half-written round is ignored, and other input starts anew.
-    A round is deleted once the next one is complete.
+    Ids are integers from 0 to 2**40 - 1. Each round's counts are written below `state_dir` (by
+    default in the session's checkpoint folder), in a folder named for the input and settings. A
+    stopped fit of the same input resumes after its last complete round; a half-written round is
+    ignored, and other input starts anew. A round is deleted once the next one is complete.
     """
     spark = edges.sparkSession
     alpha = doc_concentration if doc_concentration is not None else default_doc_concentration(k)
     eta = topic_concentration
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Per-document and per-term rows carry k doubles and their keys.
-    row_bytes = 48 + 8 * k
-    # The corpus is computed once (tokenizing, counting, joining ids) and read from the table by
-    # the start and by every round.
+    topics = [f"t{c}" for c in range(k)]
+    # The corpus is computed once (tokenizing, counting, joining ids) and read from the table.
     edges = cut_lineage(edges.select(*group_cols, "doc", "term", F.col("n").cast("double")))
     consts = cut_lineage(vocab_sizes.select(*group_cols, F.col("W").cast("double").alias("W")))
     n_groups = consts.count()
     root = state_dir or f"{checkpoint_root(spark).rstrip('/')}/tablelearn/lda"
     state_dir = f"{root.rstrip('/')}/{_input_mark(edges, consts, k, alpha, eta, seed)}"
-    start, held = _last_round(spark, state_dir, max_iter)
-    if start == 0:
-        shares = [
-            unit_random(*[F.col(c) for c in group_cols], F.col("doc"), F.col("term"), F.lit(c), seed=seed)
-            for c in range(k)
-        ]
-        total = sum(shares[1:], shares[0])
-        init = edges.select(
-            *group_cols, "doc", "term", *[(F.col("n") * s / total).alias(f"g{c}") for c, s in enumerate(shares)]
-        )
-        docs = cut_lineage(_sum_topics(init, [*group_cols, "doc"], k))
-        terms = cut_lineage(_sum_topics(init, [*group_cols, "term"], k))
-    else:
-        docs = spark.read.parquet(f"{held}/kind=docs").withColumnRenamed("key", "doc")
-        terms = spark.read.parquet(f"{held}/kind=terms").withColumnRenamed("key", "term")
-    n_docs, n_terms = docs.count(), terms.count()
-    docs_small = n_docs * row_bytes <= BROADCAST_MAX_BYTES
-    # With the document table broadcast every round, edges are spread evenly (a document with
-    # a huge vocabulary cannot make one task hot); otherwise they are laid out by document so the
-    # per-round join with the document table shuffles only that table.
-    edges = edges.repartition(n_parts) if docs_small else edges.repartition(n_parts, *group_cols, "doc")
-    edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        sums = _sum_topics(
-            terms.select(*group_cols, *[F.col(f"t{c}").alias(f"g{c}") for c in range(k)]), group_cols, k
-        )
-        own = None
-        for r in range(start + 1, max_iter + 1):
-            totals = sums.join(consts, group_cols).select(
-                *group_cols, "W", *[F.col(f"t{c}").alias(f"N{c}") for c in range(k)]
-            )
-            d = docs.select(*group_cols, "doc", *[F.col(f"t{c}").alias(f"d{c}") for c in range(k)])
-            t = terms.select(*group_cols, "term", *[F.col(f"t{c}").alias(f"w{c}") for c in range(k)])
-            e = join_small(edges, d, [*group_cols, "doc"], rows=n_docs, row_bytes=row_bytes)
-            e = join_small(e, t, [*group_cols, "term"], rows=n_terms, row_bytes=row_bytes)
-            e = join_small(e, totals, group_cols, rows=n_groups, row_bytes=row_bytes + 8)
-            raw = [
-                (F.col(f"w{c}") + F.lit(eta - 1.0))
-                * (F.col(f"d{c}") + F.lit(alpha - 1.0))
-                / (F.col(f"N{c}") + F.col("W") * F.lit(eta - 1.0))
-                for c in range(k)
-            ]
-            norm = sum(raw[1:], raw[0])
-            scaled = e.select(
-                *group_cols,
-                F.explode(
-                    F.array(
-                        F.struct(F.lit("docs").alias("kind"), F.col("doc").alias("key")),
-                        F.struct(F.lit("terms").alias("kind"), F.col("term").alias("key")),
-                        F.struct(F.lit("totals").alias("kind"), F.lit(0).alias("key")),
-                    )
-                ).alias("kv"),
-                *[(F.col("n") * g / norm).alias(f"g{c}") for c, g in enumerate(raw)],
-            )
-            # Document counts, term counts and each group's topic totals in one grouped pass: each
-            # edge adds to its document's row, its term's row and its group's row.
-            both = _sum_topics(
-                scaled.select(*group_cols, "kv.kind", "kv.key", *[f"g{c}" for c in range(k)]),
-                [*group_cols, "kind", "key"],
-                k,
-            )
-            held = write_stage_at(both, f"{state_dir}/round-{r:04d}", ("kind",))
-            part = StructType([f for f in both.schema.fields if f.name != "kind"])
-            docs = spark.read.schema(part).parquet(f"{held}/kind=docs")
-            terms = spark.read.schema(part).parquet(f"{held}/kind=terms")
-            docs = docs.withColumnRenamed("key", "doc")
-            terms = terms.withColumnRenamed("key", "term")
-            sums = spark.read.schema(part).parquet(f"{held}/kind=totals").drop("key")
-            if own:
-                delete_stage(spark, own)
-            own = held
-        return TopicModel(k, group_cols, terms, docs, sums)
-    finally:
-        edges.unpersist()
+    numbered = cut_lineage(number_rows(consts, group_cols, "_g")) if n_groups > 1 else consts.withColumn("_g", F.lit(0).cast("long"))
+    edges = join_small(edges, numbered.drop("W"), group_cols, rows=n_groups).select(
+        _key(F.col("_g"), "doc").alias("doc"), _key(F.col("_g"), "term").alias("term"), "n")
+
+    start, held = _adopt(spark, state_dir, max_iter)
+    if held is None:
+        random = [unit_random(F.col("doc"), F.col("term"), F.lit(c), seed=seed) for c in range(k)]
+        total = sum(random[1:], random[0])
+        ends = {"docs": F.col("doc"), "terms": F.col("term"), "totals": F.shiftright("doc", ID_BITS)}
+        ends = F.array(*[F.struct(F.lit(kind).alias("kind"), key.alias("key")) for kind, key in ends.items()])
+        first = edges.select(F.explode(ends).alias("end"), *[(F.col("n") * r / total).alias(t) for r, t in zip(random, topics)])
+        first = first.groupBy("end.kind", "end.key").agg(*[F.sum(t).alias(t) for t in topics])
+        held = write_stage_at(first, f"{state_dir}/round-0000", ("kind",))
+
+    def counts(kind: str) -> DataFrame:
+        schema = f"key bigint, {', '.join(f'{t} double' for t in topics)}, kind string"
+        return spark.read.schema(schema).parquet(held).where(F.col("kind") == kind).drop("kind")
+
+    if start < max_iter and n_groups and not edges.isEmpty():
+        grid = _grid(edges.count(), counts("docs").count(), counts("terms").count(), int(spark.conf.get("spark.sql.shuffle.partitions")))
+        placed = lay_out(edges, grid).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for r in range(start + 1, max_iter + 1):
+                per_group = counts("totals").withColumnRenamed("key", "_g").join(numbered.select("_g", "W"), "_g").select(
+                    "_g", F.array(*[F.col(t) + F.col("W") * F.lit(eta - 1.0) for t in topics]).alias("_all"))
+                docs = counts("docs").select("key", *[(F.col(t) + F.lit(alpha - 1.0)).alias(t) for t in topics])
+                terms = counts("terms").withColumn("_g", F.shiftright("key", ID_BITS))
+                terms = join_small(terms, per_group, "_g", rows=n_groups, row_bytes=48 + 8 * k).select(
+                    "key", *[((F.col(t) + F.lit(eta - 1.0)) / F.col("_all")[c]).alias(t) for c, t in enumerate(topics)])
+                new = write_stage_at(next_counts(placed, grid, docs, terms, k), f"{state_dir}/round-{r:04d}", ("kind",))
+                delete_stage(spark, held)
+                held = new
+        finally:
+            placed.unpersist()
+
+    def fitted(kind: str, item: str | None) -> DataFrame:
+        found = counts(kind).withColumn("_g", F.shiftright("key", ID_BITS) if item else F.col("key"))
+        columns = [F.col("key").bitwiseAND(F.lit((1 << ID_BITS) - 1)).alias(item)] if item else []
+        return join_small(found, numbered.drop("W"), "_g", rows=n_groups).select(*group_cols, *columns, *topics)
+
+    return TopicModel(k, group_cols, fitted("terms", "term"), fitted("docs", "doc"), fitted("totals", None))

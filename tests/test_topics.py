@@ -108,6 +108,71 @@ def test_resume_after_a_crash_inside_a_round(spark, tmp_path):
     assert len([n for n in os.listdir(f"{tmp_path}/other/{mark}") if n.startswith("round-")]) == 1
 
 
+def test_rounds_of_another_run_are_left_alone(spark, tmp_path):
+    edges, sizes = _planted(spark)
+    state = str(tmp_path / "state")
+    first = lda.fit_em(edges, sizes, 2, ["g"], max_iter=3, state_dir=state)
+    before = sorted(map(tuple, first.terms.collect()))
+    later = lda.fit_em(edges, sizes, 2, ["g"], max_iter=5, state_dir=state)
+    assert sorted(map(tuple, first.terms.collect())) == before
+    assert later.terms.count() == len(before)
+
+
+def _slow_round(edges, docs, terms, width, k, alpha, eta):
+    """One round edge by edge; docs and terms map ids to their k counts."""
+    totals = np.sum(list(terms.values()), axis=0)
+    new_docs, new_terms = ({i: np.zeros(k) for i in side} for side in (docs, terms))
+    for doc, term, n in edges:
+        gamma = (terms[term] + eta - 1) * (docs[doc] + alpha - 1) / (totals + width * (eta - 1))
+        gamma *= n / gamma.sum()
+        new_docs[doc] += gamma
+        new_terms[term] += gamma
+    return new_docs, new_terms
+
+
+def test_rounds_follow_the_update_rule(spark, monkeypatch):
+    monkeypatch.setattr(lda, "BLOCK_EDGES", 10)  # many small blocks
+    rng = np.random.default_rng(3)
+    edges = {g: sorted({(int(rng.integers(9)), int(rng.integers(14))) for _ in range(60)}) for g in ("a", "b")}
+    edges = {g: [(d, t, float(rng.integers(1, 9))) for d, t in pairs] for g, pairs in edges.items()}
+    table = spark.createDataFrame([(g, *e) for g, listed in edges.items() for e in listed], "g string, doc long, term long, n double")
+    sizes = spark.createDataFrame([("a", 14), ("b", 20)], "g string, W long")
+    models = [lda.fit_em(table, sizes, 3, ["g"], max_iter=r) for r in (1, 3)]
+    start, end = ([{g: {r[1]: np.array(r[2:]) for r in df.collect() if r.g == g} for g in edges} for df in (m.docs, m.terms)] for m in models)
+    for g, width in (("a", 14), ("b", 20)):
+        docs, terms = start[0][g], start[1][g]
+        for _ in range(2):
+            docs, terms = _slow_round(edges[g], docs, terms, width, 3, lda.default_doc_concentration(3), lda.TOPIC_CONCENTRATION)
+        for found, expected in ((end[0][g], docs), (end[1][g], terms)):
+            assert set(found) == set(expected)
+            assert all(found[i] == pytest.approx(v, rel=1e-9) for i, v in expected.items())
+
+
+def test_edges_are_not_shuffled_in_a_round(spark):
+    edges = spark.range(5000).selectExpr("id % 50 AS doc", "id % 97 AS term", "1D AS n").distinct()
+    counts = spark.range(97).selectExpr("id AS key", "1D AS t0", "2D AS t1")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    placed = lda.lay_out(edges, (3, 4)).persist()
+    try:
+        assert placed.count() == 97 * 50
+        step = lda.next_counts(placed, (3, 4), counts.where("key < 50"), counts, 2)
+        assert step.count() == 97 + 50 + 1
+        plan = step._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        lines = plan.splitlines()
+        scan = next(i for i, line in enumerate(lines) if "InMemoryTableScan" in line)
+        assert "FlatMapCoGroupsInArrow" in lines[scan - 1], plan
+    finally:
+        placed.unpersist()
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_no_documents(spark):
+    edges, sizes = _planted(spark)
+    model = lda.fit_em(edges.limit(0), sizes, 2, ["g"])
+    assert model.term_mass().count() == model.term_weights().count() == 0
+
+
 def test_state_of_other_input_is_not_used(spark, tmp_path):
     edges, sizes = _planted(spark)
     state = str(tmp_path / "state")
