@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import sys
 import unicodedata
 
 from pyspark.sql import Column
@@ -37,13 +36,14 @@ def finite_double(s: Column) -> Column:
 
 
 def _decimal_digit_table() -> tuple[str, str]:
-    """Every Unicode decimal digit (category Nd) that is not ASCII, with its ASCII value.
+    """Every Unicode decimal digit (category Nd) up to U+FFFF that is not ASCII, with its ASCII value.
 
     Built from the Unicode database rather than listed by hand; used to read typed numbers the
-    way a JVM integer parser reads them, where any script's digits count.
+    way a JVM integer parser reads them: any script's digits count, but it reads 16-bit units, so
+    those above U+FFFF, such as mathematical digits, don't.
     """
     src, dst = [], []
-    for code in range(0x80, sys.maxunicode + 1):
+    for code in range(0x80, 0x10000):
         ch = chr(code)
         if unicodedata.category(ch) == "Nd":
             src.append(ch)
@@ -60,7 +60,7 @@ def parse_int32_any_script(text: Column) -> Column:
     No white space is allowed; leading zeros are. Out-of-range values and anything else give
     null.
     """
-    ok = text.rlike("^[+-]?\\p{Nd}+\\z")
+    ok = text.rlike("^[+-]?[\\p{Nd}&&[\\x{0}-\\x{FFFF}]]+\\z")
     ascii_text = F.translate(text, _NON_ASCII_DIGITS, _ASCII_VALUES)
     sign = F.when(ascii_text.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
     digits = F.regexp_replace(ascii_text, "^[+-]", "")

@@ -16,7 +16,7 @@ ok AS (
     AND len(list_filter(vals, lambda x: x IS NULL)) = 0
 ),
 ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY msg_id ORDER BY received_at, sent_at) AS r FROM ok
+  SELECT *, row_number() OVER (PARTITION BY msg_id ORDER BY received_at, sent_at, channel, payload) AS r FROM ok
 )
 SELECT msg_id, channel,
        CASE WHEN channel = 'test' THEN vals[1] END AS label,

@@ -12,6 +12,7 @@ restart from the checkpoint neither loses nor duplicates messages.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +33,9 @@ FIELD_COUNT = "wrong number of fields"
 BAD_FIELD = "field is not a 64-bit integer"
 
 STREAM_K = 3  # centres of the streaming k-means
+ASSIGNMENT_SCHEMA = (
+    "msg_id bigint, label bigint, x1 bigint, x2 bigint, x3 bigint, cluster int, distance double, batch_id int, batch int"
+)
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -68,6 +72,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
 
 MESSAGE_COLS = ["msg_id", "channel", "label", "x1", "x2", "x3", "sent_at", "received_at"]
+COPY_ORDER = ["received_at", "sent_at", "channel", "payload"]  # of a message's copies, the first counts
 
 
 def _earliest_copies(parsed: DataFrame) -> DataFrame:
@@ -76,10 +81,10 @@ def _earliest_copies(parsed: DataFrame) -> DataFrame:
 
     current_timestamp() is the micro-batch's timestamp, fixed per batch in the offset log.
     """
-    earliest = F.struct("received_at", "sent_at", "_batch_ts")
+    earliest = F.struct(*COPY_ORDER, "_batch_ts")
     stamped = parsed.where(F.col("reason").isNull()).withColumn("_batch_ts", F.current_timestamp())
     return stamped.groupBy("msg_id").agg(
-        F.min_by(F.struct(*MESSAGE_COLS), earliest).alias("m"),
+        F.min_by(F.struct(*MESSAGE_COLS, "payload"), earliest).alias("m"),
         F.min_by("_batch_ts", earliest).alias("kept_from"),
         F.min("_batch_ts").alias("first_seen"),
         F.max("_batch_ts").alias("last_seen"),
@@ -129,7 +134,7 @@ def ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     """The message table (msg_id, channel, label, x1, x2, x3, sent_at, received_at): of each id
     the copy received first."""
     copies = spark.read.parquet(f"{out_dir}/messages").groupBy("msg_id").agg(
-        F.min_by(F.struct(*MESSAGE_COLS), F.struct("received_at", "sent_at")).alias("m")
+        F.min_by(F.struct(*MESSAGE_COLS), F.struct(*COPY_ORDER)).alias("m")
     )
     return copies.select("m.*")
 
@@ -228,5 +233,11 @@ def start_stream_kmeans(
 
 
 def assignments(spark: SparkSession, out_dir: str) -> DataFrame:
-    """(msg_id, label, x1, x2, x3, cluster, distance, batch_id) for every test message."""
-    return spark.read.parquet(f"{out_dir}/assignments")
+    """(msg_id, label, x1, x2, x3, cluster, distance, batch_id) for every test message. There are none as
+    long as no training message has come."""
+    try:
+        return spark.read.parquet(f"{out_dir}/assignments")
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], ASSIGNMENT_SCHEMA)

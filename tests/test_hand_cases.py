@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tablelearn.functions import numbers
 from tablelearn.operators import corpus, parsing, text
 from tablelearn.sources import lines as line_sources
 
@@ -120,3 +121,9 @@ def test_large_text_file_is_numbered_across_splits(spark, tmp_path):
     for r in got:
         by_file.setdefault(r.path.rsplit("/", 1)[-1], []).append((r.line_no, r.text))
     assert by_file == {"big.txt": list(enumerate(lines, 1)), "ends.txt": list(enumerate(["a", "b", "", "c "], 1))}
+
+
+def test_typed_numbers_of_any_script(spark):
+    typed = {"3": 3, "+4": 4, "٣": 3, "007": 7, "𝟑": None, "3𝟑": None, "३५": 35, "": None, "3 ": None, "-2": -2, "2147483648": None}
+    df = spark.createDataFrame([(t,) for t in typed], "t string")
+    assert {r.t: r.k for r in df.select("t", numbers.parse_int32_any_script(F.col("t")).alias("k")).collect()} == typed

@@ -120,6 +120,28 @@ def test_relay_copies_across_batches(spark, tmp_path):
     assert relay.ingested(spark, out).count() == 2
 
 
+def test_ties_between_copies_do_not_depend_on_row_order(spark, tmp_path):
+    # Made-up copies of two messages, received and sent at the same time.
+    rows = [(1, "test", 5, "1,5,5,5"), (1, "test", 5, "0,9,9,9"), (1, "training", 5, "0,0,0"),
+            (2, "training", 5, "7,7,7"), (2, "test", 5, "1,2,3,4")]
+    found = []
+    for i, batches in enumerate(([rows], [rows[::-1]], [[r] for r in rows], [[r] for r in rows[::-1]])):
+        for k, batch in enumerate(batches):
+            _land(spark, str(tmp_path / f"in{i}"), str(k), batch)
+        relay.start_ingest(spark, str(tmp_path / f"in{i}"), str(tmp_path / f"out{i}"), max_files=1)
+        found.append(sorted((r.msg_id, r.channel, r.label, r.x1) for r in relay.ingested(spark, str(tmp_path / f"out{i}")).collect()))
+    assert found == [[(1, "test", 0, 9), (2, "test", 1, 2)]] * 4
+
+
+def test_feed_without_training_messages_gives_no_assignments(spark, tmp_path):
+    _land(spark, str(tmp_path / "in"), "a", [(1, "test", 5, "1,5,5,5")])
+    none = streams.relay_stream_kmeans(spark, str(tmp_path / "in"))
+    assert none.count() == 0
+    _land(spark, str(tmp_path / "in"), "b", [(2, "training", 6, "5,5,5")])
+    one = streams.relay_stream_kmeans(spark, str(tmp_path / "in"))
+    assert one.dtypes == none.dtypes and one.count() == 1
+
+
 def test_early_test_messages_wait_for_centres(spark, tmp_path):
     src, out = str(tmp_path / "src"), str(tmp_path / "out")
     _land(spark, src, "a", [(7, "test", 1, "1,0,0,1")])
