@@ -68,14 +68,3 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         reason.alias("reason"),
         "requested_at",
     )
-
-
-def request_points(requests: DataFrame, points: DataFrame) -> DataFrame:
-    """(request_id, algorithm, k, click_id, x, y): the points each valid request clusters.
-
-    An equi-join on session with a time condition; each session's clicks meet only that
-    session's requests.
-    """
-    valid = requests.where("valid").select("request_id", "session_id", "algorithm", "k", "requested_at")
-    joined = valid.join(points, "session_id").where(F.col("clicked_at") <= F.col("requested_at"))
-    return joined.select("request_id", "algorithm", "k", "click_id", "x", "y")

@@ -1,38 +1,32 @@
 """Gaussian mixtures with full covariances, fitted by EM to many groups at once.
 
-As with k-means, pyspark.ml fits one data set per call, so the EM rounds are written as grouped
-DataFrame passes over all groups together:
-
-* start: k-means|| means (see `kmeans.seed_centers`), equal weights, and the group's diagonal
-  variance as every component's covariance;
-* E-step: for each point, the log-density of every component from a per-group parameter row
-  (precision matrix and log-determinant), the log-likelihood and the responsibilities. This is
-  array arithmetic on the JVM;
-* M-step: responsibility-weighted sums per (group, component) of x and of x x', taken around the
-  previous mean to avoid cancellation, combined map-side.
-
-Precision matrices come from a Gauss-Jordan inverse written as array expressions. A group
-stops when its log-likelihood gains less than `tol` (the parameters of that round are kept); a
-component whose responsibilities vanish is dropped. Reported covariances are the M-step's
-(unregularized), symmetrized and clipped at zero eigenvalues against rounding, in one pandas step
-over k rows per group at the end of the fit; densities use a tiny ridge so a component on a
+As with k-means, pyspark.ml fits one data set per call, so the EM rounds are passes over one shared copy
+of the points (see `shared_points`) for all groups and fits together:
+
+* start: k-means|| means (see `kmeans.seeded_fits`), equal weights, and the points' variance in each
+  dimension as every component's covariance;
+* a round takes each block of points at once. With the triangular (Cholesky) factor L of a covariance, the
+  density of all points of the block follows from solving L z = x - mean, and the log-determinant from the
+  diagonal of L. The weighted sums of x - mean and of its products, taken around the previous mean to
+  avoid cancellation, give the next parameters.
+
+A fit stops when its log-likelihood gains less than `tol` (the parameters of that round are kept); a
+component whose responsibilities vanish is dropped. Reported covariances are unregularized, symmetrized
+and clipped at zero eigenvalues against rounding; densities use a tiny ridge so that a component on a
 single repeated point stays finite.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tablelearn.functions.vectors import outer
 from tablelearn.operators import kmeans
-from tablelearn.operators.kmeans import balanced
+from tablelearn.operators.shared_points import SharedPoints, iterate, update
 from tablelearn.session import cut_lineage
 
 MAX_ITER = 10  # EM rounds per fit
@@ -41,289 +35,112 @@ RIDGE = 1e-9  # relative ridge added to covariances inside the densities only
 
 _LOG_2PI = math.log(2.0 * math.pi)
 
-
-def _diag_variance(points: DataFrame, group_cols: list[str]) -> DataFrame:
-    """(group..., var): per-dimension population variance of each group, as an array."""
-    per_dim = points.select(*group_cols, F.posexplode("features").alias("dim", "x")).groupBy(
-        *group_cols, "dim"
-    ).agg(F.var_pop("x").alias("v"))
-    return per_dim.groupBy(*group_cols).agg(
-        F.array_sort(F.collect_list(F.struct("dim", "v"))).alias("_v")
-    ).select(*group_cols, F.col("_v.v").alias("var"))
-
-
-def _spd_inverse(rows: DataFrame, cov: str, ridge: Column, keep: list[str]) -> DataFrame:
-    """Add `prec` and `logdet` of cov + ridge * I (cov a flattened d x d symmetric matrix).
-
-    Gauss-Jordan elimination on [A | I] as array arithmetic on the JVM. A is symmetric positive
-    definite, so the diagonal pivots are positive and no row exchange is needed; their logs sum
-    to the log-determinant. Each intermediate array is its own column, so lambdas index a value
-    instead of recomputing an expression per element.
-    """
-    staged = rows.select(*keep, F.col(cov).alias("_a"), ridge.alias("_ridge"))
-    staged = staged.withColumn("_d", F.round(F.sqrt(F.size("_a"))).cast("int"))
-    w = F.col("_d") * 2
-    size = F.col("_d") * w
-
-    def row(t: Column) -> Column:
-        return F.floor(t / w).cast("int")
-
-    def col(t: Column) -> Column:
-        return (t % w).cast("int")
-
-    start = F.transform(
-        F.sequence(F.lit(0), size - 1),
-        lambda t: F.when(
-            col(t) < F.col("_d"),
-            F.col("_a")[row(t) * F.col("_d") + col(t)]
-            + F.when(row(t) == col(t), F.col("_ridge")).otherwise(F.lit(0.0)),
-        ).otherwise(F.when(col(t) - F.col("_d") == row(t), F.lit(1.0)).otherwise(F.lit(0.0))),
-    )
-
-    def eliminate(acc: Column, p: Column) -> Column:
-        m = acc["m"]
-        step = F.transform(
-            F.sequence(F.lit(0), size - 1),
-            lambda t: F.when(row(t) == p, m[t] / m[p * w + p]).otherwise(
-                m[t] - m[row(t) * w + p] * m[p * w + col(t)] / m[p * w + p]
-            ),
-        )
-        return F.struct(step.alias("m"), (acc["logdet"] + F.log(m[p * w + p])).alias("logdet"))
-
-    staged = staged.withColumn("_start", start)
-    done = staged.withColumn(
-        "_done",
-        F.aggregate(
-            F.sequence(F.lit(0), F.col("_d") - 1),
-            F.struct(F.col("_start").alias("m"), F.lit(0.0).alias("logdet")),
-            eliminate,
-        ),
-    ).select(*keep, "_d", F.col("_done.m").alias("_m"), F.col("_done.logdet").alias("logdet"))
-    inv = F.transform(
-        F.sequence(F.lit(0), F.col("_d") * F.col("_d") - 1),
-        lambda t: F.col("_m")[
-            F.floor(t / F.col("_d")).cast("int") * F.col("_d") * 2 + F.col("_d") + (t % F.col("_d")).cast("int")
-        ],
-    )
-    return done.select(*keep, inv.alias("prec"), "logdet")
-
-
-def _prepare(params: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Per group, one row holding every component's log-weight, mean, precision matrix and
-    log-determinant; k rows per group are folded into one."""
-    d = F.size("mean")
-    ridge = F.lit(RIDGE) * F.greatest(F.col("scale"), F.lit(1e-300)) + F.lit(1e-300)
-    symmetric = F.transform(
-        F.sequence(F.lit(0), d * d - 1),
-        lambda t: (
-            F.col("cov")[t]
-            + F.col("cov")[(t % d).cast("int") * d + F.floor(t / d).cast("int")]
-        )
-        / F.lit(2.0),
-    )
-    keep = [*group_cols, "c", "weight", "mean", "scale"]
-    sym = params.select(*keep, symmetric.alias("sym"))
-    inv = _spd_inverse(sym, "sym", ridge, keep)
-    rows = F.transform(
-        F.sequence(F.lit(0), F.size("mean") - 1),
-        lambda i: F.slice("prec", i * F.size("mean") + 1, F.size("mean")),
-    )
-    comps = inv.select(
-        *group_cols,
-        F.struct(
-            F.col("c").alias("c"),
-            F.log("weight").alias("logw"),
-            F.col("mean").alias("mean"),
-            rows.alias("prec_rows"),
-            F.col("logdet").alias("logdet"),
-        ).alias("comp"),
-    )
-    return comps.groupBy(*group_cols).agg(F.collect_list("comp").alias("comps"))
-
-
-def _dot(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
-
-
-def _log_density(z: Column) -> Column:
-    """Log of weight * density for one component; `z` holds the component `p` (precision as an
-    array of rows) and the point's offset `dx` from its mean, both lambda values."""
-    p, dx = z["p"], z["dx"]
-    quad = _dot(dx, F.transform(p["prec_rows"], lambda row: _dot(row, dx)))
-    return p["logw"] - F.lit(0.5) * (F.size(dx) * F.lit(_LOG_2PI) + p["logdet"] + quad)
-
-
-def _em_round(points: DataFrame, params: DataFrame, group_cols: list[str], shape) -> DataFrame:
-    """One E-step and M-step for the given (active) groups; returns new component rows with
-    the log-likelihood of the parameters the round started from."""
-    prepared = _prepare(params, group_cols)
-    w = shape.width
-    e = shape.attach(points, prepared, group_cols, 2 * w * w + w + 3).select(
-        *group_cols,
-        "features",
-        "comps",
-        F.transform("comps", lambda p: F.zip_with(F.col("features"), p["mean"], lambda a, b: a - b)).alias("dxs"),
-    )
-    e = e.select(
-        *group_cols,
-        "comps",
-        "dxs",
-        F.transform(F.arrays_zip(F.col("comps").alias("p"), F.col("dxs").alias("dx")), _log_density).alias("lp"),
-    )
-    e = e.withColumn("_top", F.array_max("lp"))
-    e = e.withColumn(
-        "lse",
-        F.col("_top")
-        + F.log(F.aggregate("lp", F.lit(0.0), lambda acc, l: acc + F.exp(l - F.col("_top")))),
-    )
-    e = e.select(
-        *group_cols,
-        "lse",
-        F.posexplode(
-            F.arrays_zip(
-                F.col("comps.c").alias("c"), F.col("comps.mean").alias("m"), "lp", F.col("dxs").alias("dx")
-            )
-        ).alias("_i", "z"),
-    )
-    e = e.select(
-        *group_cols,
-        "lse",
-        F.col("z.c").alias("c"),
-        F.col("z.m").alias("shift"),
-        F.exp(F.col("z.lp") - F.col("lse")).alias("r"),
-        F.col("z.dx").alias("dx"),
-    ).where(F.col("r") > 0)
-    sums = e.groupBy(*group_cols, "c").agg(
-        F.sum("r").alias("w"),
-        F.sum(F.col("r") * F.col("lse")).alias("llh_part"),
-        F.first("shift").alias("shift"),
-        vector_to_array(Summarizer.sum(array_to_vector("dx"), F.col("r"))).alias("s1"),
-        vector_to_array(Summarizer.sum(array_to_vector(outer(F.col("dx"))), F.col("r"))).alias("s2"),
-    )
-    d = F.size("shift")
-    m1 = F.transform("s1", lambda v: v / F.col("w"))
-    cov = F.transform(
-        F.sequence(F.lit(0), d * d - 1),
-        lambda t: F.col("s2")[t] / F.col("w")
-        - F.col("m1")[F.floor(t / d).cast("int")] * F.col("m1")[(t % d).cast("int")],
-    )
-    group = Window.partitionBy(*group_cols)
-    staged = sums.select(*group_cols, "c", "w", "llh_part", "shift", "s2", m1.alias("m1"))
-    return (
-        staged
-        .select(
-            *group_cols,
-            "c",
-            (F.col("w") / F.sum("w").over(group)).alias("weight"),
-            F.zip_with("shift", "m1", lambda a, b: a + b).alias("mean"),
-            cov.alias("cov"),
-            F.sum("llh_part").over(group).alias("llh"),
-        )
-    )
+# A component's numbers are its weight, the points' mean variance, its mean and its covariance.
+
+
+def _moments(points: np.ndarray, marks: np.ndarray, means: np.ndarray, k: int) -> np.ndarray:
+    """Number of points, sums of their offsets from the first mean, and of the squares."""
+    offset = points - means[0]
+    return np.concatenate([[len(points)], offset.sum(axis=0), (offset**2).sum(axis=0)])[None]
+
+
+def _start(means: np.ndarray, score: float, sums: np.ndarray, k: int) -> tuple[np.ndarray, None, bool]:
+    n, width = sums[0, 0], means.shape[1]
+    variance = np.maximum(sums[0, 1 + width :] / n - (sums[0, 1 : 1 + width] / n) ** 2, 0)
+    same = [1 / len(means), variance.mean()], np.diag(variance).ravel()
+    return np.array([np.concatenate([same[0], m, same[1]]) for m in means]), None, False
+
+
+def _log_densities(points: np.ndarray, mixture: np.ndarray) -> np.ndarray:
+    """Log of weight times density of every point under every component."""
+    width = points.shape[1]
+    out = np.empty((len(points), len(mixture)))
+    for c, (weight, scale, *rest) in enumerate(mixture):
+        cov = np.array(rest[width:]).reshape(width, width)
+        ridge = RIDGE * max(scale, 1e-300) + 1e-300
+        cov = (cov + cov.T) / 2
+        try:
+            factor = np.linalg.cholesky(cov + ridge * np.eye(width))
+        except np.linalg.LinAlgError:  # rounding left an eigenvalue below zero
+            values, vectors = np.linalg.eigh(cov)
+            cov = (vectors * np.maximum(values, ridge)) @ vectors.T
+            factor = np.linalg.cholesky(cov + max(ridge, RIDGE * values[-1]) * np.eye(width))
+        z = np.linalg.solve(factor, (points - rest[:width]).T)
+        out[:, c] = math.log(weight) - 0.5 * (width * _LOG_2PI + (z**2).sum(axis=0)) - np.log(np.diag(factor)).sum()
+    return out
+
+
+def _share_out(points: np.ndarray, marks: np.ndarray, mixture: np.ndarray, k: int) -> np.ndarray:
+    """For each component: its share of the points, of the log-likelihood, and its sums of offsets from its
+    mean and of their products."""
+    density = _log_densities(points, mixture)
+    top = density.max(axis=1, keepdims=True)
+    total = top + np.log(np.exp(density - top).sum(axis=1, keepdims=True))
+    share = np.exp(density - total)
+    rows = []
+    for c, own in enumerate(share.T):
+        offset = points - mixture[c, 2 : 2 + points.shape[1]]
+        weighted = offset * own[:, None]
+        rows.append(np.concatenate([[own.sum(), own @ total[:, 0]], weighted.sum(axis=0), (weighted.T @ offset).ravel()]))
+    return np.array(rows)
+
+
+def _maximize(tol: float):
+    def change(mixture: np.ndarray, score: float | None, sums: np.ndarray, k: int) -> tuple[np.ndarray, float, bool]:
+        likelihood = sums[:, 1].sum()
+        held = sums[:, 0] > 0
+        mixture, sums = mixture[held], sums[held]
+        width = math.isqrt(4 * (mixture.shape[1] - 2) + 1) // 2  # width + width**2 numbers
+        shift = sums[:, 2 : 2 + width] / sums[:, :1]
+        products = sums[:, 2 + width :] / sums[:, :1] - (shift[:, :, None] * shift[:, None, :]).reshape(len(shift), -1)
+        new = np.column_stack([sums[:, 0] / sums[:, 0].sum(), mixture[:, 1], mixture[:, 2 : 2 + width] + shift, products])
+        return new, likelihood, score is not None and abs(likelihood - score) <= tol
+
+    return change
+
+
+def _report(keys: list[str]):
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = [*keys, "component", "weight", "mean", "cov"]
+        for pdf in frames:
+            out = []
+            for *key, model in pdf[[*keys, "model"]].itertuples(index=False, name=None):
+                mixture = np.array([np.asarray(m, float) for m in model])
+                width = math.isqrt(4 * (mixture.shape[1] - 2) + 1) // 2
+                order = sorted(range(len(mixture)), key=lambda c: mixture[c, 2 : 2 + width].tolist())
+                for i, c in enumerate(order):
+                    cov = mixture[c, 2 + width :].reshape(width, width)
+                    cov = (cov + cov.T) / 2
+                    values, vectors = np.linalg.eigh(cov)
+                    if values.min() < 0:
+                        cov = (vectors * np.maximum(values, 0)) @ vectors.T
+                        cov = (cov + cov.T) / 2
+                    weight = mixture[c, 0] / mixture[:, 0].sum()
+                    out.append((*key, i, weight, mixture[c, 2 : 2 + width].tolist(), cov.tolist()))
+            yield pd.DataFrame(out, columns=columns)
+
+    return run
+
+
+def fit_shared(
+    points: SharedPoints, k, fit_cols: list[str], *, max_iter: int = MAX_ITER, tol: float = TOLERANCE, seed: int = 42
+) -> DataFrame:
+    """(group..., fit..., component, weight, mean, cov) with cov as an array of rows. `k` is as for
+    `SharedPoints.new_fits`."""
+    keys = [*points.group_cols, *fit_cols]
+    fits, numbers = kmeans.seeded_fits(points, k, fit_cols, seed)
+    fits = cut_lineage(update(fits, points.sums(fits, fit_cols, _moments, numbers), keys, _start))
+    fits = iterate(points, fits, fit_cols, _share_out, _maximize(tol), max_iter, numbers * (points.width + 3))
+    schema = "".join(f"`{c}` {fits.schema[c].dataType.simpleString()}, " for c in keys)
+    return cut_lineage(fits.mapInPandas(_report(keys), schema + "component int, weight double, mean array<double>, cov array<array<double>>"))
 
 
-def fit(
-    points: DataFrame,
-    group_cols: list[str],
-    id_col: str,
-    k,
-    *,
-    max_iter: int = MAX_ITER,
-    tol: float = TOLERANCE,
-    seed: int = 42,
-) -> DataFrame:
+def fit(points: DataFrame, group_cols: list[str], id_col: str, k, **settings) -> DataFrame:
     """(group..., component, weight, mean, cov) with cov as a d x d array of rows.
 
     `points` holds group keys, a unique `id_col` per group and `features`. `k` is an int or a
     DataFrame (group..., k). A group gets at most min(k, distinct points) components;
     components are numbered in ascending order of their means.
     """
-    points = balanced(points.select(*group_cols, id_col, "features"))
-    try:
-        sizes = kmeans.distinct_counts(points, group_cols)
-        if isinstance(k, DataFrame):
-            sizes = sizes.join(k.select(*group_cols, "k"), group_cols)
-        else:
-            sizes = sizes.withColumn("k", F.lit(int(k)))
-        sizes = cut_lineage(
-            sizes.withColumn("k_eff", F.least(F.col("k").cast("long"), F.col("n_distinct")))
-        )
-        shape = kmeans.Shape(sizes)
-        means = kmeans.seed_centers(points, sizes, group_cols, id_col, seed, shape)
-        var = _diag_variance(points, group_cols)
-        d_cov = F.transform(
-            F.sequence(F.lit(0), F.size("var") * F.size("var") - 1),
-            lambda t: F.when(
-                t % F.size("var") == F.floor(t / F.size("var")),
-                F.col("var")[F.floor(t / F.size("var")).cast("int")],
-            ).otherwise(F.lit(0.0)),
-        )
-        scale = F.aggregate("var", F.lit(0.0), lambda a, b: a + b) / F.size("var")
-        start = means.join(var, group_cols).join(sizes.select(*group_cols, "k_eff"), group_cols)
-        params = cut_lineage(
-            start.select(
-                *group_cols,
-                F.col("cluster").alias("c"),
-                (F.lit(1.0) / F.col("k_eff")).alias("weight"),
-                F.col("center").alias("mean"),
-                d_cov.alias("cov"),
-                scale.alias("scale"),
-                F.lit(None).cast("double").alias("llh"),
-                F.lit(False).alias("done"),
-            )
-        )
-        for _ in range(max_iter):
-            active = params.where(~F.col("done"))
-            scales = active.groupBy(*group_cols).agg(F.first("scale").alias("scale"))
-            prev = active.groupBy(*group_cols).agg(F.first("llh").alias("prev"))
-            new = _em_round(points, active, group_cols, shape).join(scales, group_cols).join(prev, group_cols)
-            gained = F.abs(F.col("llh") - F.col("prev")) <= F.lit(tol)
-            new = new.select(
-                *group_cols, "c", "weight", "mean", "cov", "scale", "llh",
-                F.coalesce(gained, F.lit(False)).alias("done"),
-            )
-            params = cut_lineage(kmeans.compact(params.where("done").unionByName(new)))
-            if params.where(~F.col("done")).limit(1).count() == 0:
-                break
-        return cut_lineage(_report(params, group_cols))
-    finally:
-        points.unpersist()
-
-
-def _report(params: DataFrame, group_cols: list[str]) -> DataFrame:
-    key_fields = [f for f in params.schema.fields if f.name in group_cols]
-    keys = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in key_fields)
-    schema = f"{keys}, c int, weight double, mean array<double>, cov array<array<double>>"
-
-    def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        total = float(pdf["weight"].sum())
-        for _, r in pdf.iterrows():
-            mean = np.asarray(r["mean"], dtype=float)
-            d = mean.size
-            cov = np.asarray(r["cov"], dtype=float).reshape(d, d)
-            cov = (cov + cov.T) / 2.0
-            vals, vecs = np.linalg.eigh(cov)
-            if vals.min() < 0:
-                cov = (vecs * np.maximum(vals, 0.0)) @ vecs.T
-                cov = (cov + cov.T) / 2.0
-            out.append(
-                {
-                    **{c: r[c] for c in group_cols},
-                    "c": int(r["c"]),
-                    "weight": float(r["weight"]) / total,
-                    "mean": mean.tolist(),
-                    "cov": [row.tolist() for row in cov],
-                }
-            )
-        return pd.DataFrame(out, columns=[*group_cols, "c", "weight", "mean", "cov"])
-
-    cleaned = params.groupBy(*group_cols).applyInPandas(per_group, schema)
-    order = Window.partitionBy(*group_cols).orderBy("mean")
-    return cleaned.select(
-        *group_cols,
-        (F.row_number().over(order) - 1).cast("int").alias("component"),
-        "weight",
-        "mean",
-        "cov",
-    )
+    with SharedPoints(points, group_cols, id_col) as shared:
+        return fit_shared(shared, k, [], **settings)
