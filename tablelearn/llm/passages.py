@@ -2,8 +2,9 @@
 
 Equal passages are found by anchors: of every few neighbouring word sequences, the one with the
 smallest hash. Passages of enough words that occur in two documents have an anchor in common,
-wherever they stand. Anchors that an earlier document has too are joined into runs, and the words
-before and after a run are compared with those of the earlier document, up to the true ends.
+wherever they stand. Around anchors that occur more than once, every sequence of the shortest length
+that counts as a passage is looked up among all others, so a phrase that also stands elsewhere on
+its own hides no longer passage. Sequences that occur earlier are joined into runs.
 
 Similar paragraphs (lines) are found by MinHash: those that collide in a band of hash minima are
 verified by the exact Jaccard similarity of their five-word shingles. Connected paragraphs form a
@@ -17,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,54 +45,92 @@ def tune_bands(similarity: float, recall: float, max_bands: int = 4) -> tuple[in
     return best
 
 
+def _smallest(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first, at, row): of the `size` neighbouring sequences of `size` words from each word `first` on, the
+    smallest hash is at word `at`; `row` is the text. Places with too few words after them are left out."""
+    grams = shingle_hashes(hashes, size)
+    if len(grams) < size:
+        return (np.empty(0, np.int64),) * 3
+    lowest = np.lib.stride_tricks.sliding_window_view(grams, size).argmin(axis=1)
+    first = np.arange(len(lowest))
+    row = np.searchsorted(bounds, first, "right") - 1
+    inside = first + 2 * size - 1 <= bounds[row + 1]
+    return first[inside], (first + lowest)[inside], row[inside]
+
+
 def _anchors(docs: DataFrame, size: int) -> DataFrame:
     """(id, at, key): word position and hash of the smallest of every `size` neighbouring sequences
-    of `size` words. Equal passages of 2 * size - 1 words share one, and no word between two
-    neighbouring anchors of a text is outside both."""
+    of `size` words. Equal passages of 2 * size - 1 words share one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in row_blocks(batch.column(1)):
                 hashes, bounds, _, _ = hash_words(batch.column(1).slice(a, b - a).to_pylist(), PUNCTUATION)
-                grams = shingle_hashes(hashes, size)
-                if len(grams) < size:
-                    continue
-                lowest = np.lib.stride_tricks.sliding_window_view(grams, size).argmin(axis=1)
-                first = np.arange(len(lowest))
-                row = np.searchsorted(bounds, first, "right") - 1
-                inside = first + 2 * size - 1 <= bounds[row + 1]
-                at = (first + lowest)[inside]
+                _, at, row = _smallest(hashes, bounds, size)
                 new = np.diff(at, prepend=-1) != 0
-                at, row = at[new], row[inside][new]
+                at, row = at[new], row[new]
+                keys = shingle_hashes(hashes, size)[at]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(a, b - a).take(pa.array(row)), pa.array((at - bounds[row]).astype(np.int32)),
-                     pa.array(grams[at].view(np.int64))], ["id", "at", "key"])
+                     pa.array(keys.view(np.int64))], ["id", "at", "key"])
 
     return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, at int, key bigint")
 
 
-def _equal_runs(docs: DataFrame, size: int) -> DataFrame:
-    """(id, low, high, source, shift, before, after): words low to high of a text are those of an
-    earlier place, `shift` words further on there; before and after are the words around that place."""
+def _sequences(docs: DataFrame, anchors: DataFrame, size: int, words: int) -> DataFrame:
+    """(id, at, own, key): every sequence of `words` words around the given anchors (id, spans: their
+    positions), with its hash. `own` is where the text has that sequence first."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in row_blocks(batch.column(1)):
+                part = batch.slice(a, b - a)
+                hashes, bounds, _, _ = hash_words(part.column(1).to_pylist(), PUNCTUATION)
+                first, at, row = _smallest(hashes, bounds, size)
+                held = pc.list_flatten(part.column(2)).to_numpy()
+                texts = np.repeat(np.arange(b - a), pc.list_value_length(part.column(2)).to_numpy())
+                marked = np.zeros(len(hashes), bool)
+                marked[held + bounds[texts]] = True
+                wanted = marked[at] & (first + words <= bounds[row + 1])
+                first, row = first[wanted], row[wanted]
+                keys = shingle_hashes(hashes, words)[first]
+                order = np.lexsort((first, keys, row))
+                new = (np.diff(keys[order], prepend=0) != 0) | (np.diff(row[order], prepend=-1) != 0)
+                own = np.empty_like(first)
+                own[order] = first[order][np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(pa.array(row)), *(pa.array((x - bounds[row]).astype(np.int32)) for x in (first, own)),
+                     pa.array(keys.view(np.int64))], ["id", "at", "own", "key"])
+
+    kind = docs.schema["id"].dataType.simpleString()
+    return _with_texts(docs, anchors).mapInArrow(run, f"id {kind}, at int, own int, key bigint")
+
+
+def _equal_runs(docs: DataFrame, words: int) -> DataFrame:
+    """(id, low, high, source, shift): words low to high of a text are those of an earlier place, `shift`
+    words further on there. Together these are all words in sequences of `words` that occur earlier."""
+    size = (words + 1) // 2
     anchors, path = write_stage(_anchors(docs, size))
-    # Most anchors occur once: only their keys are dealt out to count them.
-    repeated = anchors.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    members, member_path = write_stage(anchors.join(repeated, "key"))
-    delete_stage(docs.sparkSession, path)
-    first = members.groupBy("key").agg(F.min(F.struct("id", "at")).alias("first"))
-    later = members.join(first, "key").where(F.struct("id", "at") > F.col("first"))
-    later = later.select("id", "at", F.col("first.id").alias("source"), (F.col("first.at") - F.col("at")).alias("shift"))
+    # Tables of keys are written before they are joined, so that Spark can split a frequent key over tasks.
+    repeated, repeated_path = write_stage(anchors.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"))
+    held = anchors.join(repeated, "key", "left_semi").groupBy("id").agg(F.collect_list("at").alias("spans"))
+    held, held_path = write_stage(held)
+    sequences, sequence_path = write_stage(_sequences(docs, held, size, words))
+    for done in (path, repeated_path, held_path):
+        delete_stage(docs.sparkSession, done)
+    first = sequences.groupBy("key").agg(
+        F.min("id").alias("source"), F.min_by("own", "id").alias("from"), F.count(F.lit(1)).alias("n"))
+    first, first_path = write_stage(first.where("n > 1").drop("n"))
+    later = sequences.join(first, "key").where((F.col("id") > F.col("source")) | (F.col("at") > F.col("from")))
+    later = later.select("id", "at", "source", (F.col("from") - F.col("at")).alias("shift"))
     by_place = Window.partitionBy("id").orderBy("at")
     joins = ((F.lag("source").over(by_place) == F.col("source")) & (F.lag("shift").over(by_place) == F.col("shift"))
-             & (F.col("at") - F.lag("at").over(by_place) <= size))
+             & (F.col("at") - F.lag("at").over(by_place) <= words))
     opens = later.withColumn("opens", (~F.coalesce(joins, F.lit(False))).cast("int"))
     runs = opens.withColumn("run", F.sum("opens").over(by_place)).groupBy("id", "run").agg(
-        F.min("at").alias("low"), (F.max("at") + size).alias("high"), F.first("source").alias("source"), F.first("shift").alias("shift"))
-    runs, run_path = write_stage(runs.drop("run").withColumns({"from": F.expr("low + shift"), "to": F.expr("high + shift")}))
-    delete_stage(docs.sparkSession, member_path)
-    around, around_path = write_stage(_surroundings(docs, runs.select("source", "from", "to").distinct(), 2 * size))
-    found, _ = write_stage(runs.join(around, ["source", "from", "to"]).drop("from", "to"))
-    for done in (run_path, around_path):
+        F.min("at").alias("low"), (F.max("at") + words).alias("high"), F.first("source").alias("source"), F.first("shift").alias("shift"))
+    found, _ = write_stage(runs.drop("run"))
+    for done in (sequence_path, first_path):
         delete_stage(docs.sparkSession, done)
     return found
 
@@ -101,22 +141,10 @@ def _with_texts(docs: DataFrame, spans: DataFrame) -> DataFrame:
     return docs.join(spans, "id").select("id", "text", "spans")
 
 
-def _surroundings(docs: DataFrame, places: DataFrame, reach: int) -> DataFrame:
-    """(source, from, to, before, after): hashes of the words on either side, nearest first."""
-    spans, _ = write_stage(places.groupBy(F.col("source").alias("id")).agg(F.collect_list(F.struct("from", "to")).alias("spans")))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc_id, text, spans in zip(batch.column(0), batch.column(1), batch.column(2)):
-                words = hash_words([text.as_py()], PUNCTUATION)[0].astype(np.uint32)
-                at = [(s["from"], s["to"]) for s in spans.as_py()]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([doc_id.as_py()] * len(at), batch.schema.field(0).type), *(pa.array([x[k] for x in at], pa.int32()) for k in (0, 1)),
-                     pa.array([words[max(0, a - reach) : a][::-1].tobytes() for a, _ in at], pa.binary()),
-                     pa.array([words[b : b + reach].tobytes() for _, b in at], pa.binary())], ["source", "from", "to", "before", "after"])
-
-    kind = docs.schema["id"].dataType.simpleString()
-    return _with_texts(docs, spans).mapInArrow(run, f"source {kind}, `from` int, `to` int, before binary, after binary")
+def _join_lists(docs: DataFrame, lists: DataFrame, id_col: str, list_col: str, how: str = "inner") -> DataFrame:
+    """Join a written table of one list an id, broadcast only if all entries together are few."""
+    entries = lists.agg(F.coalesce(F.sum(F.size(list_col)), F.lit(0))).first()[0]
+    return join_small(docs, lists, id_col, how, rows=entries, row_bytes=100)
 
 
 def _shingles(hashes: np.ndarray, first: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -190,7 +218,7 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                     [pa.array([s["content"] for s in spans], pa.int64()), pa.array(sets, pa.list_(pa.int64()))],
                     ["content", "shingles"])
 
-    held = join_small(docs, spans, "id", row_bytes=400).select("text", "spans")
+    held = _join_lists(docs, spans, "id", "spans").select("text", "spans")
     sets, _ = write_stage(held.mapInArrow(run, "content bigint, shingles array<bigint>"))
     delete_stage(docs.sparkSession, path)
     return sets
@@ -273,17 +301,11 @@ def _similar_lines(docs: DataFrame, similarity: float, recall: float) -> DataFra
     return found
 
 
-def _extent(words: np.ndarray, starts: np.ndarray, span: dict) -> tuple[int, int]:
-    """First and last word (exclusive) of a similar line, or of an equal run up to its true ends."""
-    low, high = span["low"], span["high"]
-    if span["before"] is None:
-        return int(np.searchsorted(starts, low)), int(np.searchsorted(starts, high))
-    ends = []
-    for theirs, own in ((span["before"], words[:low][::-1]), (span["after"], words[high:])):
-        theirs = np.frombuffer(theirs, np.uint32)
-        n = min(len(theirs), len(own))
-        ends.append(int(np.append(theirs[:n] != own[:n], True).argmax()))
-    return low - ends[0], high + ends[1]
+def _extent(starts: np.ndarray, span: dict) -> tuple[int, int]:
+    """First and last word (exclusive) of an equal run, or of a similar line, which has no shift."""
+    if span["shift"] is None:
+        return int(np.searchsorted(starts, span["low"])), int(np.searchsorted(starts, span["high"]))
+    return span["low"], span["high"]
 
 
 def repeated_passages(
@@ -304,24 +326,23 @@ def repeated_passages(
     start and stop are byte offsets in the UTF-8 text; `kept_in` is the document with the first
     occurrence (smallest id, then position). Runs of fewer than `min_words` repeated words are left
     alone, such as stock phrases. A document that repeats itself is reported too. Null, empty and
-    wordless texts have no passages. Equal ids are told apart by position only, so ids should be
+    wordless texts have no passages, and rows without an id are left out. Equal ids are told apart by position only, so ids should be
     unique.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    equal = _equal_runs(texts, max(1, (min_words + 1) // 2))
+    equal = _equal_runs(texts, min_words)
     spans = equal.unionByName(_similar_lines(texts, similarity, recall), allowMissingColumns=True)
     spans, path = write_stage(spans.groupBy("id").agg(
-        F.collect_list(F.struct("low", "high", "source", "shift", "before", "after")).alias("spans")))
+        F.collect_list(F.struct("low", "high", "source", "shift")).alias("spans")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for doc_id, text, spans in zip(batch.column(0), batch.column(1), batch.column(2)):
                 doc_id, text = doc_id.as_py(), text.as_py()
-                hashes, _, starts, _ = hash_words([text], PUNCTUATION)
-                words, starts = hashes.astype(np.uint32), np.append(starts, len(text))
+                starts = np.append(hash_words([text], PUNCTUATION)[2], len(text))
                 merged: list[list] = []
-                for low, high, span in sorted(((*_extent(words, starts, s), s) for s in spans.as_py()), key=lambda x: x[:2]):
+                for low, high, span in sorted(((*_extent(starts, s), s) for s in spans.as_py()), key=lambda x: x[:2]):
                     if merged:
                         last = merged[-1]
                         few = (1 - similarity) * min(last[1] - last[0], high - low)
@@ -346,7 +367,7 @@ def remove_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id"
     """`docs` without the given byte ranges (id, start, stop); texts without any are unchanged."""
     cuts = passages.groupBy(id_col).agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("_cuts"))
     cuts, _ = write_stage(cuts)
-    marked = join_small(docs, cuts, id_col, "left", row_bytes=200)
+    marked = _join_lists(docs, cuts, id_col, "_cuts", "left")
     data = F.col(text_col).cast("binary")
     ends = F.concat(F.col("_cuts.start"), F.array(F.length(data).cast("long")))
     begins = F.concat(F.array(F.lit(0).cast("long")), F.col("_cuts.stop"))
