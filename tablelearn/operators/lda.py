@@ -14,8 +14,12 @@ Edges are the large table, so they stay where they are. They are laid out once a
 each with the edges between some of the documents and some of the terms, and kept for all rounds. A
 round sends every block the counts of its documents and terms, computes all of its shares in one go,
 and adds up the partial sums of all blocks. A document with a huge vocabulary and a term found
-everywhere are both spread over many blocks. The grid has more columns of terms the more terms there
-are for each document, which keeps the counts that are sent few.
+everywhere are both spread over many blocks.
+
+A row of the grid holds neighbouring documents of a group, and a term's counts go only to the rows that
+have the term. Groups thus share few rows, and what a round sends grows no faster than the edges. The
+grid has more columns of terms the more terms a group has for each document, which keeps the counts
+that are sent few.
 
 Each round's counts are written under `state_dir/round-NNNN`. A fit started again with the same
 state_dir and input resumes after the last completed round, and the files also cut the plan's lineage
@@ -44,7 +48,8 @@ from tablelearn.session import checkpoint_root, cut_lineage, delete_stage, write
 
 MAX_ITER = 20  # EM rounds per fit
 TOPIC_CONCENTRATION = 1.1  # eta, the prior on topic-term distributions
-BLOCK_EDGES = 500_000  # edges of a block, about
+BLOCK_EDGES = 500_000  # edges of a block, at most about
+SMALL_BLOCK = 50_000  # edges that are worth a block of their own while tasks are idle
 ID_BITS = 40  # a document's or term's key is its group's number, then its id in so many bits
 
 
@@ -117,21 +122,31 @@ def _block(key: str, blocks: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
 
 
-def _grid(edges: int, docs: int, terms: int, partitions: int) -> tuple[int, int]:
+def _grid(edges: int, docs: int, terms: int, groups: int, partitions: int) -> tuple[int, int]:
     """(rows of documents, columns of terms) of the grid. Each document's counts are sent once per column
-    and each term's once per row; with a given number of blocks, this shape sends the fewest."""
-    blocks = max(4 * partitions, math.ceil(edges / BLOCK_EDGES))
-    columns = min(blocks, max(1, round(math.sqrt(blocks * terms / max(docs, 1)))))
+    and each term's once per row of its group; with a given number of blocks, this shape sends the fewest."""
+    blocks = max(math.ceil(edges / BLOCK_EDGES), min(2 * partitions, math.ceil(edges / SMALL_BLOCK)))
+    of_group = max(1, blocks // max(groups, 1))
+    columns = min(of_group, max(1, round(math.sqrt(of_group * terms / max(docs, 1)))))
     return math.ceil(blocks / columns), columns
 
 
 def lay_out(edges: DataFrame, grid: tuple[int, int]) -> DataFrame:
-    """Edges (doc, term, n) with keys as ids, placed by block of the grid."""
+    """Edges (doc, term, n) with keys as ids, placed by block of the grid. Rows are ranges of documents with
+    about as many edges each; they are written, since the ranges may differ if they are drawn again."""
     n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = edges.select(_block("doc", grid[0]).alias("row"), _block("term", grid[1]).alias("column"), "doc", "term", "n")
+    ranged = edges.select("doc", "term", "n").repartitionByRange(grid[0], "doc", "term")
+    placed = cut_lineage(ranged.select(F.spark_partition_id().alias("row"), _block("term", grid[1]).alias("column"), "doc", "term", "n"))
     return placed.repartition(n, "row", "column").sortWithinPartitions("row", "column")
 
 
+def rows_of(placed: DataFrame) -> DataFrame:
+    """(kind, key, row): the rows of the grid that have each document and each term."""
+    n = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ends = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(key).alias("key")) for kind, key in (("docs", "doc"), ("terms", "term"))])
+    return placed.select(F.col("row").alias("at"), F.explode(ends).alias("end")).select("end.kind", "end.key", F.col("at").alias("row")).distinct().repartition(n, "kind", "key")
+
+
 def _share_out(edges: pa.Table, counts: pa.Table) -> pa.Table:
     """New partial counts of a block's documents, terms and groups."""
     topics = [c for c in counts.column_names if c.startswith("t")]
@@ -157,12 +172,17 @@ def _share_out(edges: pa.Table, counts: pa.Table) -> pa.Table:
     return pa.table([pa.array(kinds, pa.string()), pa.array(np.concatenate([k for _, k, _ in parts])), *map(pa.array, sums)], ["kind", "key", *topics])
 
 
-def next_counts(placed: DataFrame, grid: tuple[int, int], docs: DataFrame, terms: DataFrame, k: int) -> DataFrame:
-    """(kind, key, t0..): the counts that follow from the weights `docs` and `terms` (key, t0..)."""
-    rows, columns = (F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in grid)
+def next_counts(
+    placed: DataFrame, grid: tuple[int, int], docs: DataFrame, terms: DataFrame, k: int, rows: DataFrame | None = None
+) -> DataFrame:
+    """(kind, key, t0..): the counts that follow from the weights `docs` and `terms` (key, t0..). `rows` is
+    `rows_of(placed)`, for those who keep it over several rounds."""
     topics = [f"t{c}" for c in range(k)]
-    sent = docs.select(_block("key", grid[0]).alias("row"), columns.alias("column"), F.lit("docs").alias("kind"), "key", *topics).unionByName(
-        terms.select(rows.alias("row"), _block("key", grid[1]).alias("column"), F.lit("terms").alias("kind"), "key", *topics))
+    weights = docs.select(F.lit("docs").alias("kind"), "key", *topics).unionByName(
+        terms.select(F.lit("terms").alias("kind"), "key", *topics))
+    columns = F.when(F.col("kind") == "docs", F.sequence(F.lit(0), F.lit(grid[1] - 1))).otherwise(F.array(_block("key", grid[1])))
+    sent = weights.join(rows_of(placed) if rows is None else rows, ["kind", "key"]).select(
+        "row", F.explode(columns).alias("column"), "kind", "key", *topics)
     block = ["row", "column"]
     parts = placed.groupBy(*block).cogroup(sent.groupBy(*block)).applyInArrow(
         _share_out, f"kind string, key bigint, {', '.join(f'{t} double' for t in topics)}")
@@ -221,35 +241,41 @@ def fit_em(
         _key(F.col("_g"), "doc").alias("doc"), _key(F.col("_g"), "term").alias("term"), "n")
 
     start, held = _adopt(spark, state_dir, max_iter)
-    if held is None:
-        random = [unit_random(F.col("doc"), F.col("term"), F.lit(c), seed=seed) for c in range(k)]
-        total = sum(random[1:], random[0])
-        ends = {"docs": F.col("doc"), "terms": F.col("term"), "totals": F.shiftright("doc", ID_BITS)}
-        ends = F.array(*[F.struct(F.lit(kind).alias("kind"), key.alias("key")) for kind, key in ends.items()])
-        first = edges.select(F.explode(ends).alias("end"), *[(F.col("n") * r / total).alias(t) for r, t in zip(random, topics)])
-        first = first.groupBy("end.kind", "end.key").agg(*[F.sum(t).alias(t) for t in topics])
-        held = write_stage_at(first, f"{state_dir}/round-0000", ("kind",))
+    n_edges, n_docs, n_terms = edges.agg(F.count(F.lit(1)), F.approx_count_distinct("doc"), F.approx_count_distinct("term")).first()
+    rounds = range(start + 1, max_iter + 1) if n_edges else range(0)
+    kept = []
+    if rounds:
+        grid = _grid(n_edges, n_docs, n_terms, n_groups, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        edges = lay_out(edges, grid).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = rows_of(edges).persist(StorageLevel.MEMORY_AND_DISK)
+        kept = [rows, edges]
 
     def counts(kind: str) -> DataFrame:
         schema = f"key bigint, {', '.join(f'{t} double' for t in topics)}, kind string"
         return spark.read.schema(schema).parquet(held).where(F.col("kind") == kind).drop("kind")
 
-    if start < max_iter and n_groups and not edges.isEmpty():
-        grid = _grid(edges.count(), counts("docs").count(), counts("terms").count(), int(spark.conf.get("spark.sql.shuffle.partitions")))
-        placed = lay_out(edges, grid).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            for r in range(start + 1, max_iter + 1):
-                per_group = counts("totals").withColumnRenamed("key", "_g").join(numbered.select("_g", "W"), "_g").select(
-                    "_g", F.array(*[F.col(t) + F.col("W") * F.lit(eta - 1.0) for t in topics]).alias("_all"))
-                docs = counts("docs").select("key", *[(F.col(t) + F.lit(alpha - 1.0)).alias(t) for t in topics])
-                terms = counts("terms").withColumn("_g", F.shiftright("key", ID_BITS))
-                terms = join_small(terms, per_group, "_g", rows=n_groups, row_bytes=48 + 8 * k).select(
-                    "key", *[((F.col(t) + F.lit(eta - 1.0)) / F.col("_all")[c]).alias(t) for c, t in enumerate(topics)])
-                new = write_stage_at(next_counts(placed, grid, docs, terms, k), f"{state_dir}/round-{r:04d}", ("kind",))
-                delete_stage(spark, held)
-                held = new
-        finally:
-            placed.unpersist()
+    try:
+        if held is None:
+            random = [unit_random(F.col("doc"), F.col("term"), F.lit(c), seed=seed) for c in range(k)]
+            total = sum(random[1:], random[0])
+            ends = {"docs": F.col("doc"), "terms": F.col("term"), "totals": F.shiftright("doc", ID_BITS)}
+            ends = F.array(*[F.struct(F.lit(kind).alias("kind"), key.alias("key")) for kind, key in ends.items()])
+            first = edges.select(F.explode(ends).alias("end"), *[(F.col("n") * r / total).alias(t) for r, t in zip(random, topics)])
+            first = first.groupBy("end.kind", "end.key").agg(*[F.sum(t).alias(t) for t in topics])
+            held = write_stage_at(first, f"{state_dir}/round-0000", ("kind",))
+        for r in rounds:
+            per_group = counts("totals").withColumnRenamed("key", "_g").join(numbered.select("_g", "W"), "_g").select(
+                "_g", F.array(*[F.col(t) + F.col("W") * F.lit(eta - 1.0) for t in topics]).alias("_all"))
+            docs = counts("docs").select("key", *[(F.col(t) + F.lit(alpha - 1.0)).alias(t) for t in topics])
+            terms = counts("terms").withColumn("_g", F.shiftright("key", ID_BITS))
+            terms = join_small(terms, per_group, "_g", rows=n_groups, row_bytes=48 + 8 * k).select(
+                "key", *[((F.col(t) + F.lit(eta - 1.0)) / F.col("_all")[c]).alias(t) for c, t in enumerate(topics)])
+            new = write_stage_at(next_counts(edges, grid, docs, terms, k, rows), f"{state_dir}/round-{r:04d}", ("kind",))
+            delete_stage(spark, held)
+            held = new
+    finally:
+        for table in kept:
+            table.unpersist()
 
     def fitted(kind: str, item: str | None) -> DataFrame:
         found = counts(kind).withColumn("_g", F.shiftright("key", ID_BITS) if item else F.col("key"))

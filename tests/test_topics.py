@@ -209,3 +209,13 @@ def test_document_topics_cover_every_document(spark):
             assert [r.topic for r in rows if r.is_main] == [max(rows, key=lambda r: (r.mass, -r.topic)).topic]
         else:
             assert all(r.mass == 0 and r.share is None and not r.is_main for r in rows)
+
+
+def test_counts_go_only_to_rows_that_need_them(spark):
+    # 200 corpora of 20 documents over the same 10 terms each.
+    key = f"(id DIV 200 << {lda.ID_BITS})"
+    edges = spark.range(200 * 200).selectExpr(f"{key} + id % 20 AS doc", f"{key} + id DIV 20 % 10 AS term", "1D AS n")
+    sent = {r.kind: r["count"] for r in lda.rows_of(lda.lay_out(edges, (20, 1))).groupBy("kind").count().collect()}
+    # Only a corpus or a document at the edge of a row is sent twice.
+    assert 200 * 20 <= sent["docs"] < 200 * 20 + 20
+    assert 200 * 10 <= sent["terms"] < 200 * 10 + 20 * 10
