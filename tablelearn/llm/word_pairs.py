@@ -33,6 +33,7 @@ FREQUENT_PAIRS = 1 << 19
 HELD_OUT = 10  # one of so many training documents is for learning the weights
 EM_ROUNDS = 100
 BLOCK_BYTES = 4 << 20  # text that a task counts at a time
+SCORE_BYTES = 1 << 19  # text that a task scores at a time, which takes many more columns a word
 
 _WORD = np.int64(-(1 << 63))  # set in the keys of words; keys of pairs are positive
 _END = -1  # key of the end of a document
@@ -107,11 +108,11 @@ def _bucket(counts: np.ndarray) -> np.ndarray:
     return np.frexp(counts.astype(float))[1]
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def _texts(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Blocks of rows with the keys of their words and the number of words of each. Texts come last."""
     for batch in batches:
         texts = batch.column(batch.num_columns - 1)
-        for a, b in row_blocks(texts, BLOCK_BYTES):
+        for a, b in row_blocks(texts, block_bytes):
             hashes, bounds, _, _ = hash_words(texts.slice(a, b - a).to_pylist())
             yield batch.slice(a, b - a), hashes.view(np.int64) | _WORD, np.diff(bounds)
 
@@ -127,7 +128,7 @@ def _count(texts: DataFrame, name: str, keys_of) -> DataFrame:
     """(name, fitted, held) over `texts` (held, text); `keys_of` gives a block's keys and their texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, words, lengths in _texts(batches):
+        for rows, words, lengths in _texts(batches, BLOCK_BYTES):
             keys, text = keys_of(words, lengths)
             yield _tally(name, keys, rows.column(0).to_numpy(zero_copy_only=False)[text])
 
@@ -237,7 +238,7 @@ def score_documents(docs: DataFrame, model: PairModel, frequent_pairs: int = FRE
     counts[other] = 0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, words, lengths in _texts(batches):
+        for rows, words, lengths in _texts(batches, SCORE_BYTES):
             before, place, text = v.pairs(words, lengths)
             pair = before * len(v.counts) + place
             at = np.searchsorted(top_keys, pair)
