@@ -136,7 +136,8 @@ def lay_out(edges: DataFrame, grid: tuple[int, int]) -> DataFrame:
     about as many edges each; they are written, since the ranges may differ if they are drawn again."""
     n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = edges.select("doc", "term", "n").repartitionByRange(grid[0], "doc", "term")
-    placed = cut_lineage(ranged.select(F.spark_partition_id().alias("row"), _block("term", grid[1]).alias("column"), "doc", "term", "n"))
+    row = F.spark_partition_id() if grid[0] > 1 else F.lit(0)
+    placed = cut_lineage(ranged.select(row.alias("row"), _block("term", grid[1]).alias("column"), "doc", "term", "n"))
     return placed.repartition(n, "row", "column").sortWithinPartitions("row", "column")
 
 
@@ -181,8 +182,11 @@ def next_counts(
     weights = docs.select(F.lit("docs").alias("kind"), "key", *topics).unionByName(
         terms.select(F.lit("terms").alias("kind"), "key", *topics))
     columns = F.when(F.col("kind") == "docs", F.sequence(F.lit(0), F.lit(grid[1] - 1))).otherwise(F.array(_block("key", grid[1])))
-    sent = weights.join(rows_of(placed) if rows is None else rows, ["kind", "key"]).select(
-        "row", F.explode(columns).alias("column"), "kind", "key", *topics)
+    if grid[0] > 1:
+        weights = weights.join(rows_of(placed) if rows is None else rows, ["kind", "key"])
+    else:
+        weights = weights.withColumn("row", F.lit(0))  # a small corpus has one row, which needs every count
+    sent = weights.select("row", F.explode(columns).alias("column"), "kind", "key", *topics)
     block = ["row", "column"]
     parts = placed.groupBy(*block).cogroup(sent.groupBy(*block)).applyInArrow(
         _share_out, f"kind string, key bigint, {', '.join(f'{t} double' for t in topics)}")
