@@ -10,6 +10,9 @@ normalized over the k topics and scaled by n; new document and term counts are t
 scaled gammas over each document's and each term's edges. The start gives every edge uniform
 random topic shares (from a hash, so it does not depend on partitioning).
 
+Where there are many groups, those of up to BLOCK_EDGES edges are dealt over the tasks, and each runs all its
+rounds in one task. A single corpus and larger groups are spread over all tasks, as follows.
+
 Edges are the large table, so they stay where they are. They are laid out once as a grid of blocks,
 each with the edges between some of the documents and some of the terms, and kept for all rounds. A
 round sends every block the counts of its documents and terms, computes all of its shares in one go,
@@ -32,6 +35,7 @@ from __future__ import annotations
 import hashlib
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -193,14 +197,48 @@ def next_counts(
     return parts.groupBy("kind", "key").agg(*[F.sum(t).alias(t) for t in topics])
 
 
-def _adopt(spark: SparkSession, state_dir: str, limit: int) -> tuple[int, str | None]:
+def start_shares(k: int, seed: int) -> list[Column]:
+    """t0..t{k-1}: the random topic shares that an edge starts with."""
+    random = [unit_random(F.col("doc"), F.col("term"), F.lit(c), seed=seed) for c in range(k)]
+    total = sum(random[1:], random[0])
+    return [(F.col("n") * r / total).alias(f"t{c}") for c, r in enumerate(random)]
+
+
+def fit_small_groups(edges: DataFrame, k: int, rounds: int, alpha: float, eta: float, seed: int) -> DataFrame:
+    """(kind, key, t0..): the counts after `rounds` rounds over edges (_g, W, doc, term, n), a group at a time."""
+    topics = [f"t{c}" for c in range(k)]
+
+    def run(group: pa.Table) -> pa.Table:
+        n, width = group["n"].to_numpy(), group["W"][0].as_py()
+        (docs, doc), (terms, term) = (np.unique(group[c].to_numpy(), return_inverse=True) for c in ("doc", "term"))
+        shares = [group[t].to_numpy() for t in topics]
+
+        def sums(at: np.ndarray, known: np.ndarray) -> np.ndarray:
+            return np.stack([np.bincount(at, share, len(known)) for share in shares], axis=1)
+
+        for _ in range(rounds):
+            of_terms = sums(term, terms)
+            weights = (of_terms + eta - 1) / (of_terms.sum(axis=0) + width * (eta - 1))
+            new = (sums(doc, docs) + alpha - 1)[doc] * weights[term]
+            shares = list((new * (n / new.sum(axis=1))[:, None]).T)
+        of_terms = sums(term, terms)
+        counts = np.concatenate([sums(doc, docs), of_terms, of_terms.sum(axis=0, keepdims=True)])
+        kinds = np.repeat(["docs", "terms", "totals"], [len(docs), len(terms), 1])
+        keys = np.concatenate([docs, terms, terms[:1] >> ID_BITS])
+        return pa.table([pa.array(kinds, pa.string()), pa.array(keys), *map(pa.array, counts.T)], ["kind", "key", *topics])
+
+    dealt = edges.repartition("_g").select("_g", "W", "doc", "term", "n", *start_shares(k, seed))
+    return dealt.groupBy("_g").applyInArrow(run, f"kind string, key bigint, {', '.join(f'{t} double' for t in topics)}")
+
+
+def _adopt(spark: SparkSession, state_dir: str, limit: int, schema: str) -> tuple[int, str | None]:
     """The last complete round and a copy of it that belongs to this run."""
     for _ in range(5):
         done, found = _last_round(spark, state_dir, limit)
         if found is None:
             break
         try:
-            return done, write_stage_at(spark.read.parquet(found), f"{state_dir}/round-{done:04d}", ("kind",))
+            return done, write_stage_at(spark.read.schema(schema).parquet(found), f"{state_dir}/round-{done:04d}", ("kind",))
         except (AnalysisException, Py4JJavaError):
             # Its run may have finished another round since and deleted this one.
             if _last_round(spark, state_dir, limit)[1] == found:
@@ -227,13 +265,14 @@ def fit_em(
 
     Ids are integers from 0 to 2**40 - 1. Each round's counts are written below `state_dir` (by
     default in the session's checkpoint folder), in a folder named for the input and settings. A
-    stopped fit of the same input resumes after its last complete round; a half-written round is
-    ignored, and other input starts anew. A round is deleted once the next one is complete.
+    stopped fit of the same input resumes after its last complete round, with all small groups fitted if they
+    were; a half-written round is ignored, and other input starts anew. A round is deleted once the next one is complete.
     """
     spark = edges.sparkSession
     alpha = doc_concentration if doc_concentration is not None else default_doc_concentration(k)
     eta = topic_concentration
     topics = [f"t{c}" for c in range(k)]
+    schema = f"key bigint, {', '.join(f'{t} double' for t in topics)}, kind string"
     # The corpus is computed once (tokenizing, counting, joining ids) and read from the table.
     edges = cut_lineage(edges.select(*group_cols, "doc", "term", F.col("n").cast("double")))
     consts = cut_lineage(vocab_sizes.select(*group_cols, F.col("W").cast("double").alias("W")))
@@ -242,9 +281,19 @@ def fit_em(
     state_dir = f"{root.rstrip('/')}/{_input_mark(edges, consts, k, alpha, eta, seed)}"
     numbered = cut_lineage(number_rows(consts, group_cols, "_g")) if n_groups > 1 else consts.withColumn("_g", F.lit(0).cast("long"))
     edges = join_small(edges, numbered.drop("W"), group_cols, rows=n_groups).select(
-        _key(F.col("_g"), "doc").alias("doc"), _key(F.col("_g"), "term").alias("term"), "n")
-
-    start, held = _adopt(spark, state_dir, max_iter)
+        "_g", _key(F.col("_g"), "doc").alias("doc"), _key(F.col("_g"), "term").alias("term"), "n")
+
+    small = None
+    if n_groups > 1:
+        members = cut_lineage(edges.groupBy("_g").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") <= BLOCK_EDGES))
+        members = members.join(numbered.select("_g", "W"), "_g").select("_g", "W")
+        done, small = _adopt(spark, f"{state_dir}/small", max_iter, schema)
+        if done < max_iter or small is None:
+            found = fit_small_groups(join_small(edges, members, "_g", rows=n_groups), k, max_iter, alpha, eta, seed)
+            small = write_stage_at(found, f"{state_dir}/small/round-{max_iter:04d}", ("kind",))
+        edges = join_small(edges, members, "_g", "left_anti", rows=n_groups)
+
+    start, held = _adopt(spark, state_dir, max_iter, schema)
     n_edges, n_docs, n_terms = edges.agg(F.count(F.lit(1)), F.approx_count_distinct("doc"), F.approx_count_distinct("term")).first()
     rounds = range(start + 1, max_iter + 1) if n_edges else range(0)
     kept = []
@@ -254,17 +303,15 @@ def fit_em(
         rows = rows_of(edges).persist(StorageLevel.MEMORY_AND_DISK)
         kept = [rows, edges]
 
-    def counts(kind: str) -> DataFrame:
-        schema = f"key bigint, {', '.join(f'{t} double' for t in topics)}, kind string"
-        return spark.read.schema(schema).parquet(held).where(F.col("kind") == kind).drop("kind")
+    def counts(kind: str, *more: str) -> DataFrame:
+        read = [spark.read.schema(schema).parquet(folder).where(F.col("kind") == kind).drop("kind") for folder in (held, *more)]
+        return reduce(DataFrame.unionByName, read)
 
     try:
         if held is None:
-            random = [unit_random(F.col("doc"), F.col("term"), F.lit(c), seed=seed) for c in range(k)]
-            total = sum(random[1:], random[0])
             ends = {"docs": F.col("doc"), "terms": F.col("term"), "totals": F.shiftright("doc", ID_BITS)}
             ends = F.array(*[F.struct(F.lit(kind).alias("kind"), key.alias("key")) for kind, key in ends.items()])
-            first = edges.select(F.explode(ends).alias("end"), *[(F.col("n") * r / total).alias(t) for r, t in zip(random, topics)])
+            first = edges.select(F.explode(ends).alias("end"), *start_shares(k, seed))
             first = first.groupBy("end.kind", "end.key").agg(*[F.sum(t).alias(t) for t in topics])
             held = write_stage_at(first, f"{state_dir}/round-0000", ("kind",))
         for r in rounds:
@@ -282,7 +329,7 @@ def fit_em(
             table.unpersist()
 
     def fitted(kind: str, item: str | None) -> DataFrame:
-        found = counts(kind).withColumn("_g", F.shiftright("key", ID_BITS) if item else F.col("key"))
+        found = counts(kind, *([small] if small else [])).withColumn("_g", F.shiftright("key", ID_BITS) if item else F.col("key"))
         columns = [F.col("key").bitwiseAND(F.lit((1 << ID_BITS) - 1)).alias(item)] if item else []
         return join_small(found, numbered.drop("W"), "_g", rows=n_groups).select(*group_cols, *columns, *topics)
 

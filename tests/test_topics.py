@@ -219,3 +219,24 @@ def test_counts_go_only_to_rows_that_need_them(spark):
     # Only a corpus or a document at the edge of a row is sent twice.
     assert 200 * 20 <= sent["docs"] < 200 * 20 + 20
     assert 200 * 10 <= sent["terms"] < 200 * 10 + 20 * 10
+
+
+def test_small_groups_take_no_rounds_of_their_own(spark, monkeypatch, tmp_path):
+    rows = [(g, d, t, float(1 + (d * t + g) % 4)) for g, docs in ((0, 4), (1, 5), (2, 30)) for d in range(docs) for t in range(6)]
+    edges = spark.createDataFrame(rows, "g int, doc long, term long, n double")
+    sizes = spark.createDataFrame([(g, 7) for g in range(3)], "g int, W long")
+    sent = []
+    step = lda.next_counts
+    monkeypatch.setattr(lda, "next_counts", lambda placed, *rest: sent.append(placed.count()) or step(placed, *rest))
+    models = []
+    for most, expected in ((5, [234] * 4), (100, [180] * 4), (1000, [])):  # no group is small, two are, all are
+        monkeypatch.setattr(lda, "BLOCK_EDGES", most)
+        models.append(lda.fit_em(edges, sizes, 3, ["g"], max_iter=4, state_dir=str(tmp_path / str(most))))
+        assert sent == expected
+        again = lda.fit_em(edges, sizes, 3, ["g"], max_iter=4, state_dir=str(tmp_path / str(most)))
+        assert sent == expected and again.terms.count() == 18  # a finished fit is read, not repeated
+        sent.clear()
+    for part in ("terms", "docs", "totals"):
+        spread, mixed, whole = (sorted(map(tuple, getattr(m, part).collect())) for m in models)
+        assert len(spread) == len(mixed) == len(whole)
+        assert all(pytest.approx(a, rel=1e-9) == b and pytest.approx(a, rel=1e-9) == c for a, b, c in zip(spread, mixed, whole))
