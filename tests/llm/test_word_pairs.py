@@ -31,31 +31,21 @@ def made_up(seed, n=400):
 
 def slow_scores(rows, training, model):
     """Scores by the definition, with the learned weights."""
-    v, frequent = model.vocabulary, len(model.vocabulary.words)
+    weights = model.vocabulary.weights
     texts = [words_of(t) for i, t in rows if training(i)]
     single = Counter(w for t in texts for w in [*t, None])
-    ranked = sorted((w for w in single if w is not None), key=lambda w: -single[w])
-    top = set(ranked[:frequent])
-    place = lambda w: w if w is None or w in top else "other"
-    pairs = Counter((place(a), place(b)) for t in texts for a, b in zip([None, *t], [*t, None]))
-    by_place = Counter()
-    for w, n in single.items():
-        by_place[place(w)] += n
+    pairs = Counter((a, b) for t in texts for a, b in zip([None, *t], [*t, None]))
     total, known = sum(single.values()), len(single)
-    others = known - 1 - len(top)
     out = []
     for i, text in rows:
         tokens = [*words_of(text), None]
         base = sum(math.log10((single[w] + 1) / (total + known + 1)) for w in tokens)
         score = 0
         for a, b in zip([None, *tokens], tokens):
-            weight = v.weights[by_place[place(a)].bit_length()]
-            even = (others + 1 if place(b) == "other" else 1) / (known + 1)
-            p = weight[1] * by_place[place(b)] / total + weight[2] * even
-            if by_place[place(a)]:
-                p += weight[0] * pairs[place(a), place(b)] / by_place[place(a)]
-            if place(b) == "other":
-                p *= (single[b] + 1) / (by_place["other"] + others + 1)
+            weight = weights[single[a].bit_length()]
+            p = weight[1] * single[b] / total + weight[2] / (known + 1)
+            if single[a]:
+                p += weight[0] * pairs[a, b] / single[a]
             score += math.log10(p)
         out.append((i, len(tokens), sum(single[w] > 0 for w in tokens), total, base, score))
     return out
@@ -89,12 +79,23 @@ def test_chances_of_all_next_words_add_up_to_one(spark):
     docs = spark.createDataFrame(made_up(3, 100), "doc_id long, text string")
     model = word_pairs.fit_word_pairs(docs, frequent_words=20)
     v = model.vocabulary
-    pairs = {r.pair: r.fitted + r.held for r in model.pairs.collect()}
-    for before in range(len(v.counts)):
-        place = np.arange(len(v.counts))
-        seen = np.array([pairs.get(before * len(v.counts) + p, 0) for p in place])
-        weight = v.weights[int(v.counts[before]).bit_length(), 0]
-        assert (v.without_pair(np.full(len(place), before), place) + weight * seen / v.counts[before]).sum() == pytest.approx(1)
+    end = len(v.counts) - 1
+    ids = {int(v.ids(np.array([r.word]))[0]) if r.word != -1 else end: r.fitted + r.held for r in model.words.collect()}
+    pairs = {(r.before, r.after): r.fitted + r.held for r in model.pairs.collect()}
+    counts = np.array([*ids.values(), 0])  # and one unknown word
+    assert len(ids) == v.known > 60
+    for before, n in ids.items():
+        seen = np.array([*[pairs.get((before, after), 0) for after in ids], 0])
+        weight = v.weights[n.bit_length(), 0]
+        assert (v.without_pair(np.full(len(counts), n), counts) + weight * seen / n).sum() == pytest.approx(1)
+
+
+def test_rare_words_keep_their_own_pairs(spark):
+    texts = [f"common left{i} right{i} common" for i in range(40)] * 3
+    docs = spark.createDataFrame([*enumerate(texts), (900, "left1 right1"), (901, "left1 right2")], "doc_id long, text string")
+    model = word_pairs.fit_word_pairs(docs, F.col("doc_id") < 900, frequent_words=1)
+    score = {r.doc_id: r.score for r in word_pairs.score_documents(docs.where("doc_id >= 900"), model).collect()}
+    assert score[900] > score[901] + 0.5
 
 
 def test_most_frequent_rows_are_found_without_sorting(spark):
