@@ -22,7 +22,7 @@ from tablelearn.llm import (
     warc,
     word_pairs,
 )
-from tablelearn.session import new_work_dir, read_table
+from tablelearn.session import new_work_dir, read_table, write_stage
 
 TOXICITY_EXAMPLES = 20_000
 QUALITY_EXAMPLES = 8_000
@@ -104,9 +104,11 @@ def source_weights(docs: DataFrame) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document the weighted mix takes, and when in training."""
+    """How much of every document the weighted mix takes, and when in training: documents in the order of their
+    first use, unused ones last."""
     docs = read_table(spark, data_dir, "documents")
-    return curriculum.plan_mix(docs, source_weights(docs), share=1.5, max_passes=2)
+    plan, _ = write_stage(curriculum.plan_mix(docs, source_weights(docs), share=1.5, max_passes=2))
+    return plan.orderBy(F.get("passes", F.lit(0))["position"].asc_nulls_last(), "doc_id")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

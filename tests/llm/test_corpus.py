@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablelearn.llm import contamination, curriculum, digests, passages, token_totals, warc
+from tablelearn.llm import contamination, curriculum, digests, jobs, passages, token_totals, warc
 
 
 def _words(rng, n):
@@ -138,6 +138,15 @@ def test_mix_reaches_its_targets(spark):
     assert [r.position for r in order] == sorted(r.position for r in order)
 
 
+def test_mixed_documents_come_in_training_order(spark, tmp_path):
+    rng = np.random.default_rng(8)
+    rows = [(i, _words(rng, int(rng.integers(0, 30))), f"s{i % 3}") for i in range(300)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.source_mix(spark, str(tmp_path)).collect()
+    first = [r.passes[0].position if r.passes else 2 for r in found]
+    assert first == sorted(first) and sorted(r.doc_id for r in found) == list(range(300))
+
+
 def test_fingerprints_follow_brute_force(spark):
     rng = np.random.default_rng(4)
     rows = [(i, t) for i, t in enumerate([_words(rng, 50) for _ in range(30)] + [None, "", "é", "ab"])]
