@@ -52,14 +52,16 @@ def read_text_files(spark: SparkSession, glob: str) -> DataFrame:
     Blank lines are kept and a file without a byte gives no rows. Large files are read in splits by
     many tasks: each line is numbered within its split, and the lines of the splits before it are
     added. The lines are written once to the checkpoint folder, so their numbers can't change if
-    the files are split differently when a task runs again.
+    the files are split differently when a task runs again. Spark puts few small files in a split, so one
+    task takes many splits; otherwise starting tasks and writing their files would cost as much as reading.
     """
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     lines = cut_lineage(spark.read.text(glob).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),  # rises along the lines of a split
         F.col("value").alias("text"),
-    ))
+    ).coalesce(tasks))
     splits = lines.groupBy("path", "split").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     offset = F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1

@@ -123,6 +123,22 @@ def test_large_text_file_is_numbered_across_splits(spark, tmp_path):
     assert by_file == {"big.txt": list(enumerate(lines, 1)), "ends.txt": list(enumerate(["a", "b", "", "c "], 1))}
 
 
+def test_many_small_text_files_take_few_tasks(spark, tmp_path):
+    for n in range(60):
+        (tmp_path / f"{n}.txt").write_text(f"{n}\nlast\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        assert spark.read.text(str(tmp_path / "*.txt")).rdd.getNumPartitions() == 60
+        got = line_sources.read_text_files(spark, str(tmp_path / "*.txt"))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    # Each task leaves a file of lines and at most one of line counts.
+    assert len(got.inputFiles()) <= 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = sorted((int(r.path.rsplit("/", 1)[-1][:-4]), r.line_no, r.text) for r in got.collect())
+    assert rows == [row for n in range(60) for row in ((n, 1, str(n)), (n, 2, "last"))]
+
+
 def test_typed_numbers_of_any_script(spark):
     typed = {"3": 3, "+4": 4, "٣": 3, "007": 7, "𝟑": None, "3𝟑": None, "३५": 35, "": None, "3 ": None, "-2": -2, "2147483648": None}
     df = spark.createDataFrame([(t,) for t in typed], "t string")
