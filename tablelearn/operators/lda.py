@@ -14,8 +14,8 @@ Where there are many groups, those of up to BLOCK_EDGES edges are dealt over the
 rounds in one task. A single corpus and larger groups are spread over all tasks, as follows.
 
 Edges are the large table, so they stay where they are. They are laid out once as a grid of blocks,
-each with the edges between some of the documents and some of the terms, and kept for all rounds. A
-round sends every block the counts of its documents and terms, computes all of its shares in one go,
+each with the edges between some of the documents and some of the terms, packed into one row and kept for all
+rounds. A round sends every block the counts of its documents and terms, computes all of its shares in one go,
 and adds up the partial sums of all blocks. A document with a huge vocabulary and a term found
 everywhere are both spread over many blocks.
 
@@ -39,6 +39,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -152,36 +153,58 @@ def rows_of(placed: DataFrame) -> DataFrame:
     return placed.select(F.col("row").alias("at"), F.explode(ends).alias("end")).select("end.kind", "end.key", F.col("at").alias("row")).distinct().repartition(n, "kind", "key")
 
 
+def _pack(edges: pa.Table) -> pa.Table:
+    """One row for the edges of a block: its documents and terms, and for each edge their places and n."""
+    (docs, doc), (terms, term) = (np.unique(edges[c].to_numpy(), return_inverse=True) for c in ("doc", "term"))
+    arrays = {"docs": docs, "doc": doc.astype(np.int32), "terms": terms, "term": term.astype(np.int32), "n": edges["n"].to_numpy()}
+    place = {c: edges[c].slice(0, 1) for c in ("row", "column")}
+    return pa.table({**place, **{c: pa.array([a.tobytes()], pa.binary()) for c, a in arrays.items()}})
+
+
+def packed_blocks(placed: DataFrame) -> DataFrame:
+    """The blocks of `placed`, a row each. Rounds read them much faster than single edges."""
+    n = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    packed = placed.groupBy("row", "column").applyInArrow(
+        _pack, "row int, column int, docs binary, doc binary, terms binary, term binary, n binary")
+    return packed.repartition(n, "row", "column").sortWithinPartitions("row", "column")
+
+
 def _share_out(edges: pa.Table, counts: pa.Table) -> pa.Table:
-    """New partial counts of a block's documents, terms and groups."""
+    """New partial counts of a block's documents, terms and groups. `edges` are its edges or their packed row."""
     topics = [c for c in counts.column_names if c.startswith("t")]
     if not edges.num_rows:
         return counts.select(["kind", "key", *topics]).slice(0, 0)
-    of_docs = counts["kind"].to_numpy() == "docs"
-    keys = counts["key"].to_numpy()
-    weights = np.stack([counts[c].to_numpy() for c in topics], axis=1)
-
-    def side(column: str, mine: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        known, held = np.unique(edges[column].to_numpy(), return_inverse=True)
-        order = np.argsort(keys[mine])
-        return known, held, weights[mine][order][np.searchsorted(keys[mine][order], known)]
-
-    docs, doc, doc_weights = side("doc", of_docs)
-    terms, term, term_weights = side("term", ~of_docs)
-    shares = doc_weights[doc] * term_weights[term]
-    shares *= (edges["n"].to_numpy() / shares.sum(axis=1))[:, None]
+    block = edges if "docs" in edges.column_names else _pack(edges)
+    docs, doc, terms, term, n = (
+        np.frombuffer(block[c][0].as_buffer(), kind)
+        for c, kind in (("docs", np.int64), ("doc", np.int32), ("terms", np.int64), ("term", np.int32), ("n", np.float64)))
+
+    def weights(kind: str, known: np.ndarray) -> np.ndarray:
+        """A row for each topic."""
+        mine = counts.filter(pc.equal(counts["kind"], kind))
+        keys = mine["key"].to_numpy()
+        order = np.argsort(keys)
+        at = order[np.searchsorted(keys, known, sorter=order)]
+        return np.stack([mine[t].to_numpy()[at] for t in topics])
+
+    shares = [d[doc] * t[term] for d, t in zip(weights("docs", docs), weights("terms", terms))]
+    scale = n / sum(shares)
     groups, group = np.unique(terms >> ID_BITS, return_inverse=True)
-    parts = (("docs", docs, doc), ("terms", terms, term), ("totals", groups, group[term]))
-    sums = [np.concatenate([np.bincount(at, column, len(known)) for _, known, at in parts]) for column in shares.T]
-    kinds = np.repeat([kind for kind, _, _ in parts], [len(known) for _, known, _ in parts])
-    return pa.table([pa.array(kinds, pa.string()), pa.array(np.concatenate([k for _, k, _ in parts])), *map(pa.array, sums)], ["kind", "key", *topics])
+    sums = []
+    for share in shares:
+        share *= scale
+        of_terms = np.bincount(term, share, len(terms))
+        sums.append(np.concatenate([np.bincount(doc, share, len(docs)), of_terms, np.bincount(group, of_terms, len(groups))]))
+    kinds = np.repeat(["docs", "terms", "totals"], [len(docs), len(terms), len(groups)])
+    return pa.table([pa.array(kinds, pa.string()), pa.array(np.concatenate([docs, terms, groups])), *map(pa.array, sums)], ["kind", "key", *topics])
 
 
 def next_counts(
-    placed: DataFrame, grid: tuple[int, int], docs: DataFrame, terms: DataFrame, k: int, rows: DataFrame | None = None
+    placed: DataFrame, grid: tuple[int, int], docs: DataFrame, terms: DataFrame, k: int,
+    rows: DataFrame | None = None, blocks: DataFrame | None = None,
 ) -> DataFrame:
     """(kind, key, t0..): the counts that follow from the weights `docs` and `terms` (key, t0..). `rows` is
-    `rows_of(placed)`, for those who keep it over several rounds."""
+    `rows_of(placed)` and `blocks` is `packed_blocks(placed)`, for those who keep them over several rounds."""
     topics = [f"t{c}" for c in range(k)]
     weights = docs.select(F.lit("docs").alias("kind"), "key", *topics).unionByName(
         terms.select(F.lit("terms").alias("kind"), "key", *topics))
@@ -192,7 +215,7 @@ def next_counts(
         weights = weights.withColumn("row", F.lit(0))  # a small corpus has one row, which needs every count
     sent = weights.select("row", F.explode(columns).alias("column"), "kind", "key", *topics)
     block = ["row", "column"]
-    parts = placed.groupBy(*block).cogroup(sent.groupBy(*block)).applyInArrow(
+    parts = (placed if blocks is None else blocks).groupBy(*block).cogroup(sent.groupBy(*block)).applyInArrow(
         _share_out, f"kind string, key bigint, {', '.join(f'{t} double' for t in topics)}")
     return parts.groupBy("kind", "key").agg(*[F.sum(t).alias(t) for t in topics])
 
@@ -301,7 +324,8 @@ def fit_em(
         grid = _grid(n_edges, n_docs, n_terms, n_groups, int(spark.conf.get("spark.sql.shuffle.partitions")))
         edges = lay_out(edges, grid).persist(StorageLevel.MEMORY_AND_DISK)
         rows = rows_of(edges).persist(StorageLevel.MEMORY_AND_DISK)
-        kept = [rows, edges]
+        blocks = packed_blocks(edges).persist(StorageLevel.MEMORY_AND_DISK)
+        kept = [rows, blocks, edges]
 
     def counts(kind: str, *more: str) -> DataFrame:
         read = [spark.read.schema(schema).parquet(folder).where(F.col("kind") == kind).drop("kind") for folder in (held, *more)]
@@ -314,6 +338,9 @@ def fit_em(
             first = edges.select(F.explode(ends).alias("end"), *start_shares(k, seed))
             first = first.groupBy("end.kind", "end.key").agg(*[F.sum(t).alias(t) for t in topics])
             held = write_stage_at(first, f"{state_dir}/round-0000", ("kind",))
+        if rounds:
+            rows.count(), blocks.count()  # from here on, rounds need no single edges
+            edges.unpersist()
         for r in rounds:
             per_group = counts("totals").withColumnRenamed("key", "_g").join(numbered.select("_g", "W"), "_g").select(
                 "_g", F.array(*[F.col(t) + F.col("W") * F.lit(eta - 1.0) for t in topics]).alias("_all"))
@@ -321,7 +348,7 @@ def fit_em(
             terms = counts("terms").withColumn("_g", F.shiftright("key", ID_BITS))
             terms = join_small(terms, per_group, "_g", rows=n_groups, row_bytes=48 + 8 * k).select(
                 "key", *[((F.col(t) + F.lit(eta - 1.0)) / F.col("_all")[c]).alias(t) for c, t in enumerate(topics)])
-            new = write_stage_at(next_counts(edges, grid, docs, terms, k, rows), f"{state_dir}/round-{r:04d}", ("kind",))
+            new = write_stage_at(next_counts(edges, grid, docs, terms, k, rows, blocks), f"{state_dir}/round-{r:04d}", ("kind",))
             delete_stage(spark, held)
             held = new
     finally:

@@ -240,3 +240,14 @@ def test_small_groups_take_no_rounds_of_their_own(spark, monkeypatch, tmp_path):
         spread, mixed, whole = (sorted(map(tuple, getattr(m, part).collect())) for m in models)
         assert len(spread) == len(mixed) == len(whole)
         assert all(pytest.approx(a, rel=1e-9) == b and pytest.approx(a, rel=1e-9) == c for a, b, c in zip(spread, mixed, whole))
+
+
+def test_rounds_read_a_row_for_each_block(spark):
+    edges = spark.range(97 * 50).selectExpr("id % 50 AS doc", "id DIV 50 AS term", "1D + id % 3 AS n")
+    counts = spark.range(97).selectExpr("id AS key", "1D + id % 5 AS t0", "2D AS t1")
+    placed = lda.lay_out(edges, (3, 4))
+    blocks = lda.packed_blocks(placed)
+    assert blocks.count() == 3 * 4
+    single, packed = (
+        sorted(map(tuple, lda.next_counts(placed, (3, 4), counts.where("key < 50"), counts, 2, blocks=b).collect())) for b in (None, blocks))
+    assert len(packed) == 97 + 50 + 1 and packed == [pytest.approx(row, rel=1e-12) for row in single]
