@@ -250,4 +250,5 @@ def test_rounds_read_a_row_for_each_block(spark):
     assert blocks.count() == 3 * 4
     single, packed = (
         sorted(map(tuple, lda.next_counts(placed, (3, 4), counts.where("key < 50"), counts, 2, blocks=b).collect())) for b in (None, blocks))
-    assert len(packed) == 97 + 50 + 1 and packed == [pytest.approx(row, rel=1e-12) for row in single]
+    assert len(packed) == 97 + 50 + 1 and [row[:2] for row in packed] == [row[:2] for row in single]
+    assert all(a[2:] == pytest.approx(b[2:], rel=1e-12) for a, b in zip(packed, single))
